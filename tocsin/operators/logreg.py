@@ -248,9 +248,13 @@ def fit_design(
 # -- the TF-IDF + logistic-regression model --------------------------------------
 
 
-def model_terms(counts: DataFrame, n_docs: int, max_features: int) -> DataFrame:
-    """``(term, idx, idf)`` of the fitted vocabulary; ``idx`` is rank - 1."""
-    vocab = vocabulary(counts, max_features)
+def model_terms(counts: DataFrame, n_docs: int, max_features: int, ranked: DataFrame | None = None) -> DataFrame:
+    """``(term, idx, idf)`` of the fitted vocabulary; ``idx`` is rank - 1.
+
+    ``ranked`` may hold an already ranked, larger vocabulary of the same
+    documents; cutting it at ``max_features`` gives the same terms.
+    """
+    vocab = vocabulary(counts, max_features) if ranked is None else ranked.filter(F.col("rank") <= max_features)
     return vocab.join(idf_table(vocab, n_docs), "term").select(
         "term", (F.col("rank") - 1).alias("idx"), "idf"
     )
@@ -404,10 +408,13 @@ def prepare_features(
     id_col: str = "comment_id",
     text_col: str = "text",
     label_col: str = "label",
+    ranked: DataFrame | None = None,
+    n_docs: int | None = None,
 ) -> PreparedFeatures:
+    """Vocabulary, idf, class weights and the persisted design of ``docs``."""
     counts = ngram_counts(docs, id_col, text_col)
-    n_docs = docs.count()
-    terms = model_terms(counts, n_docs, max_features).persist()
+    n_docs = docs.count() if n_docs is None else n_docs
+    terms = model_terms(counts, n_docs, max_features, ranked).persist()
     dim = terms.count()
     weights = balanced_weights(docs, label_col) if balanced else None
     design = build_design(docs, terms, dim, weights, id_col, text_col, label_col)
