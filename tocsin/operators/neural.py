@@ -1,0 +1,154 @@
+"""Subword encoding and batched scoring with a supplied transformer-style model.
+
+Encoding runs a ``tokenizers`` WordPiece tokenizer inside an iterator pandas
+UDF: the tokenizer is built once per Python worker from a bounded vocabulary
+(broadcast as a plain dict) and applied to Arrow batches. The stored output is
+unpadded (ids and mask of at most ``max_length`` positions), so it does not
+depend on batching.
+
+Scoring pads each group of ``batch_size`` rows to its longest row, calls the
+supplied model on ``(input_ids, attention_mask)`` and turns the two logits
+into an argmax class (ties give class 0) and a softmax toxic probability.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
+
+_TOKENIZERS: dict[int, object] = {}
+
+
+def build_vocab(words: list[str], chars: list[str]) -> dict[str, int]:
+    """WordPiece vocabulary: special tokens, characters (word-initial and
+    continuation) and whole words, with ids in that order."""
+    vocab: dict[str, int] = {}
+    for tok in SPECIAL_TOKENS + sorted(set(chars)) + [f"##{c}" for c in sorted(set(chars))] + list(words):
+        if tok not in vocab:
+            vocab[tok] = len(vocab)
+    return vocab
+
+
+def _tokenizer(vocab: dict[str, int], max_length: int):
+    key = hash((len(vocab), max_length, tuple(list(vocab)[:50])))
+    tok = _TOKENIZERS.get(key)
+    if tok is None:
+        from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+
+        tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token="[UNK]", max_input_chars_per_word=100))
+        tok.normalizer = normalizers.BertNormalizer(lowercase=True, strip_accents=False, clean_text=True)
+        tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+        tok.post_processor = processors.TemplateProcessing(
+            single="[CLS] $A [SEP]", special_tokens=[("[CLS]", vocab["[CLS]"]), ("[SEP]", vocab["[SEP]"])]
+        )
+        tok.enable_truncation(max_length=max_length)
+        _TOKENIZERS[key] = tok
+    return tok
+
+
+ENCODED_TYPE = T.StructType(
+    [
+        T.StructField("input_ids", T.ArrayType(T.IntegerType())),
+        T.StructField("attention_mask", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+
+def encode_column(text: Column, vocab_bc, max_length: int = 128) -> Column:
+    """``struct<input_ids, attention_mask>`` for each text (special tokens included)."""
+
+    @F.pandas_udf(ENCODED_TYPE)
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tok = _tokenizer(vocab_bc.value, max_length)
+        for texts in batches:
+            enc = tok.encode_batch([t if isinstance(t, str) else "" for t in texts])
+            yield pd.DataFrame(
+                {"input_ids": [e.ids for e in enc], "attention_mask": [e.attention_mask for e in enc]}
+            )
+
+    return encode(text)
+
+
+def score_batches(
+    encoded: DataFrame,
+    load_model: Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]],
+    id_col: str = "comment_id",
+    batch_size: int = 32,
+) -> DataFrame:
+    """``(id, prediction, score)`` from a supplied model, in padded batches.
+
+    ``load_model`` is called once per task and returns ``f(ids, mask) ->
+    logits`` of shape ``(rows, 2)``.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = load_model()
+        for pdf in frames:
+            ids_all, mask_all = list(pdf["input_ids"]), list(pdf["attention_mask"])
+            logits = np.zeros((len(pdf), 2))
+            for start in range(0, len(pdf), batch_size):
+                ids, masks = ids_all[start:start + batch_size], mask_all[start:start + batch_size]
+                width = max((len(x) for x in ids), default=0)
+                width = max(width, 1)
+                a = np.zeros((len(ids), width), dtype=np.int64)
+                m = np.zeros((len(ids), width), dtype=np.int64)
+                for r, (x, y) in enumerate(zip(ids, masks)):
+                    a[r, : len(x)] = x
+                    m[r, : len(y)] = y
+                logits[start:start + len(ids)] = model(a, m)
+            yield pd.DataFrame({id_col: pdf[id_col].values, "logit0": logits[:, 0], "logit1": logits[:, 1]})
+
+    out = encoded.select(id_col, "input_ids", "attention_mask").mapInPandas(
+        run, f"{id_col} long, logit0 double, logit1 double"
+    )
+    return out.select(
+        id_col,
+        (F.col("logit1") > F.col("logit0")).cast("int").alias("prediction"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("logit0") - F.col("logit1")))).alias("score"),
+    )
+
+
+class TokenBagClassifier:
+    """A small stand-in with the transformer interface: the mean of per-token
+    toxic log-odds over attended positions gives the two logits. Its weights
+    are fitted with Spark aggregations (see ``fit_token_bag``)."""
+
+    def __init__(self, weights: np.ndarray, bias: float):
+        self.weights = weights
+        self.bias = bias
+
+    def __call__(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        w = self.weights[np.clip(ids, 0, len(self.weights) - 1)] * mask
+        s = w.sum(axis=1) / np.maximum(mask.sum(axis=1), 1) + self.bias
+        return np.stack([np.zeros_like(s), s], axis=1)
+
+
+def fit_token_bag(encoded_train: DataFrame, vocab_size: int, smoothing: float = 1.0) -> TokenBagClassifier:
+    """Per-token smoothed log-odds of appearing in toxic vs non-toxic comments.
+
+    One exploded aggregation per token id; the result has at most
+    ``vocab_size`` rows, so it is collected to build the weight vector.
+    """
+    per = (
+        encoded_train.select("label", F.explode(F.array_distinct("input_ids")).alias("tid"))
+        .groupBy("tid")
+        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+        .collect()
+    )
+    totals = encoded_train.agg(F.sum("label").alias("p"), F.count("*").alias("n")).first()
+    n_pos, n_neg = float(totals["p"] or 0), float(totals["n"] - (totals["p"] or 0))
+    w = np.zeros(vocab_size)
+    for r in per:
+        if 0 <= r["tid"] < vocab_size:
+            w[r["tid"]] = np.log((r["pos"] + smoothing) / (n_pos + 2 * smoothing)) - np.log(
+                (r["neg"] + smoothing) / (n_neg + 2 * smoothing)
+            )
+    bias = float(np.log((n_pos + smoothing) / (n_neg + smoothing)))
+    return TokenBagClassifier(w, bias)
