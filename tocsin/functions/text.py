@@ -50,9 +50,9 @@ def words(col: Column | str) -> Column:
 
 
 def word_tokens(col: Column | str) -> Column:
-    """Distinct words of a text, ascending by code point; never null."""
+    """Distinct lowercase words of a text, ascending by code point; never null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.array_sort(F.array_distinct(words(F.coalesce(c, F.lit("")))))
+    return F.array_sort(F.array_distinct(words(F.lower(F.coalesce(c, F.lit(""))))))
 
 
 def term_tokens(col: Column | str) -> Column:
