@@ -16,7 +16,7 @@ from tocsin.functions.text import term_tokens, unigrams_and_bigrams
 
 # Vocabularies up to this size are broadcast to the executors (about 100 bytes
 # per term); a larger one is joined with a shuffle.
-BROADCAST_VOCABULARY = 2_000_000
+BROADCAST_VOCABULARY = 200_000
 
 
 def ngram_counts(docs: DataFrame, id_col: str = "comment_id", text_col: str = "text") -> DataFrame:

@@ -1,11 +1,16 @@
 """Balanced L2 logistic regression on TF-IDF features, fitted on Spark.
 
 The objective is ``C * sum_i w_i * logloss_i + 0.5 * ||beta||^2`` with a free
-intercept. Each optimiser step is one Spark job: every partition turns its
-Arrow batches of sparse rows into NumPy arrays and returns its loss and
-gradient; the partial sums are added (in a tree for many partitions) and a
-preconditioned L-BFGS step is taken on the Spark driver, which only ever holds
-vectors of the vocabulary's size.
+intercept. Each optimiser pass is one Spark job: every partition turns its
+Arrow batches of sparse rows into NumPy arrays and returns loss, gradient and
+Hessian diagonal; the partial sums are added (in a tree for many partitions)
+and a preconditioned L-BFGS step is taken on the Spark driver, which only
+ever holds vectors of the vocabulary's size.
+
+Many fits can share one design table: rows carry a ``part`` number, and a
+*problem* is a part plus its own C. All problems advance in lockstep, so one
+pass over the data serves every fit of a regularisation sweep, a vocabulary
+sweep or a learning curve, instead of one pass per fit.
 
 MLlib's ``LogisticRegression`` optimises on variance-scaled features even
 with ``standardization=False``, which makes the penalty on rare terms badly
@@ -19,83 +24,158 @@ from __future__ import annotations
 import json
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tocsin.operators.features import (
-    BROADCAST_VOCABULARY,
-    idf_table,
-    ngram_counts,
-    tfidf_weights,
-    vocabulary,
-)
+from tocsin.operators.features import BROADCAST_VOCABULARY, idf_table, ngram_counts, tfidf_weights, vocabulary
 
-_PARTIAL_SCHEMA = "loss double, grad binary, hdiag binary"
+_PARTIAL_FIELDS = [("problem", pa.int32()), ("loss", pa.float64()), ("grad", pa.binary()), ("hdiag", pa.binary())]
+_PARTIAL_SCHEMA = "problem int, loss double, grad binary, hdiag binary"
 _TREE_FANIN = 32
 
 
-def _partial_sums(bc, dim: int, with_diag: bool):
-    """Build the per-partition function returning loss, gradient and Hessian diagonal."""
+BLOCK_SCHEMA = "part int, n int, label binary, w binary, indptr binary, idx binary, val binary"
+_BLOCK_FIELDS = [
+    ("part", pa.int32()), ("n", pa.int32()), ("label", pa.binary()), ("w", pa.binary()),
+    ("indptr", pa.binary()), ("idx", pa.binary()), ("val", pa.binary()),
+]
+# Rows per block: large enough that per-row overhead vanishes, small enough
+# that a block's arrays stay a few megabytes.
+BLOCK_ROWS = 4096
+
+
+def _to_blocks(batches):
+    """Pack sparse rows (sorted by part within the partition) into NumPy blocks.
+
+    A block holds rows of one part as CSR arrays in binary columns, so each
+    optimiser pass hands whole arrays to NumPy without per-row conversion.
+    """
+    pending: list[pa.RecordBatch] = []
+    pending_part, pending_rows = None, 0
+
+    def flush(part, chunks):
+        tbl = pa.Table.from_batches(chunks).combine_chunks()
+        idx_col, val_col = tbl.column("idx").combine_chunks(), tbl.column("val").combine_chunks()
+        lengths = pc.fill_null(pc.list_value_length(idx_col), 0).to_numpy(zero_copy_only=False)
+        indptr = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        return pa.RecordBatch.from_pydict(
+            {
+                "part": [int(part)],
+                "n": [tbl.num_rows],
+                "label": [tbl.column("label").to_numpy().astype(np.float64).tobytes()],
+                "w": [tbl.column("w").to_numpy().astype(np.float64).tobytes()],
+                "indptr": [indptr.tobytes()],
+                "idx": [pc.list_flatten(idx_col).to_numpy(zero_copy_only=False).astype(np.int32).tobytes()],
+                "val": [pc.list_flatten(val_col).to_numpy(zero_copy_only=False).astype(np.float64).tobytes()],
+            },
+            schema=pa.schema(_BLOCK_FIELDS),
+        )
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        parts = batch.column("part").to_numpy(zero_copy_only=False)
+        start = 0
+        while start < len(parts):
+            part = parts[start]
+            end = start
+            while end < len(parts) and parts[end] == part:
+                end += 1
+            piece = batch.slice(start, end - start)
+            if pending and (part != pending_part or pending_rows + piece.num_rows > BLOCK_ROWS):
+                yield flush(pending_part, pending)
+                pending, pending_rows = [], 0
+            pending.append(piece)
+            pending_part, pending_rows = part, pending_rows + piece.num_rows
+            start = end
+    if pending:
+        yield flush(pending_part, pending)
+
+
+def _partial_sums(bc):
+    """Per-partition function: loss, gradient and Hessian diagonal per problem.
+
+    ``bc`` holds ``{problem: (part, dim, coefficients)}`` for the problems
+    still being optimised.
+    """
 
     def run(batches):
-        coef = bc.value
-        beta, b = coef[:dim], coef[dim]
-        grad = np.zeros(dim + 1)
-        hdiag = np.zeros(dim + 1) if with_diag else None
-        loss = 0.0
+        problems = bc.value
+        by_part: dict[int, list[int]] = {}
+        for k, (part, _, _) in problems.items():
+            by_part.setdefault(part, []).append(k)
+        acc = {k: [0.0, np.zeros(dim + 1), np.zeros(dim + 1)] for k, (_, dim, _) in problems.items()}
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-            w = batch.column("w").to_numpy(zero_copy_only=False).astype(np.float64)
-            idx_col, val_col = batch.column("idx"), batch.column("val")
-            lengths = pc.fill_null(pc.list_value_length(idx_col), 0).to_numpy(zero_copy_only=False)
-            flat_idx = pc.list_flatten(idx_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat_val = pc.list_flatten(val_col).to_numpy(zero_copy_only=False).astype(np.float64)
-            n = len(y)
-            row = np.repeat(np.arange(n), lengths)
-            z = np.bincount(row, weights=flat_val * beta[flat_idx], minlength=n) + b
-            loss += float(np.sum(w * np.logaddexp(0.0, (1.0 - 2.0 * y) * z)))
-            p = 0.5 * (1.0 + np.tanh(0.5 * z))
-            r = w * (p - y)
-            grad[:dim] += np.bincount(flat_idx, weights=flat_val * r[row], minlength=dim)
-            grad[dim] += float(r.sum())
-            if with_diag:
-                c = w * p * (1.0 - p)
-                hdiag[:dim] += np.bincount(flat_idx, weights=flat_val * flat_val * c[row], minlength=dim)
-                hdiag[dim] += float(c.sum())
+            cols = {c: batch.column(c).to_pylist() for c in ("part", "n", "label", "w", "indptr", "idx", "val")}
+            for j in range(batch.num_rows):
+                ks = by_part.get(cols["part"][j])
+                if not ks:
+                    continue
+                n = cols["n"][j]
+                y = np.frombuffer(cols["label"][j], dtype=np.float64)
+                w = np.frombuffer(cols["w"][j], dtype=np.float64)
+                indptr = np.frombuffer(cols["indptr"][j], dtype=np.int64)
+                flat_idx = np.frombuffer(cols["idx"][j], dtype=np.int32)
+                flat_val = np.frombuffer(cols["val"][j], dtype=np.float64)
+                row = np.repeat(np.arange(n), np.diff(indptr))
+                sq = flat_val * flat_val
+                for k in ks:
+                    _, dim, coef = problems[k]
+                    a = acc[k]
+                    z = np.bincount(row, weights=flat_val * coef[flat_idx], minlength=n) + coef[dim]
+                    a[0] += float(np.sum(w * np.logaddexp(0.0, (1.0 - 2.0 * y) * z)))
+                    p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                    r = w * (p - y)
+                    a[1][:dim] += np.bincount(flat_idx, weights=flat_val * r[row], minlength=dim)
+                    a[1][dim] += float(r.sum())
+                    c = w * p * (1.0 - p)
+                    a[2][:dim] += np.bincount(flat_idx, weights=sq * c[row], minlength=dim)
+                    a[2][dim] += float(c.sum())
+        ks = sorted(acc)
         yield pa.RecordBatch.from_pydict(
             {
-                "loss": [loss],
-                "grad": [grad.tobytes()],
-                "hdiag": [hdiag.tobytes() if with_diag else b""],
+                "problem": ks,
+                "loss": [acc[k][0] for k in ks],
+                "grad": [acc[k][1].tobytes() for k in ks],
+                "hdiag": [acc[k][2].tobytes() for k in ks],
             },
-            schema=pa.schema([("loss", pa.float64()), ("grad", pa.binary()), ("hdiag", pa.binary())]),
+            schema=pa.schema(_PARTIAL_FIELDS),
         )
 
     return run
 
 
 def _add_partials(batches):
-    loss, grad, hdiag = 0.0, None, None
+    """Sum partial results per problem within a partition."""
+    acc: dict[int, list] = {}
     for batch in batches:
-        for l, g, h in zip(batch.column("loss").to_pylist(), batch.column("grad").to_pylist(), batch.column("hdiag").to_pylist()):
-            loss += l
-            gv = np.frombuffer(g, dtype=np.float64)
-            grad = gv.copy() if grad is None else grad + gv
-            if h:
-                hv = np.frombuffer(h, dtype=np.float64)
-                hdiag = hv.copy() if hdiag is None else hdiag + hv
-    if grad is not None:
+        cols = [batch.column(c).to_pylist() for c in ("problem", "loss", "grad", "hdiag")]
+        for k, loss, g, h in zip(*cols):
+            gv, hv = np.frombuffer(g, dtype=np.float64), np.frombuffer(h, dtype=np.float64)
+            if k in acc:
+                acc[k][0] += loss
+                acc[k][1] += gv
+                acc[k][2] += hv
+            else:
+                acc[k] = [loss, gv.copy(), hv.copy()]
+    if acc:
+        ks = sorted(acc)
         yield pa.RecordBatch.from_pydict(
-            {"loss": [loss], "grad": [grad.tobytes()], "hdiag": [hdiag.tobytes() if hdiag is not None else b""]},
-            schema=pa.schema([("loss", pa.float64()), ("grad", pa.binary()), ("hdiag", pa.binary())]),
+            {
+                "problem": ks,
+                "loss": [acc[k][0] for k in ks],
+                "grad": [acc[k][1].tobytes() for k in ks],
+                "hdiag": [acc[k][2].tobytes() for k in ks],
+            },
+            schema=pa.schema(_PARTIAL_FIELDS),
         )
 
 
@@ -110,10 +190,15 @@ class FitResult:
 
 
 class SparseDesign:
-    """A persisted table of sparse training rows ``(label, w, idx, val)``."""
+    """Sparse training rows ``(part, label, w, idx, val)``, packed into blocks.
 
-    def __init__(self, rows: DataFrame, dim: int, entries_per_partition: int = 4_000_000):
-        rows = rows.select("label", "w", "idx", "val")
+    The blocks are written to the session's checkpoint folder and read back
+    (cutting the lineage of the feature shuffles, so a lost executor only
+    re-reads its blocks), then cached for the optimiser passes.
+    """
+
+    def __init__(self, rows: DataFrame, dims: dict[int, int], entries_per_partition: int = 4_000_000):
+        rows = rows.select(F.col("part").cast("int").alias("part"), "label", "w", "idx", "val")
         stats = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("idx")), F.lit(0)).alias("nnz")).first()
         # One partition per few million non-zeros: enough parallelism at scale,
         # and few tasks (so little fixed cost per optimiser pass) when small.
@@ -121,128 +206,208 @@ class SparseDesign:
         have = rows.rdd.getNumPartitions()
         if want < have:
             rows = rows.coalesce(want)
-        self.rows = rows.persist()
-        self.dim = dim
+        else:
+            rows = rows.repartition(want)
+        from tocsin.session import shared_dir
+
+        shared_dir(rows.sparkSession)
+        blocks = rows.sortWithinPartitions("part").mapInArrow(_to_blocks, BLOCK_SCHEMA)
+        self.rows = blocks.checkpoint(eager=True).persist()
+        self.dims = dict(dims)
         self.n_rows = int(stats["n"])
-        self.n_parts = min(want, have) if want < have else have
+        self.n_parts = want
+
+    @property
+    def dim(self) -> int:
+        return max(self.dims.values()) if self.dims else 0
 
     def release(self) -> None:
         self.rows.unpersist()
 
-    def evaluate(self, coef_full: np.ndarray, with_diag: bool = False):
+    def evaluate_many(self, points: dict[int, tuple[int, np.ndarray]]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+        """``{problem: (part, coefficients)}`` -> ``{problem: (loss, grad, hdiag)}`` in one pass."""
         spark = self.rows.sparkSession
-        bc = spark.sparkContext.broadcast(coef_full)
+        payload = {k: (part, self.dims[part], coef) for k, (part, coef) in points.items()}
+        bc = spark.sparkContext.broadcast(payload)
         try:
-            partials = self.rows.mapInArrow(_partial_sums(bc, self.dim, with_diag), _PARTIAL_SCHEMA)
+            partials = self.rows.mapInArrow(_partial_sums(bc), _PARTIAL_SCHEMA)
             if self.n_parts > _TREE_FANIN:
-                partials = partials.repartition(max(2, int(math.sqrt(self.n_parts)))).mapInArrow(
-                    _add_partials, _PARTIAL_SCHEMA
+                slots = max(2, int(math.sqrt(self.n_parts)))
+                partials = (
+                    partials.withColumn("_slot", F.spark_partition_id() % slots)
+                    .repartition(slots * max(1, len(points)), "problem", "_slot")
+                    .drop("_slot")
+                    .mapInArrow(_add_partials, _PARTIAL_SCHEMA)
                 )
             rows = partials.collect()
         finally:
             bc.unpersist()
-        loss = sum(r["loss"] for r in rows)
-        grad = np.zeros(self.dim + 1)
-        hdiag = np.zeros(self.dim + 1) if with_diag else None
+        out: dict[int, list] = {}
         for r in rows:
-            grad += np.frombuffer(r["grad"], dtype=np.float64)
-            if with_diag and r["hdiag"]:
-                hdiag += np.frombuffer(r["hdiag"], dtype=np.float64)
-        return loss, grad, hdiag
-
-
-def fit_design(
-    design: SparseDesign,
-    C: float = 1.0,
-    max_iter: int = 500,
-    tol: float = 1e-6,
-    init: np.ndarray | None = None,
-    memory: int = 10,
-) -> FitResult:
-    """Minimise ``C * loss + 0.5 * ||beta||^2`` by preconditioned L-BFGS.
-
-    Stops when the gradient norm of the objective is below ``tol`` (the
-    coefficient error is then below ``tol`` as the penalty makes the objective
-    1-strongly convex in ``beta``), when no step decreases the objective any
-    more, or after ``max_iter`` passes.
+            g, h = np.frombuffer(r["grad"], dtype=np.float64), np.frombuffer(r["hdiag"], dtype=np.float64)
+            if r["problem"] in out:
+                o = out[r["problem"]]
+                o[0] += r["loss"]
+                o[1] = o[1] + g
+                o[2] = o[2] + h
+            else:
+                out[r["problem"]] = [r["loss"], g.copy(), h.copy()]
+        for k, (part, _) in points.items():
+            if k not in out:
+                d = self.dims[part]
+                out[k] = [0.0, np.zeros(d + 1), np.zeros(d + 1)]
+        return {k: (v[0], v[1], v[2]) for k, v in out.items()}
+
+    def evaluate(self, coef_full: np.ndarray, part: int = 0):
+        return self.evaluate_many({0: (part, coef_full)})[0]
+
+
+class _Lbfgs:
+    """One preconditioned L-BFGS minimisation, driven one evaluation at a time.
+
+    ``point()`` is the next place the objective is needed (``None`` when
+    finished) and ``observe`` takes the data loss, gradient and Hessian
+    diagonal there. Stops when the gradient norm is below ``tol`` (the
+    coefficient error is then below ``tol``, as the penalty makes the
+    objective 1-strongly convex in ``beta``), when no step decreases the
+    objective any more, or after ``max_iter`` evaluations.
     """
-    d = design.dim
-    x = np.zeros(d + 1) if init is None else init.astype(np.float64).copy()
-    penalty = np.ones(d + 1)
-    penalty[d] = 0.0
-
-    def objective(v, with_diag=False):
-        loss, g, h = design.evaluate(v, with_diag)
-        f = C * loss + 0.5 * float(np.dot(penalty * v, v))
-        return f, C * g + penalty * v, (C * h + penalty) if with_diag else None
-
-    f, g, h = objective(x, with_diag=True)
-    precond = 1.0 / np.maximum(h, 1e-12)
-    passes = 1
-    s_hist, y_hist = [], []
-    history = [f]
-    converged = bool(np.linalg.norm(g) <= tol)
-    it = 0
-    while not converged and passes < max_iter:
-        it += 1
+
+    def __init__(self, dim: int, C: float, init: np.ndarray | None, max_iter: int, tol: float, memory: int = 10):
+        self.dim, self.C, self.max_iter, self.tol, self.memory = dim, C, max_iter, tol, memory
+        self.x = np.zeros(dim + 1) if init is None else init.astype(np.float64).copy()
+        self.penalty = np.ones(dim + 1)
+        self.penalty[dim] = 0.0
+        self.s_hist: list[np.ndarray] = []
+        self.y_hist: list[np.ndarray] = []
+        self.f = self.g = self.precond = None
+        self.trial = self.x
+        self.direction = None
+        self.step = 1.0
+        self.slope = 0.0
+        self.passes = 0
+        self.done = False
+        self.converged = False
+        self.history: list[float] = []
+
+    def point(self) -> np.ndarray | None:
+        return None if self.done else self.trial
+
+    def _objective(self, loss, grad, hdiag, v):
+        f = self.C * loss + 0.5 * float(np.dot(self.penalty * v, v))
+        return f, self.C * grad + self.penalty * v, self.C * hdiag + self.penalty
+
+    def _finish(self, converged: bool) -> None:
+        self.converged = converged
+        self.done = True
+
+    def _new_direction(self) -> None:
+        g, precond = self.g, self.precond
         q = g.copy()
         alphas = []
-        for s, yv in reversed(list(zip(s_hist, y_hist))):
+        for s, yv in reversed(list(zip(self.s_hist, self.y_hist))):
             rho = 1.0 / float(np.dot(yv, s))
             a = rho * float(np.dot(s, q))
             alphas.append((rho, a))
             q -= a * yv
-        if s_hist:
-            s, yv = s_hist[-1], y_hist[-1]
+        if self.s_hist:
+            s, yv = self.s_hist[-1], self.y_hist[-1]
             gamma = float(np.dot(s, yv)) / float(np.dot(yv, precond * yv))
         else:
             gamma = 1.0
         r = gamma * precond * q
-        for (s, yv), (rho, a) in zip(zip(s_hist, y_hist), reversed(alphas)):
-            bcoef = rho * float(np.dot(yv, r))
-            r += s * (a - bcoef)
+        for (s, yv), (rho, a) in zip(zip(self.s_hist, self.y_hist), reversed(alphas)):
+            r += s * (a - rho * float(np.dot(yv, r)))
         direction = -r
         slope = float(np.dot(g, direction))
         if slope >= 0:
-            s_hist, y_hist = [], []
+            self.s_hist, self.y_hist = [], []
             direction = -precond * g
             slope = float(np.dot(g, direction))
-        step = 1.0
-        accepted = False
-        while passes < max_iter:
-            x_new = x + step * direction
-            f_new, g_new, h_new = objective(x_new, with_diag=True)
-            passes += 1
-            if f_new <= f + 1e-4 * step * slope:
-                accepted = True
-                break
-            step *= 0.5
-            if step < 1e-20:
-                break
-        if not accepted:
-            converged = bool(np.linalg.norm(g) <= tol * 100)
-            break
-        s_vec, y_vec = x_new - x, g_new - g
-        if float(np.dot(s_vec, y_vec)) > 1e-12:
-            s_hist.append(s_vec)
-            y_hist.append(y_vec)
-            if len(s_hist) > memory:
-                s_hist.pop(0)
-                y_hist.pop(0)
-        stalled = abs(f - f_new) <= 1e-16 * max(1.0, abs(f))
-        x, f, g = x_new, f_new, g_new
-        # The Hessian diagonal at the new point keeps the preconditioner
-        # matched to the current curvature as probabilities move to 0 or 1.
-        precond = 1.0 / np.maximum(h_new, 1e-12)
-        history.append(f)
-        converged = bool(np.linalg.norm(g) <= tol)
-        if stalled and not converged:
-            converged = bool(np.linalg.norm(g) <= tol * 100)
+        self.direction, self.slope, self.step = direction, slope, 1.0
+        self.trial = self.x + direction
+
+    def observe(self, loss: float, grad: np.ndarray, hdiag: np.ndarray) -> None:
+        self.passes += 1
+        f_new, g_new, h_new = self._objective(loss, grad, hdiag, self.trial)
+        if self.f is None:
+            self.f, self.g = f_new, g_new
+            self.precond = 1.0 / np.maximum(h_new, 1e-12)
+            self.history.append(f_new)
+            if np.linalg.norm(g_new) <= self.tol:
+                return self._finish(True)
+            self._new_direction()
+            return None
+        if f_new <= self.f + 1e-4 * self.step * self.slope:
+            s_vec, y_vec = self.trial - self.x, g_new - self.g
+            if float(np.dot(s_vec, y_vec)) > 1e-12:
+                self.s_hist.append(s_vec)
+                self.y_hist.append(y_vec)
+                if len(self.s_hist) > self.memory:
+                    self.s_hist.pop(0)
+                    self.y_hist.pop(0)
+            stalled = abs(self.f - f_new) <= 1e-16 * max(1.0, abs(self.f))
+            self.x, self.f, self.g = self.trial, f_new, g_new
+            # The Hessian diagonal at the new point keeps the preconditioner
+            # matched to the current curvature as probabilities move to 0 or 1.
+            self.precond = 1.0 / np.maximum(h_new, 1e-12)
+            self.history.append(f_new)
+            gnorm = float(np.linalg.norm(g_new))
+            if gnorm <= self.tol:
+                return self._finish(True)
+            if stalled:
+                return self._finish(gnorm <= self.tol * 100)
+            if self.passes >= self.max_iter:
+                return self._finish(False)
+            self._new_direction()
+            return None
+        self.step *= 0.5
+        if self.step < 1e-20 or self.passes >= self.max_iter:
+            return self._finish(float(np.linalg.norm(self.g)) <= self.tol * 100)
+        self.trial = self.x + self.step * self.direction
+        return None
+
+    def result(self) -> FitResult:
+        d = self.dim
+        return FitResult(
+            coef=self.x[:d].copy(), intercept=float(self.x[d]), iterations=self.passes,
+            converged=self.converged, grad_norm=float(np.linalg.norm(self.g)), history=self.history,
+        )
+
+
+@dataclass
+class Problem:
+    """One fit over a design: which part of the rows, and its C."""
+
+    part: int
+    C: float = 1.0
+    init: np.ndarray | None = None
+
+
+def fit_many(
+    design: SparseDesign, problems: Sequence[Problem], max_iter: int = 500, tol: float = 1e-6
+) -> list[FitResult]:
+    """Minimise every problem's objective; each pass evaluates all unfinished ones."""
+    solvers = [_Lbfgs(design.dims[p.part], p.C, p.init, max_iter, tol) for p in problems]
+    while True:
+        points = {k: (problems[k].part, s.point()) for k, s in enumerate(solvers) if not s.done}
+        if not points:
             break
-    return FitResult(
-        coef=x[:d], intercept=float(x[d]), iterations=passes, converged=converged,
-        grad_norm=float(np.linalg.norm(g)), history=history,
-    )
+        for k, (loss, g, h) in design.evaluate_many(points).items():
+            solvers[k].observe(loss, g, h)
+    return [s.result() for s in solvers]
+
+
+def fit_design(
+    design: SparseDesign,
+    C: float = 1.0,
+    max_iter: int = 500,
+    tol: float = 1e-6,
+    init: np.ndarray | None = None,
+    part: int = 0,
+) -> FitResult:
+    """A single fit (see :func:`fit_many`)."""
+    return fit_many(design, [Problem(part, C, init)], max_iter, tol)[0]
 
 
 # -- the TF-IDF + logistic-regression model --------------------------------------
@@ -267,12 +432,15 @@ def balanced_weights(docs: DataFrame, label_col: str = "label") -> dict[int, flo
     return {c: n / (2.0 * k) for c, k in counts.items()}
 
 
-def build_design(
-    docs: DataFrame, terms: DataFrame, dim: int, weights: dict[int, float] | None,
-    id_col: str = "comment_id", text_col: str = "text", label_col: str = "label",
-) -> SparseDesign:
-    """Sparse TF-IDF rows of ``docs`` over the fitted terms, with row weights."""
-    counts = ngram_counts(docs, id_col, text_col)
+def design_rows(
+    docs: DataFrame, counts: DataFrame, terms: DataFrame, dim: int, weights: dict[int, float] | None,
+    part: int = 0, id_col: str = "comment_id", label_col: str = "label",
+) -> DataFrame:
+    """Sparse TF-IDF rows ``(part, label, w, idx, val)`` of ``docs`` over the fitted terms.
+
+    ``counts`` are the term counts of (at least) ``docs``; documents without a
+    known term keep an empty row, as they still weigh on the intercept.
+    """
     tfidf = tfidf_weights(counts, terms.select("term", "idf"), dim, id_col)
     idx = F.broadcast(terms.select("term", "idx")) if dim <= BROADCAST_VOCABULARY else terms.select("term", "idx")
     rows = (
@@ -287,13 +455,23 @@ def build_design(
         )
     else:
         wcol = F.lit(1.0)
-    full = docs.select(id_col, label_col).join(rows, id_col, "left").select(
+    return docs.select(id_col, label_col).join(rows, id_col, "left").select(
+        F.lit(part).cast("int").alias("part"),
         F.col(label_col).alias("label"),
         wcol.alias("w"),
         F.coalesce(F.col("e.idx"), F.array().cast("array<int>")).cast("array<int>").alias("idx"),
         F.coalesce(F.col("e.weight"), F.array().cast("array<double>")).alias("val"),
     )
-    return SparseDesign(full, dim)
+
+
+def build_design(
+    docs: DataFrame, terms: DataFrame, dim: int, weights: dict[int, float] | None,
+    id_col: str = "comment_id", text_col: str = "text", label_col: str = "label",
+) -> SparseDesign:
+    """Sparse TF-IDF rows of ``docs`` over the fitted terms, with row weights."""
+    counts = ngram_counts(docs, id_col, text_col)
+    rows = design_rows(docs, counts, terms, dim, weights, 0, id_col, label_col)
+    return SparseDesign(rows, {0: dim})
 
 
 @dataclass
@@ -371,34 +549,84 @@ def fit_text_logreg(
 
 
 class PreparedFeatures:
-    """Vocabulary, idf and the persisted design of one training set, reusable
-    across fits that vary only the regularisation strength."""
+    """Vocabularies, idf tables and one cached design for one or more training
+    sets (parts), reusable across fits that vary only the regularisation."""
 
-    def __init__(self, terms: DataFrame, design: SparseDesign, params: dict):
-        self.terms = terms
+    def __init__(self, terms: dict[int, DataFrame], design: SparseDesign, params: dict[int, dict]):
+        self.parts = terms
         self.design = design
-        self.params = params
-
-    def fit(self, C: float = 1.0, max_iter: int = 500, tol: float = 1e-6, init: np.ndarray | None = None):
-        t0 = time.perf_counter()
-        res = fit_design(self.design, C=C, max_iter=max_iter, tol=tol, init=init)
-        spark = self.terms.sparkSession
-        coef = spark.createDataFrame(
-            [(i, float(v)) for i, v in enumerate(res.coef)],
-            T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("coefficient", T.DoubleType())]),
-        )
-        table = self.terms.join(coef, "idx").select("term", "idx", "idf", "coefficient")
+        self.part_params = params
+
+    @property
+    def terms(self) -> DataFrame:
+        return self.parts[0]
+
+    @property
+    def params(self) -> dict:
+        return self.part_params[0]
+
+    def _model(self, part: int, C: float, res: FitResult, seconds: float) -> "TextLogReg":
+        terms = self.parts[part]
+        spark = terms.sparkSession
+        pdf = pd.DataFrame({"idx": np.arange(len(res.coef), dtype=np.int32), "coefficient": res.coef})
+        coef = spark.createDataFrame(pdf, "idx int, coefficient double")
+        table = terms.join(coef, "idx").select("term", "idx", "idf", "coefficient")
         params = dict(
-            self.params, C=C, iterations=res.iterations, converged=res.converged,
-            grad_norm=res.grad_norm, fit_seconds=time.perf_counter() - t0,
+            self.part_params[part], C=C, iterations=res.iterations, converged=res.converged,
+            grad_norm=res.grad_norm, fit_seconds=seconds,
         )
         model = TextLogReg(table, res.intercept, params)
         model.last_fit = res
         return model
 
+    def fit_many(self, problems: Sequence[Problem], max_iter: int = 500, tol: float = 1e-6) -> list["TextLogReg"]:
+        """One model per problem, all fitted in the same optimiser passes."""
+        t0 = time.perf_counter()
+        results = fit_many(self.design, problems, max_iter, tol)
+        seconds = time.perf_counter() - t0
+        return [self._model(p.part, p.C, r, seconds) for p, r in zip(problems, results)]
+
+    def fit(self, C: float = 1.0, max_iter: int = 500, tol: float = 1e-6, init: np.ndarray | None = None,
+            part: int = 0) -> "TextLogReg":
+        return self.fit_many([Problem(part, C, init)], max_iter, tol)[0]
+
     def release(self) -> None:
         self.design.release()
-        self.terms.unpersist()
+        for t in self.parts.values():
+            t.unpersist()
+
+
+def prepare_many(
+    sets: Sequence[tuple[DataFrame, int]],
+    balanced: bool = True,
+    id_col: str = "comment_id",
+    text_col: str = "text",
+    label_col: str = "label",
+    counts: DataFrame | None = None,
+    ranked: DataFrame | None = None,
+) -> PreparedFeatures:
+    """Features of several training sets in one design; part ``i`` is ``sets[i]``.
+
+    Each set is ``(docs, max_features)`` and gets its own vocabulary, idf and
+    class weights, exactly as if prepared alone. ``counts`` may hold the term
+    counts of a superset of every set's documents (they are cut to each set),
+    and ``ranked`` a vocabulary ranking shared by all sets (only valid when
+    every set has the same documents).
+    """
+    terms, dims, params, rows = {}, {}, {}, None
+    for part, (docs, k) in enumerate(sets):
+        own = ngram_counts(docs, id_col, text_col) if counts is None else counts.join(
+            docs.select(id_col), id_col, "left_semi")
+        n_docs = docs.count()
+        t = model_terms(own, n_docs, k, ranked).persist()
+        dim = t.count()
+        weights = balanced_weights(docs, label_col) if balanced else None
+        r = design_rows(docs, own, t, dim, weights, part, id_col, label_col)
+        rows = r if rows is None else rows.unionByName(r)
+        terms[part], dims[part] = t, dim
+        params[part] = dict(max_features=k, dim=dim, n_docs=n_docs, balanced=balanced,
+                            class_weights={str(c): v for c, v in (weights or {}).items()})
+    return PreparedFeatures(terms, SparseDesign(rows, dims), params)
 
 
 def prepare_features(
@@ -411,13 +639,35 @@ def prepare_features(
     ranked: DataFrame | None = None,
     n_docs: int | None = None,
 ) -> PreparedFeatures:
-    """Vocabulary, idf, class weights and the persisted design of ``docs``."""
+    """Vocabulary, idf, class weights and the cached design of ``docs``."""
+    return prepare_many([(docs, max_features)], balanced, id_col, text_col, label_col, ranked=ranked)
+
+
+def score_many(
+    models: Sequence["TextLogReg"], docs: DataFrame, id_col: str = "comment_id", text_col: str = "text"
+) -> DataFrame:
+    """``(model, id, score, prediction)`` of every model (by position) on every document.
+
+    The documents' term counts are computed once and joined with all model
+    tables together, so a sweep is scored in one job rather than one per model.
+    """
+    spark = docs.sparkSession
     counts = ngram_counts(docs, id_col, text_col)
-    n_docs = docs.count() if n_docs is None else n_docs
-    terms = model_terms(counts, n_docs, max_features, ranked).persist()
-    dim = terms.count()
-    weights = balanced_weights(docs, label_col) if balanced else None
-    design = build_design(docs, terms, dim, weights, id_col, text_col, label_col)
-    params = dict(max_features=max_features, dim=dim, n_docs=n_docs, balanced=balanced,
-                  class_weights={str(k): v for k, v in (weights or {}).items()})
-    return PreparedFeatures(terms, design, params)
+    table = None
+    for k, m in enumerate(models):
+        t = m.terms.select(F.lit(k).alias("model"), "term", "idf", "coefficient")
+        table = t if table is None else table.unionByName(t)
+    size = sum(int(m.params.get("dim", 0)) for m in models)
+    if size <= BROADCAST_VOCABULARY:
+        table = F.broadcast(table)
+    w = F.col("count") * F.col("idf")
+    per_doc = counts.join(table, "term").groupBy("model", id_col).agg(
+        F.sum(w * w).alias("sq"), F.sum(w * F.col("coefficient")).alias("dot")
+    )
+    icpt = spark.createDataFrame([(k, float(m.intercept)) for k, m in enumerate(models)], "model int, b double")
+    every = docs.select(id_col, F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1))).alias("model"))
+    margin = F.coalesce(F.col("dot") / F.sqrt(F.col("sq")), F.lit(0.0)) + F.col("b")
+    out = every.join(per_doc, ["model", id_col], "left").join(F.broadcast(icpt), "model").select(
+        "model", id_col, (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score")
+    )
+    return out.withColumn("prediction", (F.col("score") > 0.5).cast("int"))

@@ -22,7 +22,7 @@ from tocsin.operators import sampling as S
 from tocsin.operators.classifiers import KeywordClassifier, TfidfLogRegClassifier, evaluate_models
 from tocsin.operators.errors import error_examples, outcome_tags
 from tocsin.operators.features import ngram_counts, vocabulary
-from tocsin.operators.logreg import prepare_features
+from tocsin.operators.logreg import Problem, prepare_features, prepare_many, score_many
 from tocsin.plans.evaluation import write_metric_records
 from tocsin.plans.training import comments_corpus
 from tocsin.session import fresh_folder
@@ -113,6 +113,13 @@ def _f1_on(model, valid: DataFrame) -> float:
     return float(r["f1"]) if r is not None else 0.0
 
 
+def _f1_of_models(models: list, valid: DataFrame) -> list[float]:
+    """Validation F1 of each TF-IDF model, all scored in one job."""
+    scored = score_many(models, valid.select(ID, "text"), ID).join(valid.select(ID, "label"), ID)
+    f1 = {r["model"]: float(r["f1"]) for r in M.rates(M.confusion_counts(scored, ["model"])).collect()}
+    return [f1.get(k, 0.0) for k in range(len(models))]
+
+
 def _flag_best(rows: list[tuple], key_name: str, spark: SparkSession, key_type: str) -> DataFrame:
     """Mark the row with the largest f1; the smaller key wins ties."""
     best = min(rows, key=lambda r: (-r[1], r[0]))[0] if rows else None
@@ -121,38 +128,34 @@ def _flag_best(rows: list[tuple], key_name: str, spark: SparkSession, key_type:
     )
 
 
+def _train_valid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    split = suite_split(spark, data_dir)
+    return split, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
+
+
 def c_sweep(spark: SparkSession, data_dir: str, c_values: Sequence[float] = C_VALUES) -> DataFrame:
-    """Validation F1 of the TF-IDF model for each C (features built once).
+    """Validation F1 of the TF-IDF model for each C."""
+    split, train, valid = _train_valid(spark, data_dir)
+    try:
+        return c_sweep_on(train, valid, c_values)
+    finally:
+        split.unpersist()
+
 
-    Fits run from the smallest C up, each starting from the previous
-    coefficients; the optimum of each fit is unique, so this changes only the
-    number of passes.
+def c_sweep_on(train: DataFrame, valid: DataFrame, c_values: Sequence[float] = C_VALUES) -> DataFrame:
+    """``(c, f1, best)`` for each C, fitted on ``train`` and scored on ``valid``.
+
+    The features are built once and every C is fitted in the same optimiser
+    passes, so the sweep costs about as many data passes as its slowest fit.
     """
-    split = suite_split(spark, data_dir)
-    train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
     prepared = prepare_features(train, 50_000, True, ID)
-    rows, init = [], None
     try:
-        for c in sorted(c_values):
-            model = prepared.fit(C=c, init=init)
-            init = _warm(model)
-            rows.append((float(c), _f1_on(_Scorer(model), valid)))
+        cs = [float(c) for c in c_values]
+        models = prepared.fit_many([Problem(0, c) for c in cs])
+        rows = list(zip(cs, _f1_of_models(models, valid)))
     finally:
         prepared.release()
-    return _flag_best(rows, "c", spark, "double")
-
-
-class _Scorer:
-    def __init__(self, model):
-        self.model = model
-
-    def score(self, docs, id_col):
-        return self.model.score(docs, id_col).select(id_col, "prediction", "score")
-
-
-def _warm(model):
-    res = model.last_fit
-    return np.concatenate([res.coef, [res.intercept]])
+    return _flag_best(rows, "c", train.sparkSession, "double")
 
 
 def vocab_size_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] = VOCAB_SIZES) -> DataFrame:
@@ -160,41 +163,73 @@ def vocab_size_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] =
 
     The term counts and one ranking at the largest size are computed once;
     each smaller vocabulary is a cut of that ranking (ties are broken by term,
-    so a cut equals the ranking at that size).
+    so a cut equals the ranking at that size). All sizes share one design
+    table and are fitted in the same optimiser passes.
     """
-    split = suite_split(spark, data_dir)
-    train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
-    ranked = vocabulary(ngram_counts(train, ID), max(sizes)).persist()
-    n_docs = train.count()
-    rows = []
+    split, train, valid = _train_valid(spark, data_dir)
     try:
-        for k in sorted(sizes):
-            prepared = prepare_features(train, k, True, ID, ranked=ranked, n_docs=n_docs)
-            try:
-                model = prepared.fit(C=1.0)
-            finally:
-                prepared.release()
-            rows.append((int(k), _f1_on(_Scorer(model), valid)))
+        return vocab_size_sweep_on(train, valid, sizes)
+    finally:
+        split.unpersist()
+
+
+def vocab_size_sweep_on(train: DataFrame, valid: DataFrame, sizes: Sequence[int] = VOCAB_SIZES) -> DataFrame:
+    """``(max_features, f1, best)`` for each size, fitted on ``train``, scored on ``valid``."""
+    counts = ngram_counts(train, ID).persist()
+    ranked = vocabulary(counts, max(sizes)).persist()
+    ks = [int(k) for k in sizes]
+    try:
+        prepared = prepare_many([(train, k) for k in ks], True, ID, counts=counts, ranked=ranked)
+        try:
+            models = prepared.fit_many([Problem(i, 1.0) for i in range(len(ks))])
+            rows = list(zip(ks, _f1_of_models(models, valid)))
+        finally:
+            prepared.release()
     finally:
         ranked.unpersist()
-    return _flag_best(rows, "max_features", spark, "int")
+        counts.unpersist()
+    return _flag_best(rows, "max_features", train.sparkSession, "int")
 
 
 def learning_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] = LEARNING_SIZES) -> DataFrame:
-    """Validation F1 of the keyword and TF-IDF models on nested training subsets."""
-    split = suite_split(spark, data_dir)
-    train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
+    """Validation F1 of the keyword and TF-IDF models on nested training subsets.
+
+    Each subset gets its own vocabulary, idf and class weights; the term
+    counts of the training rows are computed once and cut to each subset, and
+    all subsets are fitted in the same optimiser passes.
+    """
+    split, train, valid = _train_valid(spark, data_dir)
+    try:
+        return learning_curve_on(spark, data_dir, train, valid, sizes)
+    finally:
+        split.unpersist()
+
+
+def learning_curve_on(spark: SparkSession, data_dir: str, train: DataFrame, valid: DataFrame,
+                      sizes: Sequence[int] = LEARNING_SIZES) -> DataFrame:
+    """``(model, size, f1)`` on nested subsets of ``train``, scored on ``valid``."""
     prefixes = S.train_prefixes(train.select(ID, "label"), sizes, SEED, ID).persist()
     kept = sorted(r["size"] for r in prefixes.select("size").distinct().collect())
     keyword = make_models(spark, data_dir, ["keyword"])[0]
     kw_f1 = _f1_on(keyword, valid)
+    counts = ngram_counts(train, ID).persist()
+    try:
+        subsets = [(train.join(prefixes.filter(F.col("size") == s).select(ID), ID, "left_semi"), 50_000) for s in kept]
+        tfidf_f1 = []
+        if subsets:
+            prepared = prepare_many(subsets, True, ID, counts=counts)
+            try:
+                models = prepared.fit_many([Problem(i, 1.0) for i in range(len(kept))])
+                tfidf_f1 = _f1_of_models(models, valid)
+            finally:
+                prepared.release()
+    finally:
+        counts.unpersist()
+        prefixes.unpersist()
     rows = []
-    for s in kept:
-        subset = train.join(prefixes.filter(F.col("size") == s).select(ID), ID, "left_semi")
-        model = TfidfLogRegClassifier(50_000, 1.0, True).fit(subset, ID)
+    for s, f1 in zip(kept, tfidf_f1):
         rows.append(("keyword", s, kw_f1))
-        rows.append(("tfidf_lr", s, _f1_on(model, valid)))
-    prefixes.unpersist()
+        rows.append(("tfidf_lr", s, f1))
     return spark.createDataFrame(rows, "model string, size int, f1 double")
 
 
@@ -215,9 +250,9 @@ def _suite_parts(spark: SparkSession, data_dir: str):
         "roc": M.roc_curve(rows, ["model_name"]),
         "pr": M.pr_curve(rows, ["model_name"]),
         "best_threshold": M.best_by_f1(sweep, ["model_name"]),
-        "c_sweep": c_sweep(spark, data_dir),
-        "vocab_sweep": vocab_size_sweep(spark, data_dir),
-        "learning": learning_curve(spark, data_dir),
+        "c_sweep": c_sweep_on(train, valid),
+        "vocab_sweep": vocab_size_sweep_on(train, valid),
+        "learning": learning_curve_on(spark, data_dir, train, valid),
     }
 
 
