@@ -1,5 +1,5 @@
-"""SQL fragments (DuckDB dialect) that restate the text rules, for the
-reference queries that test the Spark jobs.
+"""SQL fragments (DuckDB dialect) that restate the text rules, used by the
+SQL statements that state what each job returns and test it.
 
 DuckDB's ``lower`` maps 'İ' to plain 'i' and never produces the word-final
 sigma, whereas the jobs use full Unicode lowercasing; the fragments rewrite
