@@ -165,3 +165,17 @@ def test_fits_in_lockstep_equal_separate_fits(spark, docs_df):
         assert set(a) == set(b)
         assert max(abs(a[t] - b[t]) for t in a) < 1e-6
         assert abs(model.intercept - alone.intercept) < 1e-6
+
+
+@pytest.mark.parametrize("k", [0, 1, 3, 4, 6, 7, 10, 50])
+def test_vocabulary_cut_inside_ties(spark, k):
+    # Made-up term counts: totals 5, 3, 3, 3, 2, 2, 1 with ties at several cuts.
+    rows = [(1, "e", 5), (1, "c", 2), (2, "c", 1), (1, "b", 3), (3, "a", 3), (2, "d", 3),
+            (1, "g", 2), (2, "f", 2), (3, "h", 1)]
+    counts = spark.createDataFrame(rows, "comment_id long, term string, count long")
+    totals = {}
+    for _, t, c in rows:
+        totals[t] = totals.get(t, 0) + c
+    want = sorted(totals, key=lambda t: (-totals[t], t))[:k]
+    got = [r.term for r in vocabulary(counts, k).orderBy("rank").collect()]
+    assert got == want

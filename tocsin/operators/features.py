@@ -37,13 +37,40 @@ def term_totals(counts: DataFrame, id_col: str = "comment_id") -> DataFrame:
 def vocabulary(counts: DataFrame, max_features: int = 50_000) -> DataFrame:
     """``(term, rank, total, df)`` for the ``max_features`` most frequent terms.
 
-    Ranked by total count, ties by term (code-point order). The top-k is a
-    ``TakeOrderedAndProject``: each task keeps its best ``max_features`` rows,
-    so the final ranking touches at most ``max_features`` rows per task.
+    Ranked by total count, ties by term (code-point order). No task ever sorts
+    more than ``max_features`` rows:
+
+    1. a histogram of term totals (terms per distinct total) gives, by a
+       running sum from the top, the total ``t`` of the last kept term and the
+       number of terms above it. Distinct totals are few: ``n`` distinct
+       values need at least ``n(n+1)/2`` tokens, so the table has at most
+       about ``sqrt(2 * tokens)`` rows;
+    2. every term above ``t`` is kept, and of the terms tied at ``t`` only the
+       first ``max_features - above`` by term (a bounded top-k);
+    3. the kept rows (at most ``max_features``) are ranked.
     """
-    top = term_totals(counts).orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_features)
+    totals = term_totals(counts)
+    spark = counts.sparkSession
+    empty = spark.createDataFrame([], "term string, rank int, total long, df long")
+    if max_features <= 0:
+        return empty
+    hist = totals.groupBy("total").agg(F.count("*").alias("n_terms"))
+    running = Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    cut = (
+        hist.withColumn("cum", F.sum("n_terms").over(running))
+        .filter(F.col("cum") >= max_features)
+        .orderBy(F.col("total").desc())
+        .select("total", (F.col("cum") - F.col("n_terms")).alias("above"))
+        .first()
+    )
+    if cut is None:
+        kept = totals
+    else:
+        t, above = int(cut["total"]), int(cut["above"])
+        ties = totals.filter(F.col("total") == F.lit(t)).orderBy("term").limit(max_features - above)
+        kept = totals.filter(F.col("total") > F.lit(t)).unionByName(ties)
     w = Window.orderBy(F.col("total").desc(), F.col("term").asc())
-    return top.select("term", F.row_number().over(w).cast("int").alias("rank"), "total", "df")
+    return kept.select("term", F.row_number().over(w).cast("int").alias("rank"), "total", "df")
 
 
 def idf_table(vocab: DataFrame, n_docs: int) -> DataFrame:

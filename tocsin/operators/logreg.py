@@ -198,24 +198,25 @@ class SparseDesign:
     """
 
     def __init__(self, rows: DataFrame, dims: dict[int, int], entries_per_partition: int = 4_000_000):
+        from tocsin.session import shared_dir
+
+        shared_dir(rows.sparkSession)
         rows = rows.select(F.col("part").cast("int").alias("part"), "label", "w", "idx", "val")
-        stats = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("idx")), F.lit(0)).alias("nnz")).first()
+        # Blocks are built with the rows' own parallelism and written once.
+        blocks = rows.sortWithinPartitions("part").mapInArrow(_to_blocks, BLOCK_SCHEMA).checkpoint(eager=True)
+        stats = blocks.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(F.octet_length("idx") / 4), F.lit(0)).alias("nnz"),
+        ).first()
         # One partition per few million non-zeros: enough parallelism at scale,
         # and few tasks (so little fixed cost per optimiser pass) when small.
         want = max(1, math.ceil((stats["nnz"] + stats["n"]) / entries_per_partition))
-        have = rows.rdd.getNumPartitions()
-        if want < have:
-            rows = rows.coalesce(want)
-        else:
-            rows = rows.repartition(want)
-        from tocsin.session import shared_dir
-
-        shared_dir(rows.sparkSession)
-        blocks = rows.sortWithinPartitions("part").mapInArrow(_to_blocks, BLOCK_SCHEMA)
-        self.rows = blocks.checkpoint(eager=True).persist()
+        if want < blocks.rdd.getNumPartitions():
+            blocks = blocks.coalesce(want)
+        self.rows = blocks.persist()
         self.dims = dict(dims)
         self.n_rows = int(stats["n"])
-        self.n_parts = want
+        self.n_parts = self.rows.rdd.getNumPartitions()
 
     @property
     def dim(self) -> int:
@@ -273,7 +274,7 @@ class _Lbfgs:
     objective any more, or after ``max_iter`` evaluations.
     """
 
-    def __init__(self, dim: int, C: float, init: np.ndarray | None, max_iter: int, tol: float, memory: int = 10):
+    def __init__(self, dim: int, C: float, init: np.ndarray | None, max_iter: int, tol: float, memory: int = 30):
         self.dim, self.C, self.max_iter, self.tol, self.memory = dim, C, max_iter, tol, memory
         self.x = np.zeros(dim + 1) if init is None else init.astype(np.float64).copy()
         self.penalty = np.ones(dim + 1)
@@ -433,20 +434,24 @@ def balanced_weights(docs: DataFrame, label_col: str = "label") -> dict[int, flo
 
 
 def design_rows(
-    docs: DataFrame, counts: DataFrame, terms: DataFrame, dim: int, weights: dict[int, float] | None,
+    labels: DataFrame, counts: DataFrame, terms: DataFrame, dim: int, weights: dict[int, float] | None,
     part: int = 0, id_col: str = "comment_id", label_col: str = "label",
 ) -> DataFrame:
-    """Sparse TF-IDF rows ``(part, label, w, idx, val)`` of ``docs`` over the fitted terms.
+    """Sparse TF-IDF rows ``(part, label, w, idx, val)`` of the documents in ``labels``.
 
-    ``counts`` are the term counts of (at least) ``docs``; documents without a
-    known term keep an empty row, as they still weigh on the intercept.
+    ``counts`` are the term counts of (at least) those documents. Weights are
+    count × idf over vocabulary terms, L2-normalised per document; the norm and
+    the sorted ``(idx, weight)`` list come from one aggregation by document.
+    Documents without a known term keep an empty row, as they still weigh on
+    the intercept.
     """
-    tfidf = tfidf_weights(counts, terms.select("term", "idf"), dim, id_col)
-    idx = F.broadcast(terms.select("term", "idx")) if dim <= BROADCAST_VOCABULARY else terms.select("term", "idx")
-    rows = (
-        tfidf.join(idx, "term")
-        .groupBy(id_col)
-        .agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("e"))
+    table = terms.select("term", "idx", "idf")
+    if dim <= BROADCAST_VOCABULARY:
+        table = F.broadcast(table)
+    kept = counts.join(table, "term").select(id_col, "idx", (F.col("count") * F.col("idf")).alias("x"))
+    rows = kept.groupBy(id_col).agg(
+        F.sort_array(F.collect_list(F.struct("idx", "x"))).alias("e"),
+        F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"),
     )
     if weights:
         wcol = F.coalesce(
@@ -455,12 +460,12 @@ def design_rows(
         )
     else:
         wcol = F.lit(1.0)
-    return docs.select(id_col, label_col).join(rows, id_col, "left").select(
+    return labels.select(id_col, label_col).join(rows, id_col, "left").select(
         F.lit(part).cast("int").alias("part"),
         F.col(label_col).alias("label"),
         wcol.alias("w"),
         F.coalesce(F.col("e.idx"), F.array().cast("array<int>")).cast("array<int>").alias("idx"),
-        F.coalesce(F.col("e.weight"), F.array().cast("array<double>")).alias("val"),
+        F.coalesce(F.transform("e.x", lambda v: v / F.col("norm")), F.array().cast("array<double>")).alias("val"),
     )
 
 
@@ -470,7 +475,7 @@ def build_design(
 ) -> SparseDesign:
     """Sparse TF-IDF rows of ``docs`` over the fitted terms, with row weights."""
     counts = ngram_counts(docs, id_col, text_col)
-    rows = design_rows(docs, counts, terms, dim, weights, 0, id_col, label_col)
+    rows = design_rows(docs.select(id_col, label_col), counts, terms, dim, weights, 0, id_col, label_col)
     return SparseDesign(rows, {0: dim})
 
 
@@ -611,22 +616,34 @@ def prepare_many(
     class weights, exactly as if prepared alone. ``counts`` may hold the term
     counts of a superset of every set's documents (they are cut to each set),
     and ``ranked`` a vocabulary ranking shared by all sets (only valid when
-    every set has the same documents).
+    every set has the same documents). Term counts and labels are cached while
+    the design is built, so the text is tokenised once.
     """
-    terms, dims, params, rows = {}, {}, {}, None
-    for part, (docs, k) in enumerate(sets):
-        own = ngram_counts(docs, id_col, text_col) if counts is None else counts.join(
-            docs.select(id_col), id_col, "left_semi")
-        n_docs = docs.count()
-        t = model_terms(own, n_docs, k, ranked).persist()
-        dim = t.count()
-        weights = balanced_weights(docs, label_col) if balanced else None
-        r = design_rows(docs, own, t, dim, weights, part, id_col, label_col)
-        rows = r if rows is None else rows.unionByName(r)
-        terms[part], dims[part] = t, dim
-        params[part] = dict(max_features=k, dim=dim, n_docs=n_docs, balanced=balanced,
-                            class_weights={str(c): v for c, v in (weights or {}).items()})
-    return PreparedFeatures(terms, SparseDesign(rows, dims), params)
+    cached = []
+    try:
+        terms, dims, params, rows = {}, {}, {}, None
+        for part, (docs, k) in enumerate(sets):
+            labels = docs.select(id_col, label_col).persist()
+            cached.append(labels)
+            if counts is None:
+                own = ngram_counts(docs, id_col, text_col).persist()
+                cached.append(own)
+            else:
+                own = counts.join(labels.select(id_col), id_col, "left_semi")
+            n_docs = labels.count()
+            t = model_terms(own, n_docs, k, ranked).persist()
+            dim = t.count()
+            weights = balanced_weights(labels, label_col) if balanced else None
+            r = design_rows(labels, own, t, dim, weights, part, id_col, label_col)
+            rows = r if rows is None else rows.unionByName(r)
+            terms[part], dims[part] = t, dim
+            params[part] = dict(max_features=k, dim=dim, n_docs=n_docs, balanced=balanced,
+                                class_weights={str(c): v for c, v in (weights or {}).items()})
+        design = SparseDesign(rows, dims)
+    finally:
+        for c in cached:
+            c.unpersist()
+    return PreparedFeatures(terms, design, params)
 
 
 def prepare_features(

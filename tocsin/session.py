@@ -41,6 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on storage shared by all executors "
+            "(jobs write intermediate tables and checkpoints there)"
+        )
     local = tempfile.mkdtemp(prefix="tocsin-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
