@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tocsin.operators import metrics as M
 from tocsin.operators.keyword import keyword_predict
 from tocsin.operators.logreg import PreparedFeatures, TextLogReg, prepare_features
+from tocsin.operators.neural import encode_column, fit_token_bag, score_batches, subword_vocab
 
 
 class KeywordClassifier:
@@ -62,6 +63,43 @@ class TfidfLogRegClassifier:
         return self.model.score(docs, id_col, text_col).select(id_col, "prediction", "score")
 
 
+class NeuralClassifier:
+    """Subword encoding plus a transformer-style scorer, behind the same interface.
+
+    ``fit`` builds the subword vocabulary from the training texts and, unless
+    a model loader is supplied, fits the token log-odds stand-in on the
+    training rows. ``score`` encodes the texts and runs the model in padded
+    batches of ``batch_size``: argmax class (ties give 0), softmax probability.
+    """
+
+    def __init__(self, load_model=None, batch_size: int = 32, max_length: int = 128, name: str = "neural"):
+        self.load_model = load_model
+        self.batch_size = batch_size
+        self.max_length = max_length
+        self.name = name
+        self._vocab_bc = None
+
+    def fit(self, train: DataFrame, id_col: str = "comment_id", text_col: str = "text", label_col: str = "label"):
+        spark = train.sparkSession
+        vocab = subword_vocab(train, text_col=text_col)
+        self._vocab_bc = spark.sparkContext.broadcast(vocab)
+        if self.load_model is None:
+            enc = train.select(
+                F.col(label_col).alias("label"), encode_column(F.col(text_col), self._vocab_bc, self.max_length).alias("e")
+            ).select("label", "e.input_ids")
+            model_bc = spark.sparkContext.broadcast(fit_token_bag(enc, len(vocab)))
+            self.load_model = lambda: model_bc.value
+        return self
+
+    def score(self, docs: DataFrame, id_col: str = "comment_id", text_col: str = "text") -> DataFrame:
+        if self._vocab_bc is None:
+            raise RuntimeError("the model is not fitted; call fit() first")
+        enc = docs.select(id_col, encode_column(F.col(text_col), self._vocab_bc, self.max_length).alias("e")).select(
+            id_col, "e.input_ids", "e.attention_mask"
+        )
+        return score_batches(enc, self.load_model, id_col, self.batch_size)
+
+
 def evaluate_models(
     models: Sequence[object],
     train: DataFrame,

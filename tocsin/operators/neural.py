@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tocsin.functions.text import words
+
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 
 _TOKENIZERS: dict[int, object] = {}
@@ -36,6 +38,31 @@ def build_vocab(words: list[str], chars: list[str]) -> dict[str, int]:
     return vocab
 
 
+# Words kept whole in the subword vocabulary built from a corpus.
+SUBWORD_VOCAB = 30_000
+
+
+def subword_vocab(corpus: DataFrame, size: int = SUBWORD_VOCAB, text_col: str = "text") -> dict[str, int]:
+    """WordPiece vocabulary from the corpus' most frequent words and their characters.
+
+    Word counts are a partial aggregate; only the ``size`` most frequent words
+    (a bounded top-k) reach the Spark driver.
+    """
+    top = (
+        corpus.select(F.explode(words(F.lower(F.col(text_col)))).alias("w"))
+        .groupBy("w")
+        .count()
+        .orderBy(F.col("count").desc(), F.col("w"))
+        .limit(size)
+        .collect()
+    )
+    ws = [r["w"] for r in top]
+    # Word characters of the vocabulary plus printable ASCII, so punctuation
+    # split off by the pre-tokenizer has its own id.
+    chars = sorted({c for w in ws for c in w} | {chr(i) for i in range(33, 127)})
+    return build_vocab(ws, chars)
+
+
 def _tokenizer(vocab: dict[str, int], max_length: int):
     key = hash((len(vocab), max_length, tuple(list(vocab)[:50])))
     tok = _TOKENIZERS.get(key)

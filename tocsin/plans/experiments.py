@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators import metrics as M
 from tocsin.operators import sampling as S
-from tocsin.operators.classifiers import KeywordClassifier, TfidfLogRegClassifier, evaluate_models
+from tocsin.operators.classifiers import KeywordClassifier, NeuralClassifier, TfidfLogRegClassifier, evaluate_models
 from tocsin.operators.errors import error_examples, outcome_tags
 from tocsin.operators.features import ngram_counts, vocabulary
 from tocsin.operators.logreg import Problem, prepare_features, prepare_many, score_many
@@ -36,6 +36,8 @@ C_VALUES = (0.001, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0, 50.0)
 VOCAB_SIZES = (1000, 5000, 10000, 20000, 50000)
 LEARNING_SIZES = (200, 500, 1000, 2000, 4000, 6000)
 BUILT_IN_MODELS = ("keyword", "tfidf_lr")
+# The experiment suite adds the neural model to the two baselines.
+SUITE_MODELS = ("keyword", "tfidf_lr", "neural")
 
 ID = "sample_id"
 
@@ -58,8 +60,10 @@ def make_models(spark: SparkSession, data_dir: str, names: Sequence[str], suppli
             out.append(KeywordClassifier(load_lexicon(read_lexicon_lines(spark, data_dir)), "core"))
         elif name == "tfidf_lr":
             out.append(TfidfLogRegClassifier(50_000, 1.0, True))
+        elif name == "neural":
+            out.append(NeuralClassifier())
         else:
-            raise ValueError(f"unknown model {name!r}; known: {sorted(set(BUILT_IN_MODELS) | set(supplied))}")
+            raise ValueError(f"unknown model {name!r}; known: {sorted(set(SUITE_MODELS) | set(supplied))}")
     return out
 
 
@@ -236,7 +240,7 @@ def learning_curve_on(spark: SparkSession, data_dir: str, train: DataFrame, vali
 def _suite_parts(spark: SparkSession, data_dir: str):
     split = suite_split(spark, data_dir)
     train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
-    models = make_models(spark, data_dir, BUILT_IN_MODELS)
+    models = make_models(spark, data_dir, SUITE_MODELS)
     report, scored = evaluate_models(models, train, valid, ID)
     report, scored = report.persist(), scored.persist()
     rows = scored.withColumnRenamed("model", "model_name")

@@ -6,18 +6,16 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.functions.text import words
 from tocsin.operators import metrics as M
 from tocsin.operators import sampling as S
 from tocsin.operators.embedding_head import embedding_rows, fit_head, loss_history, score_head
-from tocsin.operators.neural import build_vocab, encode_column, fit_token_bag, score_batches
+from tocsin.operators.neural import encode_column, fit_token_bag, score_batches, subword_vocab
 from tocsin.plans.training import comments_corpus
 from tocsin.session import fresh_folder
 from tocsin.sources.tables import read_comment_embeddings
 
 SEED = 42
 SHARE = 0.1
-SUBWORD_VOCAB = 30_000
 
 
 def _embedding_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +47,6 @@ def embedding_head_score(spark: SparkSession, data_dir: str, model_dir: str | No
     return score_head(model, embedding_rows(read_comment_embeddings(spark, data_dir)))
 
 
-def subword_vocab(corpus: DataFrame, size: int = SUBWORD_VOCAB) -> dict[str, int]:
-    """WordPiece vocabulary from the corpus' most frequent words and their characters."""
-    top = (
-        corpus.select(F.explode(words(F.col("text"))).alias("w"))
-        .groupBy("w")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("w"))
-        .limit(size)
-        .collect()
-    )
-    ws = [r["w"] for r in top]
-    # Word characters of the vocabulary plus printable ASCII, so punctuation
-    # split off by the pre-tokenizer has its own id.
-    chars = sorted({c for w in ws for c in w} | {chr(i) for i in range(33, 127)})
-    return build_vocab(ws, chars)
-
-
 def _encoded(spark: SparkSession, data_dir: str):
     corpus = comments_corpus(spark, data_dir)
     vocab = subword_vocab(corpus)
