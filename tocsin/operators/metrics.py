@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.operators.cumulative import score_bucket, sums_before
+from tocsin.session import shared_dir
 
 # Thresholds of the sweep: 100 evenly spaced values from 0.01 to 0.99, with
 # the last one set to exactly 0.99 (0.5 is not among them).
@@ -65,6 +66,32 @@ def score_counts(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def score_table(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``(group..., score, n, pos, neg)`` per group and distinct score, null included.
+
+    This is the only pass over the scored rows for AUC and the curves. The
+    table has one row per distinct score (ties collapse in the map-side
+    partial aggregate) and is written to the checkpoint folder, so every later
+    step reads that small table instead of re-running the joins that produced
+    the scores.
+    """
+    table = df.groupBy(*group_cols, "score").agg(
+        F.count("*").alias("n"),
+        F.sum("label").cast("long").alias("pos"),
+        F.sum(1 - F.col("label")).cast("long").alias("neg"),
+    )
+    shared_dir(df.sparkSession)
+    return table.checkpoint(eager=True)
+
+
+def _table_totals(table: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    return table.groupBy(*group_cols).agg(
+        F.coalesce(F.sum(F.when(F.col("score").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+        F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("n_pos"),
+        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("n_neg"),
+    )
+
+
 def _class_totals(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*group_cols).agg(
         F.count_if(F.col("score").isNull()).alias("n_null"),
@@ -89,12 +116,13 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> DataF
     task ever sorts a whole model's scores.
     """
     group_cols = list(group_cols)
-    counts = score_counts(df, group_cols)
+    table = score_table(df, group_cols)
+    counts = table.filter(F.col("score").isNotNull())
     cum = sums_before(counts, group_cols, "score", ["neg"], score_bucket(F.col("score")))
     u = cum.groupBy(*group_cols).agg(
         F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("u")
     )
-    return _auc_or_null(_class_totals(df, group_cols), u, group_cols, "roc_auc")
+    return _auc_or_null(_table_totals(table, group_cols), u, group_cols, "roc_auc")
 
 
 def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_name",), n_bins: int = 1 << 16) -> DataFrame:
@@ -119,16 +147,16 @@ def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_name",), n
     return _auc_or_null(_class_totals(df, group_cols), u, group_cols, "roc_auc_approx")
 
 
-def _scored_groups(df: DataFrame, group_cols: Sequence[str], need_both: bool) -> DataFrame:
+def _scored_groups(totals: DataFrame, need_both: bool) -> DataFrame:
     """Groups without null scores (and, if asked, with both classes)."""
-    t = _class_totals(df, group_cols).filter((F.col("n_null") == 0) & (F.col("n_pos") > 0))
+    t = totals.filter((F.col("n_null") == 0) & (F.col("n_pos") > 0))
     if need_both:
         t = t.filter(F.col("n_neg") > 0)
     return t
 
 
-def _curve_counts(df: DataFrame, group_cols: Sequence[str], descending: bool) -> DataFrame:
-    counts = score_counts(df, group_cols).withColumn("one", F.lit(1))
+def _curve_counts(table: DataFrame, group_cols: Sequence[str], descending: bool) -> DataFrame:
+    counts = table.filter(F.col("score").isNotNull()).select(*group_cols, "score", "pos", "neg", F.lit(1).alias("one"))
     return sums_before(
         counts, group_cols, "score", ["pos", "neg", "one"], score_bucket(F.col("score")), descending=descending
     )
@@ -144,9 +172,10 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> Dat
     window over the whole model.
     """
     group_cols = list(group_cols)
-    groups = _scored_groups(df, group_cols, need_both=True)
+    table = score_table(df, group_cols)
+    groups = _scored_groups(_table_totals(table, group_cols), need_both=True)
     cum = (
-        _curve_counts(df.join(groups.select(*group_cols), group_cols, "left_semi"), group_cols, descending=True)
+        _curve_counts(table.join(groups.select(*group_cols), group_cols, "left_semi"), group_cols, descending=True)
         .select(
             *group_cols,
             "score",
@@ -154,6 +183,9 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> Dat
             (F.col("pos_before") + F.col("pos")).alias("tps"),
             (F.col("neg_before") + F.col("neg")).alias("fps"),
         )
+        # Read four times below (sizes, both neighbours, the points); written
+        # once so the running sums are not recomputed for each.
+        .checkpoint(eager=True)
     )
     sizes = cum.groupBy(*group_cols).agg(F.count("*").alias("m"))
     prev = cum.select(*group_cols, (F.col("j") + 1).alias("j"), F.col("tps").alias("tp_prev"), F.col("fps").alias("fp_prev"))
@@ -190,8 +222,9 @@ def pr_curve(df: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> Data
     threshold, precision 1 and recall 0.
     """
     group_cols = list(group_cols)
-    groups = _scored_groups(df, group_cols, need_both=False)
-    cum = _curve_counts(df.join(groups.select(*group_cols), group_cols, "left_semi"), group_cols, descending=False)
+    table = score_table(df, group_cols)
+    groups = _scored_groups(_table_totals(table, group_cols), need_both=False)
+    cum = _curve_counts(table.join(groups.select(*group_cols), group_cols, "left_semi"), group_cols, descending=False)
     pts = cum.join(groups, group_cols).select(
         *group_cols,
         F.col("one_before").cast("int").alias("point"),
@@ -236,19 +269,20 @@ def _sweep_cell(score: Column, grid: list[float]) -> Column:
 def threshold_sweep(df: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> DataFrame:
     """Precision, recall, F1 and FPR at each sweep threshold (``score >= t``).
 
-    Rows are counted per grid cell (at most 101 per group), and the per-
-    threshold counts are suffix sums over that bounded table. All 100 rows are
+    Distinct scores (from :func:`score_table`) are counted per grid cell (at
+    most 101 per group), and the per-threshold counts are suffix sums over that bounded table. All 100 rows are
     returned per group, also where nothing is predicted positive. Groups with
     a null score are left out.
     """
     group_cols = list(group_cols)
     grid = sweep_thresholds()
     n = len(grid)
-    groups = _class_totals(df, group_cols).filter(F.col("n_null") == 0)
+    table = score_table(df, group_cols)
+    groups = _table_totals(table, group_cols).filter(F.col("n_null") == 0)
     cells = (
-        df.join(groups.select(*group_cols), group_cols, "left_semi")
+        table.join(groups.select(*group_cols), group_cols, "left_semi")
         .groupBy(*group_cols, _sweep_cell(F.col("score"), grid).alias("cell"))
-        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
     frame = groups.select(*group_cols, "n_pos", "n_neg", F.explode(F.sequence(F.lit(0), F.lit(n))).alias("cell"))
     filled = frame.join(cells, [*group_cols, "cell"], "left").fillna({"pos": 0, "neg": 0})
