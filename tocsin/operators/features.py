@@ -34,43 +34,48 @@ def term_totals(counts: DataFrame, id_col: str = "comment_id") -> DataFrame:
     return counts.groupBy("term").agg(F.sum("count").alias("total"), F.count("*").alias("df"))
 
 
-def vocabulary(counts: DataFrame, max_features: int = 50_000) -> DataFrame:
-    """``(term, rank, total, df)`` for the ``max_features`` most frequent terms.
-
-    Ranked by total count, ties by term (code-point order). No task ever sorts
-    more than ``max_features`` rows:
-
-    1. a histogram of term totals (terms per distinct total) gives, by a
-       running sum from the top, the total ``t`` of the last kept term and the
-       number of terms above it. Distinct totals are few: ``n`` distinct
-       values need at least ``n(n+1)/2`` tokens, so the table has at most
-       about ``sqrt(2 * tokens)`` rows;
-    2. every term above ``t`` is kept, and of the terms tied at ``t`` only the
-       first ``max_features - above`` by term (a bounded top-k);
-    3. the kept rows (at most ``max_features``) are ranked.
+def top_by_total(totals: DataFrame, k: int, key_col: str = "term", total_col: str = "total") -> DataFrame:
+    """The ``k`` rows of ``totals`` with the largest ``total_col`` (ties by
+    ``key_col``), plus ``rank`` from 1, without any task sorting more than
+    ``k`` rows.
+
+    1. a histogram of totals (rows per distinct total) gives, by a running
+       sum from the top, the total ``t`` of the last kept row and the number
+       of rows above it. Distinct totals are few: ``n`` distinct positive
+       integer totals need a grand total of at least ``n(n+1)/2``, so the
+       histogram has at most about ``sqrt(2 * grand total)`` rows;
+    2. every row above ``t`` is kept, and of the rows tied at ``t`` only the
+       first ``k - above`` by key (a bounded top-k);
+    3. the kept rows (at most ``k``) are ranked.
     """
-    totals = term_totals(counts)
-    spark = counts.sparkSession
-    empty = spark.createDataFrame([], "term string, rank int, total long, df long")
-    if max_features <= 0:
-        return empty
-    hist = totals.groupBy("total").agg(F.count("*").alias("n_terms"))
-    running = Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    if k <= 0:
+        return totals.limit(0).withColumn("rank", F.lit(0))
+    hist = totals.groupBy(total_col).agg(F.count("*").alias("_n"))
+    running = Window.orderBy(F.col(total_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     cut = (
-        hist.withColumn("cum", F.sum("n_terms").over(running))
-        .filter(F.col("cum") >= max_features)
-        .orderBy(F.col("total").desc())
-        .select("total", (F.col("cum") - F.col("n_terms")).alias("above"))
+        hist.withColumn("_cum", F.sum("_n").over(running))
+        .filter(F.col("_cum") >= k)
+        .orderBy(F.col(total_col).desc())
+        .select(total_col, (F.col("_cum") - F.col("_n")).alias("_above"))
         .first()
     )
     if cut is None:
         kept = totals
     else:
-        t, above = int(cut["total"]), int(cut["above"])
-        ties = totals.filter(F.col("total") == F.lit(t)).orderBy("term").limit(max_features - above)
-        kept = totals.filter(F.col("total") > F.lit(t)).unionByName(ties)
-    w = Window.orderBy(F.col("total").desc(), F.col("term").asc())
-    return kept.select("term", F.row_number().over(w).cast("int").alias("rank"), "total", "df")
+        t, above = cut[total_col], int(cut["_above"])
+        ties = totals.filter(F.col(total_col) == F.lit(t)).orderBy(key_col).limit(k - above)
+        kept = totals.filter(F.col(total_col) > F.lit(t)).unionByName(ties)
+    w = Window.orderBy(F.col(total_col).desc(), F.col(key_col).asc())
+    return kept.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def vocabulary(counts: DataFrame, max_features: int = 50_000) -> DataFrame:
+    """``(term, rank, total, df)`` for the ``max_features`` most frequent terms.
+
+    Ranked by total count, ties by term (code-point order), with the bounded
+    top-k of :func:`top_by_total`.
+    """
+    return top_by_total(term_totals(counts), max_features).select("term", "rank", "total", "df")
 
 
 def idf_table(vocab: DataFrame, n_docs: int) -> DataFrame:

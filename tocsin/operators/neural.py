@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tocsin.functions.text import words
+from tocsin.operators.features import top_by_total
 
 SPECIAL_TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]"]
 
@@ -46,16 +47,10 @@ def subword_vocab(corpus: DataFrame, size: int = SUBWORD_VOCAB, text_col: str =
     """WordPiece vocabulary from the corpus' most frequent words and their characters.
 
     Word counts are a partial aggregate; only the ``size`` most frequent words
-    (a bounded top-k) reach the Spark driver.
+    (a bounded top-k, ties by word) reach the Spark driver.
     """
-    top = (
-        corpus.select(F.explode(words(F.lower(F.col(text_col)))).alias("w"))
-        .groupBy("w")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("w"))
-        .limit(size)
-        .collect()
-    )
+    counts = corpus.select(F.explode(words(F.lower(F.col(text_col)))).alias("w")).groupBy("w").count()
+    top = top_by_total(counts, size, "w", "count").orderBy("rank").collect()
     ws = [r["w"] for r in top]
     # Word characters of the vocabulary plus printable ASCII, so punctuation
     # split off by the pre-tokenizer has its own id.

@@ -66,20 +66,27 @@ def kth_keys(
     cuts = cut.collect()
     if not cuts:
         return {}
-    # Rows of the boundary buckets only, ranked inside their bucket.
-    pairs = sorted({(c["_g"], c["_b"]) for c in cuts}, key=repr)
+    # Rows of the boundary buckets only, ranked inside their bucket; only the
+    # row at each quota's position reaches the driver.
+    gb = [group_col] if group_col else []
     sel = None
-    for gr, b in pairs:
+    for gr, b in sorted({(c["_g"], c["_b"]) for c in cuts}, key=repr):
         term = _bucket(F.col(key_col)) == F.lit(b)
         if group_col:
             term = term & (F.col(group_col) == F.lit(gr))
         sel = term if sel is None else (sel | term)
-    gb = [group_col] if group_col else []
     inner = Window.partitionBy(*gb, _bucket(F.col(key_col))).orderBy(F.col(key_col), F.col(id_col))
+    pick = None
+    for c in cuts:
+        term = (F.col("_b") == F.lit(c["_b"])) & (F.col("_rn") == F.lit(int(c["_r"])))
+        if group_col:
+            term = term & (F.col(group_col) == F.lit(c["_g"]))
+        pick = term if pick is None else (pick | term)
     boundary = (
         df.filter(sel)
         .select(*gb, key_col, id_col, _bucket(F.col(key_col)).alias("_b"))
         .withColumn("_rn", F.row_number().over(inner))
+        .filter(pick)
         .collect()
     )
     by_pos = {}

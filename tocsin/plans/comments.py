@@ -14,7 +14,7 @@ from tocsin.functions.keys import unix_day
 from tocsin.functions.labels import TOXICITY_COLUMNS, binary_label as label_expr
 from tocsin.functions.text import clean_text as clean_expr, word_tokens as tokens_expr
 from tocsin.operators.corpus import distinct_comments, labelled_corpus, unlabelled_corpus
-from tocsin.operators.keyword import keyword_predict
+from tocsin.operators.keyword import MAX_INLINE_ENTRIES, keyword_predict
 from tocsin.operators.metrics import rates
 from tocsin.session import fresh_folder
 from tocsin.sources.lexicon import FALLBACK_WORDS, load_lexicon as lexicon_entries
@@ -212,11 +212,14 @@ def _token_hits(spark: SparkSession, data_dir: str, lexicon: DataFrame) -> DataF
     """``(list_name, word, comment_id, label)`` for each entry found in a comment.
 
     Each comment's distinct tokens are exploded and matched against the
-    bounded lexicon with a broadcast join, so tokens are never shuffled.
+    lexicon with a broadcast join when it has at most ``MAX_INLINE_ENTRIES``
+    entries (checked first), so tokens are never shuffled; a larger lexicon
+    is joined with a shuffle.
     """
     corpus = _corpus(spark, data_dir)
     tokens = corpus.select("comment_id", "label", F.explode(tokens_expr("text")).alias("word"))
-    return tokens.join(F.broadcast(lexicon), "word")
+    small = lexicon.limit(MAX_INLINE_ENTRIES + 1).count() <= MAX_INLINE_ENTRIES
+    return tokens.join(F.broadcast(lexicon) if small else lexicon, "word")
 
 
 def keyword_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
