@@ -219,3 +219,23 @@ def test_error_examples_and_histogram(spark, scored):
             cnt, _ = np.histogram(vs, bins=20, range=rng)
             assert [g[1] for g in got] == list(cnt)
             assert [g[2] for g in got] == pytest.approx(list(dens))
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 20)), min_size=2, max_size=60))
+def test_auc_properties(spark, pairs):
+    rows = [("m", i, y, int(s >= 10), s / 20) for i, (y, s) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "model_name string, comment_id long, label int, prediction int, score double")
+    auc = M.roc_auc(df).first().roc_auc
+    want = brute_auc([(i, y, p, s) for _, i, y, p, s in rows])
+    assert (auc is None) == (want is None)
+    cm = M.confusion_counts(df).first()
+    assert cm.tn + cm.fp + cm.fn + cm.tp == len(rows)
+    if want is not None:
+        assert auc == pytest.approx(want, abs=1e-12)
+        pts = sorted((r.point, r.fpr, r.tpr) for r in M.roc_curve(df).collect())
+        assert np.trapezoid([p[2] for p in pts], [p[1] for p in pts]) == pytest.approx(want, abs=1e-12)

@@ -1,0 +1,65 @@
+"""Subword encoding and batched scoring with a supplied model."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tocsin.operators.neural import (
+    TokenBagClassifier,
+    build_vocab,
+    encode_column,
+    score_batches,
+    subword_vocab,
+)
+
+# Made-up comments for the test, including an empty one and a long one.
+TEXTS = ["you are great", "", "STUPID idea!!", "naïve über café " * 100, "ok", "words words words"]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "comment_id long, text string")
+
+
+def test_encoding_bounds_and_independence(spark, docs):
+    vocab = subword_vocab(docs)
+    bc = spark.sparkContext.broadcast(vocab)
+    a = {r.comment_id: (r.e.input_ids, r.e.attention_mask)
+         for r in docs.select("comment_id", encode_column(F.col("text"), bc).alias("e")).collect()}
+    b = {r.comment_id: (r.e.input_ids, r.e.attention_mask)
+         for r in docs.repartition(3).select("comment_id", encode_column(F.col("text"), bc).alias("e")).collect()}
+    assert a == b
+    for ids, mask in a.values():
+        assert 2 <= len(ids) <= 128 and len(ids) == len(mask) and set(mask) == {1}
+        assert ids[0] == vocab["[CLS]"] and ids[-1] == vocab["[SEP]"]
+    assert len(a[3][0]) == 128
+
+
+def test_scores_independent_of_batch_size(spark):
+    # Defined inside the test so it is shipped to the Python workers by value.
+    def fixed(ids, mask):
+        """A deterministic two-logit model: logit1 - logit0 = mean id parity minus 0.5."""
+        s = ((ids % 2) * mask).sum(axis=1) / np.maximum(mask.sum(axis=1), 1) - 0.5
+        return np.stack([np.zeros_like(s), s], axis=1)
+
+    rows = [(i, list(range(1, 2 + i % 7)), [1] * (1 + i % 7)) for i in range(50)]
+    enc = spark.createDataFrame(rows, "comment_id long, input_ids array<int>, attention_mask array<int>")
+    outs = []
+    for bs in (1, 7, 32):
+        outs.append({r.comment_id: (r.prediction, round(r.score, 12)) for r in score_batches(enc, lambda: fixed, "comment_id", bs).collect()})
+    assert outs[0] == outs[1] == outs[2]
+    for i, ids, mask in rows:
+        logits = fixed(np.array([ids]), np.array([mask]))[0]
+        want_p = int(logits[1] > logits[0])
+        want_s = 1 / (1 + np.exp(logits[0] - logits[1]))
+        assert outs[0][i][0] == want_p
+        assert outs[0][i][1] == pytest.approx(want_s)
+
+
+def test_token_bag_ties_give_class_zero():
+    vocab = build_vocab(["a"], ["a"])
+    model = TokenBagClassifier(np.zeros(len(vocab)), 0.0)
+    logits = model(np.array([[vocab["a"]]]), np.array([[1]]))
+    assert logits[0, 0] == logits[0, 1]
