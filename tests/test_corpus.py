@@ -199,3 +199,19 @@ def test_class_distribution_and_weights(spark):
     assert (d["train"].n, d["train"].n_pos) == (90, 23)
     w = {r.label: r.weight for r in S.class_weights(df).collect()}
     assert w[1] == pytest.approx(100 / (2 * 25)) and w[0] == pytest.approx(100 / (2 * 75))
+
+
+def test_lexicon_files(spark, tmp_path):
+    from tocsin.sources.lexicon import load_lexicon_files
+
+    # Made-up keyword list files for the test.
+    (tmp_path / "core.txt").write_text("# list\nIdiot\n\n  moron  \r\nidiot\n")
+    (tmp_path / "empty.txt").write_text("")
+    lex = load_lexicon_files(
+        spark, {"core": str(tmp_path / "core.txt"), "empty": str(tmp_path / "empty.txt"),
+                "gone": str(tmp_path / "missing.txt")}
+    )
+    got = {}
+    for r in lex.collect():
+        got.setdefault(r.list_name, set()).add(r.word)
+    assert got == {"core": {"idiot", "moron"}, "gone": set(FALLBACK_WORDS)}

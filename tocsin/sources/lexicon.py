@@ -47,3 +47,50 @@ def load_lexicon(lines: DataFrame, lists: Sequence[str] | None = DEFAULT_LISTS)
 def fallback_lexicon(spark, list_name: str = "fallback") -> DataFrame:
     """The built-in list as ``(list_name, word)`` rows."""
     return spark.createDataFrame([(list_name, w) for w in FALLBACK_WORDS], "list_name string, word string")
+
+
+def read_lexicon_file(spark, path: str, list_name: str) -> DataFrame:
+    """Raw lines of a keyword-list text file as ``(list_name, line_no, line)``.
+
+    A missing file gives no lines, so :func:`load_lexicon` falls back to the
+    built-in list for it; an existing but empty file also gives no lines but
+    is not replaced (its list has no entries and flags nothing). Lines are
+    numbered from 1 in file order.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    schema = "list_name string, line_no int, line string"
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    # Keyword lists are small files: each is read whole so lines keep their order.
+    numbered = spark.read.text(path, wholetext=True).select(
+        F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")
+    )
+    return numbered.select(
+        F.lit(list_name).alias("list_name"), (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
+def load_lexicon_files(spark, paths: dict[str, str]) -> DataFrame:
+    """``(list_name, word)`` for keyword-list files given as ``{list_name: path}``.
+
+    Lists whose file is missing get the built-in fallback; an empty file
+    yields an empty list.
+    """
+    present = [read_lexicon_file(spark, p, name) for name, p in paths.items()]
+    lines = present[0]
+    for more in present[1:]:
+        lines = lines.unionByName(more)
+    found = {r.list_name for r in lines.select("list_name").distinct().collect()}
+    existing = [name for name, p in paths.items() if _exists(spark, p)]
+    entries = load_lexicon(lines, list(paths))
+    # A list whose file exists but holds no line at all keeps zero entries.
+    empty_files = [n for n in existing if n not in found]
+    if empty_files:
+        entries = entries.filter(~F.col("list_name").isin(empty_files))
+    return entries
+
+
+def _exists(spark, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path))
