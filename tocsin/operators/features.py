@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tocsin.functions.text import term_tokens, unigrams_and_bigrams
+from tocsin.session import shared_dir
 
 # Vocabularies up to this size are broadcast to the executors (about 100 bytes
 # per term); a larger one is joined with a shuffle.
@@ -46,27 +47,36 @@ def top_by_total(totals: DataFrame, k: int, key_col: str = "term", total_col: st
        histogram has at most about ``sqrt(2 * grand total)`` rows;
     2. every row above ``t`` is kept, and of the rows tied at ``t`` only the
        first ``k - above`` by key (a bounded top-k);
-    3. the kept rows (at most ``k``) are ranked.
+    3. the kept rows (at most ``k``) are ranked and written to the
+       checkpoint folder.
     """
     if k <= 0:
         return totals.limit(0).withColumn("rank", F.lit(0))
-    hist = totals.groupBy(total_col).agg(F.count("*").alias("_n"))
-    running = Window.orderBy(F.col(total_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cut = (
-        hist.withColumn("_cum", F.sum("_n").over(running))
-        .filter(F.col("_cum") >= k)
-        .orderBy(F.col(total_col).desc())
-        .select(total_col, (F.col("_cum") - F.col("_n")).alias("_above"))
-        .first()
-    )
-    if cut is None:
-        kept = totals
-    else:
-        t, above = cut[total_col], int(cut["_above"])
-        ties = totals.filter(F.col(total_col) == F.lit(t)).orderBy(key_col).limit(k - above)
-        kept = totals.filter(F.col(total_col) > F.lit(t)).unionByName(ties)
-    w = Window.orderBy(F.col(total_col).desc(), F.col(key_col).asc())
-    return kept.withColumn("rank", F.row_number().over(w).cast("int"))
+    shared_dir(totals.sparkSession)
+    # Cached only while the cut is found and the result written.
+    totals = totals.persist()
+    try:
+        hist = totals.groupBy(total_col).agg(F.count("*").alias("_n"))
+        running = Window.orderBy(F.col(total_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
+        cut = (
+            hist.withColumn("_cum", F.sum("_n").over(running))
+            .filter(F.col("_cum") >= k)
+            .orderBy(F.col(total_col).desc())
+            .select(total_col, (F.col("_cum") - F.col("_n")).alias("_above"))
+            .first()
+        )
+        if cut is None:
+            kept = totals
+        else:
+            t, above = cut[total_col], int(cut["_above"])
+            ties = totals.filter(F.col(total_col) == F.lit(t)).orderBy(key_col).limit(k - above)
+            kept = totals.filter(F.col(total_col) > F.lit(t)).unionByName(ties)
+        w = Window.orderBy(F.col(total_col).desc(), F.col(key_col).asc())
+        # The ranked table has at most k rows; writing it once means later
+        # joins read it instead of re-running the aggregation behind it.
+        return kept.withColumn("rank", F.row_number().over(w).cast("int")).checkpoint(eager=True)
+    finally:
+        totals.unpersist()
 
 
 def vocabulary(counts: DataFrame, max_features: int = 50_000) -> DataFrame:
