@@ -179,3 +179,26 @@ def test_vocabulary_cut_inside_ties(spark, k):
     want = sorted(totals, key=lambda t: (-totals[t], t))[:k]
     got = [r.term for r in vocabulary(counts, k).orderBy("rank").collect()]
     assert got == want
+
+
+def test_pipeline_stages(spark, docs_df, tmp_path):
+    from pyspark.ml import Pipeline
+
+    from tocsin.operators.stages import KeywordFlagger, TfidfLogisticRegression, TfidfLogisticRegressionModel
+    from tocsin.sources.lexicon import fallback_lexicon
+
+    est = TfidfLogisticRegression(maxFeatures=60, regC=1.0, predictionCol="lr_prediction")
+    flagger = KeywordFlagger(lexicon=fallback_lexicon(spark, "core"), predictionCol="kw_prediction")
+    model = Pipeline(stages=[flagger, est]).fit(docs_df)
+    out = model.transform(docs_df)
+    assert out.count() == docs_df.count()
+    assert {"kw_prediction", "lr_prediction", "score"} <= set(out.columns)
+    direct = fit_text_logreg(docs_df, max_features=60, C=1.0).score(docs_df)
+    a = {r.comment_id: round(r.score, 9) for r in out.collect()}
+    b = {r.comment_id: round(r.score, 9) for r in direct.collect()}
+    assert a == b
+    lr_model = model.stages[1]
+    lr_model.save(str(tmp_path / "m"))
+    again = TfidfLogisticRegressionModel.load(str(tmp_path / "m"))
+    c = {r.comment_id: round(r.score, 9) for r in again.transform(docs_df).collect()}
+    assert c == b
