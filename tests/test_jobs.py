@@ -153,3 +153,15 @@ def test_embedding_head_fit(spark, sf001):
     assert all(b <= a * 1.01 for a, b in zip(losses, losses[1:]))
     assert losses[-1] < math.log(2)
     assert len({r.val_auc for r in rows}) == 1
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_keyword_quality_by_length_partitions_corpus(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    bands = sorted(C.keyword_quality_by_length(spark, folder).collect(), key=lambda r: r.band)
+    whole = C.keyword_lexicon_comparison(spark, folder).filter(F.col("list_name") == "core").first()
+    assert sum(r.n for r in bands) == whole.tn + whole.fp + whole.fn + whole.tp
+    for name in ("tn", "fp", "fn", "tp"):
+        assert sum(r[name] for r in bands) == whole[name]
+    for a, b in zip(bands, bands[1:]):
+        assert a.max_length < b.min_length

@@ -49,6 +49,7 @@ PAIRS = {
     "metrics_by_month": (E.metrics_by_month, E.METRICS_BY_MONTH_SQL),
     "model_disagreement": (E.model_disagreement, E.MODEL_DISAGREEMENT_SQL),
     "write_comparison_report": (E.write_comparison_report, E.WRITE_COMPARISON_REPORT_SQL),
+    "threshold_for_precision": (E.threshold_for_precision, E.THRESHOLD_FOR_PRECISION_SQL),
     "sample_exact": (T.sample_exact, T.SAMPLE_EXACT_SQL),
     "stratified_split": (T.stratified_split, T.STRATIFIED_SPLIT_SQL),
     "class_distribution": (T.class_distribution, T.CLASS_DISTRIBUTION_SQL),

@@ -15,7 +15,7 @@ from tocsin.functions.labels import TOXICITY_COLUMNS, binary_label as label_expr
 from tocsin.functions.text import clean_text as clean_expr, word_tokens as tokens_expr
 from tocsin.operators.corpus import distinct_comments, labelled_corpus, unlabelled_corpus
 from tocsin.operators.keyword import MAX_INLINE_ENTRIES, keyword_predict
-from tocsin.operators.metrics import rates
+from tocsin.operators.metrics import confusion_counts as M_confusion, rates
 from tocsin.session import fresh_folder
 from tocsin.sources.lexicon import FALLBACK_WORDS, load_lexicon as lexicon_entries
 from tocsin.sources.tables import (
@@ -354,3 +354,30 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
         F.count_distinct("comment_id").alias("n_comments"),
         F.approx_count_distinct(clean_expr("comment_text"), rsd).alias("n_distinct_approx"),
     )
+
+
+LENGTH_BANDS = 10
+
+
+def keyword_quality_by_length(spark: SparkSession, data_dir: str, bands: int = LENGTH_BANDS) -> DataFrame:
+    """Keyword-filter quality per band of cleaned text length.
+
+    Band edges are approximate quantiles of the length (``percentile_approx``
+    keeps a bounded summary per task, so no task sorts the corpus); a comment
+    falls in the first band whose upper edge is at least its length. Per band:
+    length range, confusion counts, precision, recall and F1, showing where
+    whole-word matching misses or over-flags.
+    """
+    flagged = _flagged_corpus(spark, data_dir).withColumn("length", F.char_length("text"))
+    levels = [i / bands for i in range(1, bands)]
+    edges = flagged.agg(F.percentile_approx("length", levels, 10_000).alias("e")).first()["e"] or []
+    band = F.lit(len(edges) + 1)
+    for i in range(len(edges), 0, -1):
+        band = F.when(F.col("length") <= F.lit(int(edges[i - 1])), F.lit(i)).otherwise(band)
+    per = M_confusion(flagged.withColumn("band", band.cast("int")), ["band"])
+    lengths = flagged.withColumn("band", band.cast("int")).groupBy("band").agg(
+        F.count("*").alias("n"), F.min("length").alias("min_length"), F.max("length").alias("max_length")
+    )
+    return rates(per).join(lengths, "band").select(
+        "band", "n", "min_length", "max_length", "tn", "fp", "fn", "tp", "precision", "recall", "f1"
+    )

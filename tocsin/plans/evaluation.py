@@ -350,3 +350,43 @@ SELECT model_name AS name, NULL::DOUBLE AS train_time_s, NULL::DOUBLE AS inferen
 FROM (SELECT model_name, {_RATES_SQL} FROM {_CM_SQL}) JOIN {_AUC_SQL} a USING (model_name)
 """
 
+
+
+def threshold_for_precision(spark: SparkSession, data_dir: str, target: float = 0.9) -> DataFrame:
+    """Per stored model with scores: the lowest score threshold (predict toxic
+    when ``score >= threshold``) whose precision reaches ``target``, with its
+    recall; models that never reach it get null threshold and recall.
+
+    Built on the precision-recall points, which come from one table of
+    distinct scores per model, so the choice is exact and costs one pass.
+    """
+    rows = labelled_predictions(spark, data_dir)
+    pts = M.pr_curve(rows, MODEL).filter(F.col("threshold").isNotNull())
+    ok = pts.filter(F.col("precision") >= F.lit(target))
+    best = ok.groupBy("model_name").agg(
+        F.min_by(F.struct("threshold", "precision", "recall"), F.col("threshold")).alias("b")
+    )
+    models = pts.select("model_name").distinct()
+    return models.join(best, "model_name", "left").select(
+        "model_name",
+        F.lit(float(target)).alias("target_precision"),
+        F.col("b.threshold").alias("threshold"),
+        F.col("b.precision").alias("precision"),
+        F.col("b.recall").alias("recall"),
+    )
+
+
+THRESHOLD_FOR_PRECISION_SQL = f"""
+WITH e AS (SELECT * FROM {_EVAL_SQL}),
+     g AS (SELECT model_name, sum(label) AS n_pos FROM e GROUP BY model_name
+           HAVING count(*) FILTER (WHERE score IS NULL) = 0 AND sum(label) > 0),
+     s AS (SELECT model_name, score, sum(label) AS pos, count(*) AS n FROM e
+           WHERE model_name IN (SELECT model_name FROM g) GROUP BY model_name, score),
+     c AS (SELECT model_name, score, sum(pos) OVER w AS tp, sum(n) OVER w AS predicted
+           FROM s WINDOW w AS (PARTITION BY model_name ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
+     p AS (SELECT model_name, score AS threshold, tp / predicted AS precision, tp / n_pos AS recall
+           FROM c JOIN g USING (model_name)),
+     ok AS (SELECT * FROM p WHERE precision >= 0.9 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY threshold) = 1)
+SELECT g.model_name, 0.9::DOUBLE AS target_precision, ok.threshold, ok.precision, ok.recall
+FROM g LEFT JOIN ok USING (model_name)
+"""
