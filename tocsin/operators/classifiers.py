@@ -17,6 +17,7 @@ from tocsin.operators import metrics as M
 from tocsin.operators.keyword import keyword_predict
 from tocsin.operators.logreg import PreparedFeatures, TextLogReg, prepare_features
 from tocsin.operators.neural import encode_column, fit_token_bag, score_batches, subword_vocab
+from tocsin.session import fresh_folder
 
 
 class KeywordClassifier:
@@ -62,6 +63,11 @@ class TfidfLogRegClassifier:
             raise RuntimeError("the model is not fitted; call fit() first")
         return self.model.score(docs, id_col, text_col).select(id_col, "prediction", "score")
 
+    def release(self) -> None:
+        """Drop the cached term table (the model stays usable, reading it again)."""
+        if self.model is not None:
+            self.model.terms.unpersist()
+
 
 class NeuralClassifier:
     """Subword encoding plus a transformer-style scorer, behind the same interface.
@@ -112,27 +118,30 @@ def evaluate_models(
 
     Returns ``(report, scored)``: one report row per model (counts, rates, AUC,
     seconds to fit and to score) and the scored validation rows
-    ``(model, id, label, prediction, score)``. Scored rows are materialised
-    once per model, so the timing covers the whole scoring job.
+    ``(model, id, text, label, prediction, score)``. Each model's scored rows
+    are written once to the shared folder, so the inference time covers the
+    whole scoring job and the results outlive the fitted models.
     """
-    timings, scored_parts = [], []
+    spark = train.sparkSession
+    folder = fresh_folder(spark, "scored_validation")
+    timings = []
     labels = valid.select(id_col, text_col, label_col)
-    for m in models:
+    for k, m in enumerate(models):
         t0 = time.perf_counter()
         m.fit(train, id_col, text_col, label_col)
         t1 = time.perf_counter()
-        s = m.score(labels, id_col, text_col).persist()
-        s.count()
-        t2 = time.perf_counter()
-        timings.append((m.name, t1 - t0, t2 - t1))
-        part = s.join(labels.select(id_col, label_col, text_col), id_col).select(
+        scored_part = m.score(labels, id_col, text_col).join(labels, id_col).select(
             F.lit(m.name).alias("model"), id_col, text_col, label_col, "prediction", "score"
         )
-        scored_parts.append(part)
-    scored = scored_parts[0]
-    for p in scored_parts[1:]:
-        scored = scored.unionByName(p)
-    spark = train.sparkSession
+        scored_part.write.mode("overwrite").parquet(f"{folder}/part={k}")
+        t2 = time.perf_counter()
+        timings.append((m.name, t1 - t0, t2 - t1))
+        release = getattr(m, "release", None)
+        if release is not None:
+            release()
+    # The scored rows are a written table: reports read it, and nothing
+    # depends on the fitted models or cached splits any more.
+    scored = spark.read.parquet(folder).drop("part")
     times = spark.createDataFrame(timings, "model string, train_time_s double, inference_time_s double")
     rows = scored.withColumnRenamed(label_col, "label")
     counts = M.rates(

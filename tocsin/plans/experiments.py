@@ -77,9 +77,12 @@ def compare_models(
     """Fit the named models on the suite's training rows; validation metrics and times."""
     models = make_models(spark, data_dir, names, supplied)
     split = suite_split(spark, data_dir)
-    report, _ = evaluate_models(
-        models, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation"), ID
-    )
+    try:
+        report, _ = evaluate_models(
+            models, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation"), ID
+        )
+    finally:
+        split.unpersist()
     return report.select("model", *_REPORT_COLUMNS)
 
 
@@ -94,8 +97,10 @@ def baseline_comparison(spark: SparkSession, data_dir: str, out_dir: str | None
     valid = split.filter(F.col("split") == "validation")
     n_train, n_eval = train.count(), valid.count()
     models = make_models(spark, data_dir, BUILT_IN_MODELS)
-    report, _ = evaluate_models(models, train, valid, "comment_id")
-    report = report.persist()
+    try:
+        report, _ = evaluate_models(models, train, valid, "comment_id")
+    finally:
+        split.unpersist()
     records = report.select(
         F.col("model").alias("name"),
         "train_time_s",
@@ -242,11 +247,11 @@ def _suite_parts(spark: SparkSession, data_dir: str):
     train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
     models = make_models(spark, data_dir, SUITE_MODELS)
     report, scored = evaluate_models(models, train, valid, ID)
-    report, scored = report.persist(), scored.persist()
     rows = scored.withColumnRenamed("model", "model_name")
     tagged = outcome_tags(rows)
     sweep = M.threshold_sweep(rows.filter(F.col("score").isNotNull()), ["model_name"])
     return {
+        "split": split,
         "report": report,
         "scored": scored,
         "classes": S.class_distribution(split),
@@ -265,7 +270,10 @@ def experiment_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     to one row per model with its metrics, best threshold and times."""
     parts = _suite_parts(spark, data_dir)
     path = out_dir or fresh_folder(spark, "experiment_report")
-    write_report(spark, parts, path)
+    try:
+        write_report(spark, parts, path)
+    finally:
+        parts["split"].unpersist()
     best = parts["best_threshold"].select(
         F.col("model_name").alias("model"), F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1")
     )
@@ -276,7 +284,10 @@ def write_experiment_report(spark: SparkSession, data_dir: str, out_dir: str | N
     """Run the suite, write the nested report and return the written record."""
     parts = _suite_parts(spark, data_dir)
     path = out_dir or fresh_folder(spark, "experiment_report")
-    return write_report(spark, parts, path)
+    try:
+        return write_report(spark, parts, path)
+    finally:
+        parts["split"].unpersist()
 
 
 def write_report(spark: SparkSession, parts: dict, path: str) -> DataFrame:

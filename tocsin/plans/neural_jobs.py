@@ -26,11 +26,14 @@ def _embedding_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_head_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the head on the training rows, save it, report loss per step and validation AUC."""
     split = _embedding_split(spark, data_dir)
-    model = fit_head(split.filter(F.col("split") == "train"))
-    model.write().overwrite().save(out_dir or fresh_folder(spark, "embedding_head"))
-    valid = split.filter(F.col("split") == "validation")
-    scored = score_head(model, valid).join(valid.select("comment_id", "label"), "comment_id")
-    auc = M.roc_auc(scored.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"]
+    try:
+        model = fit_head(split.filter(F.col("split") == "train"))
+        model.write().overwrite().save(out_dir or fresh_folder(spark, "embedding_head"))
+        valid = split.filter(F.col("split") == "validation")
+        scored = score_head(model, valid).join(valid.select("comment_id", "label"), "comment_id")
+        auc = M.roc_auc(scored.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"]
+    finally:
+        split.unpersist()
     hist = loss_history(model)
     return spark.createDataFrame(
         [(i + 1, float(v), None if auc is None else float(auc)) for i, v in enumerate(hist)],
@@ -67,7 +70,10 @@ def neural_score(spark: SparkSession, data_dir: str, batch_size: int = 32) -> Da
     """Score every comment in padded batches of 32 with a classifier behind the
     transformer interface; the stand-in model is fitted on the training split."""
     enc, vocab = _encoded(spark, data_dir)
-    enc = enc.persist()
+    # Encoded once and written: fitting and scoring both read the table.
+    path = fresh_folder(spark, "encoded_comments")
+    enc.write.mode("overwrite").parquet(path)
+    enc = spark.read.parquet(path)
     split = S.stratified_split(enc.select("comment_id", "label"), SHARE, SEED, "comment_id")
     train = enc.join(split.filter(F.col("split") == "train").select("comment_id"), "comment_id", "left_semi")
     model = fit_token_bag(train, len(vocab))
