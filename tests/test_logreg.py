@@ -14,7 +14,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tocsin.operators.features import ngram_counts, tfidf_weights, idf_table, vocabulary
 from tocsin.operators.logreg import TextLogReg, fit_text_logreg, prepare_features

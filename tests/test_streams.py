@@ -8,7 +8,6 @@ answer over all rows.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import functions as F
 

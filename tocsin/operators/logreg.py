@@ -33,9 +33,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tocsin.operators.features import BROADCAST_VOCABULARY, idf_table, ngram_counts, tfidf_weights, vocabulary
+from tocsin.operators.features import BROADCAST_VOCABULARY, idf_table, ngram_counts, vocabulary
 
 _PARTIAL_FIELDS = [("problem", pa.int32()), ("loss", pa.float64()), ("grad", pa.binary()), ("hdiag", pa.binary())]
 _PARTIAL_SCHEMA = "problem int, loss double, grad binary, hdiag binary"
@@ -259,9 +258,6 @@ class SparseDesign:
                 out[k] = [0.0, np.zeros(d + 1), np.zeros(d + 1)]
         return {k: (v[0], v[1], v[2]) for k, v in out.items()}
 
-    def evaluate(self, coef_full: np.ndarray, part: int = 0):
-        return self.evaluate_many({0: (part, coef_full)})[0]
-
 
 class _Lbfgs:
     """One preconditioned L-BFGS minimisation, driven one evaluation at a time.
@@ -399,18 +395,6 @@ def fit_many(
     return [s.result() for s in solvers]
 
 
-def fit_design(
-    design: SparseDesign,
-    C: float = 1.0,
-    max_iter: int = 500,
-    tol: float = 1e-6,
-    init: np.ndarray | None = None,
-    part: int = 0,
-) -> FitResult:
-    """A single fit (see :func:`fit_many`)."""
-    return fit_many(design, [Problem(part, C, init)], max_iter, tol)[0]
-
-
 # -- the TF-IDF + logistic-regression model --------------------------------------
 
 
@@ -469,16 +453,6 @@ def design_rows(
     )
 
 
-def build_design(
-    docs: DataFrame, terms: DataFrame, dim: int, weights: dict[int, float] | None,
-    id_col: str = "comment_id", text_col: str = "text", label_col: str = "label",
-) -> SparseDesign:
-    """Sparse TF-IDF rows of ``docs`` over the fitted terms, with row weights."""
-    counts = ngram_counts(docs, id_col, text_col)
-    rows = design_rows(docs.select(id_col, label_col), counts, terms, dim, weights, 0, id_col, label_col)
-    return SparseDesign(rows, {0: dim})
-
-
 @dataclass
 class TextLogReg:
     """A fitted TF-IDF + logistic-regression model.
@@ -654,7 +628,6 @@ def prepare_features(
     text_col: str = "text",
     label_col: str = "label",
     ranked: DataFrame | None = None,
-    n_docs: int | None = None,
 ) -> PreparedFeatures:
     """Vocabulary, idf, class weights and the cached design of ``docs``."""
     return prepare_many([(docs, max_features)], balanced, id_col, text_col, label_col, ranked=ranked)

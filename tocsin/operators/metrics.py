@@ -57,15 +57,6 @@ def rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_counts(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Positives and negatives per group and distinct non-null score."""
-    return (
-        df.filter(F.col("score").isNotNull())
-        .groupBy(*group_cols, "score")
-        .agg(F.sum("label").cast("long").alias("pos"), F.sum(1 - F.col("label")).cast("long").alias("neg"))
-    )
-
-
 def score_table(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """``(group..., score, n, pos, neg)`` per group and distinct score, null included.
 

@@ -12,7 +12,6 @@ import json
 import time
 from collections.abc import Sequence
 
-import numpy as np
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
