@@ -66,3 +66,23 @@ def test_thread_totals_resume(spark, odd_dir, tmp_path):
         .collect()
     }
     assert got == want
+
+
+def test_upsert_merge_is_idempotent(spark, odd_dir):
+    from tocsin.sources.tables import read_comments
+    from tocsin.streaming.upsert import merge_scores, stored_table, update_rows
+
+    entries = list_entries(load_lexicon(read_lexicon_lines(spark, odd_dir)), "core")
+    table = stored_table(read_comments(spark, odd_dir), entries)
+    updates = update_rows(read_incoming(spark, odd_dir), entries)
+    once = merge_scores(table, updates).persist()
+    twice = merge_scores(once, updates)
+    assert once.count() == once.select("comment_id").distinct().count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    # Every comment of either side is present, and edits keep the stored label.
+    ids = table.select("comment_id").union(updates.select("comment_id")).distinct().count()
+    assert once.count() == ids
+    stored_labels = {r.comment_id: r.label for r in table.select("comment_id", "label").collect()}
+    for r in once.filter("source = 'incoming'").collect():
+        assert r.label == stored_labels.get(r.comment_id)
+    once.unpersist()
