@@ -141,6 +141,9 @@ def test_experiment_report_written_rounded(spark, sf001, tmp_path):
         for v in r["metrics"].values():
             assert v is None or round(v, 4) == v
     assert len(record["hyperparam"]["C_vals"]) == 8 and len(record["hyperparam"]["feat_vals"]) == 5
+    assert set(record["curves"]) == set(record["threshold_sweep"]) == {"tfidf_lr", "neural"}
+    for sw in record["threshold_sweep"].values():
+        assert len(sw["threshold"]) == len(sw["f1"]) == 100
     for ex in record["fp_fn"].values():
         assert len(ex["false_positives"]) <= 5 and len(ex["false_negatives"]) <= 5
         assert all(len(t) <= 120 for t in ex["false_positives"] + ex["false_negatives"])

@@ -257,6 +257,7 @@ def _suite_parts(spark: SparkSession, data_dir: str):
         "examples": error_examples(tagged, ["model_name"], id_col=ID),
         "roc": M.roc_curve(rows, ["model_name"]),
         "pr": M.pr_curve(rows, ["model_name"]),
+        "sweep": sweep,
         "best_threshold": M.best_by_f1(sweep, ["model_name"]),
         "c_sweep": c_sweep_on(train, valid),
         "vocab_sweep": vocab_size_sweep_on(train, valid),
@@ -290,7 +291,12 @@ def write_experiment_report(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def write_report(spark: SparkSession, parts: dict, path: str) -> DataFrame:
-    """Write the nested report (values rounded to 4 decimals, inference time to 6)."""
+    """Write the nested report (values rounded to 4 decimals, inference time to 6).
+
+    Besides results, sweeps, learning curves and error examples it holds each
+    scored model's ROC and precision-recall points and its threshold sweep;
+    their size is bounded by the validation rows of the fixed-size sample.
+    """
     t0 = time.perf_counter()
     rep = parts["report"]
     results = [
@@ -321,8 +327,24 @@ def write_report(spark: SparkSession, parts: dict, path: str) -> DataFrame:
                             "toxic_share": round(r["toxic_share"], 4)} for r in parts["classes"].collect()}
     thresholds = {r["model_name"]: {"threshold": round(r["threshold"], 4), "f1": round(r["f1"], 4)}
                   for r in parts["best_threshold"].collect()}
+    curves = {}
+    for r in parts["roc"].orderBy("model_name", "point").collect():
+        c = curves.setdefault(r["model_name"], {"roc_fpr": [], "roc_tpr": [], "pr_precision": [], "pr_recall": []})
+        c["roc_fpr"].append(round(r["fpr"], 4))
+        c["roc_tpr"].append(round(r["tpr"], 4))
+    for r in parts["pr"].orderBy("model_name", "point").collect():
+        c = curves.setdefault(r["model_name"], {"roc_fpr": [], "roc_tpr": [], "pr_precision": [], "pr_recall": []})
+        c["pr_precision"].append(round(r["precision"], 4))
+        c["pr_recall"].append(round(r["recall"], 4))
+    sweeps = {}
+    for r in parts["sweep"].orderBy("model_name", "i").collect():
+        sw = sweeps.setdefault(r["model_name"], {"threshold": [], "f1": []})
+        sw["threshold"].append(round(r["threshold"], 4))
+        sw["f1"].append(round(r["f1"], 4))
     record = {
         "results": results,
+        "curves": curves,
+        "threshold_sweep": sweeps,
         "hyperparam": {"C_vals": [c for c, _ in cs], "C_f1": [round(f, 4) for _, f in cs],
                        "feat_vals": [k for k, _ in vs], "feat_f1": [round(f, 4) for _, f in vs]},
         "ablation": ablation,
@@ -339,6 +361,9 @@ def write_report(spark: SparkSession, parts: dict, path: str) -> DataFrame:
             "metrics struct<precision double, recall double, f1 double, roc_auc double, fpr double, fnr double>>>, "
             "hyperparam struct<C_vals array<double>, C_f1 array<double>, feat_vals array<int>, feat_f1 array<double>>, "
             "ablation map<string, struct<sizes array<int>, f1 array<double>>>, "
-            "fp_fn map<string, struct<false_positives array<string>, false_negatives array<string>>>",
+            "fp_fn map<string, struct<false_positives array<string>, false_negatives array<string>>>, "
+            "curves map<string, struct<roc_fpr array<double>, roc_tpr array<double>, "
+            "pr_precision array<double>, pr_recall array<double>>>, "
+            "threshold_sweep map<string, struct<threshold array<double>, f1 array<double>>>",
         ).alias("r")
     ).select("r.*")
