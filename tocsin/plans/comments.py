@@ -381,3 +381,67 @@ def keyword_quality_by_length(spark: SparkSession, data_dir: str, bands: int = L
     return rates(per).join(lengths, "band").select(
         "band", "n", "min_length", "max_length", "tn", "fp", "fn", "tp", "precision", "recall", "f1"
     )
+
+
+def thread_toxicity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per thread and UTC posting week (weeks start on Monday): comments,
+    truly toxic ones, keyword-flagged ones and both shares.
+
+    Null threads and null posting times form their own groups. The counts are
+    partial aggregates, so a thread holding a large share of all comments
+    costs one row per task and week before the shuffle.
+    """
+    flagged = _flagged_corpus(spark, data_dir)
+    week = F.trunc(unix_day(F.col("posted_at")), "week")
+    return flagged.groupBy("thread_id", week.alias("week")).agg(
+        F.count("*").alias("n_comments"),
+        F.sum("label").cast("long").alias("n_toxic"),
+        F.sum("prediction").cast("long").alias("n_flagged"),
+        (F.sum("label") / F.count("*")).alias("toxic_share"),
+        (F.sum("prediction") / F.count("*")).alias("flag_share"),
+    )
+
+
+THREAD_TOXICITY_TREND_SQL = f"""
+SELECT thread_id, date_trunc('week', CAST(timezone('UTC', posted_at) AS DATE))::DATE AS week,
+       count(*) AS n_comments, sum(label)::BIGINT AS n_toxic, sum(prediction)::BIGINT AS n_flagged,
+       sum(label) / count(*) AS toxic_share, sum(prediction) / count(*) AS flag_share
+FROM (SELECT thread_id, posted_at, {label_sql()} AS label, {flag_sql(clean_sql('comment_text'))} AS prediction
+      FROM {distinct_comments_sql()})
+GROUP BY 1, 2
+"""
+
+
+def incoming_flag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of keyword-flagged versions among arriving comments per UTC week
+    of arrival, beside the flagged share of the stored corpus.
+
+    Exact repeat deliveries count once. The stored share is one aggregate over
+    the stored comments (a single number).
+    """
+    lexicon = lexicon_entries(read_lexicon_lines(spark, data_dir))
+    versions = read_incoming(spark, data_dir).dropDuplicates(["comment_id", "arrived_at"]).select(
+        F.struct("comment_id", "arrived_at").alias("version"), "arrived_at", clean_expr("comment_text").alias("text")
+    )
+    scored = keyword_predict(versions, lexicon, "core", "text", "version")
+    stored = _flagged_corpus(spark, data_dir).agg(
+        (F.sum("prediction") / F.count("*")).alias("share")
+    ).first()["share"]
+    return scored.groupBy(F.trunc(unix_day(F.col("arrived_at")), "week").alias("week")).agg(
+        F.count("*").alias("n_versions"),
+        F.sum("prediction").cast("long").alias("n_flagged"),
+        (F.sum("prediction") / F.count("*")).alias("flag_share"),
+        F.lit(stored).cast("double").alias("stored_flag_share"),
+    )
+
+
+INCOMING_FLAG_DRIFT_SQL = f"""
+WITH v AS (SELECT DISTINCT comment_id, arrived_at, comment_text FROM incoming_comments),
+     w AS (SELECT date_trunc('week', CAST(timezone('UTC', arrived_at) AS DATE))::DATE AS week,
+                  {flag_sql(clean_sql('comment_text'))} AS prediction FROM v),
+     s AS (SELECT sum({flag_sql(clean_sql('comment_text'))}) / count(*) AS stored_flag_share
+           FROM {distinct_comments_sql()})
+SELECT week, count(*) AS n_versions, sum(prediction)::BIGINT AS n_flagged, sum(prediction) / count(*) AS flag_share,
+       (SELECT stored_flag_share FROM s) AS stored_flag_share
+FROM w GROUP BY week
+"""
