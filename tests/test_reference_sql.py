@@ -36,6 +36,7 @@ PAIRS = {
     "duplicate_text_groups": (C.duplicate_text_groups, C.DUPLICATE_TEXT_GROUPS_SQL),
     "thread_toxicity_trend": (C.thread_toxicity_trend, C.THREAD_TOXICITY_TREND_SQL),
     "incoming_flag_drift": (C.incoming_flag_drift, C.INCOMING_FLAG_DRIFT_SQL),
+    "keyword_list_coverage_gaps": (C.keyword_list_coverage_gaps, C.KEYWORD_LIST_COVERAGE_GAPS_SQL),
     "attach_labels": (E.attach_labels, E.ATTACH_LABELS_SQL),
     "outcome_tags": (E.outcome_tags, E.OUTCOME_TAGS_SQL),
     "confusion_matrix": (E.confusion_matrix, E.CONFUSION_MATRIX_SQL),

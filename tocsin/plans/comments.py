@@ -14,8 +14,9 @@ from tocsin.functions.keys import unix_day
 from tocsin.functions.labels import TOXICITY_COLUMNS, binary_label as label_expr
 from tocsin.functions.text import clean_text as clean_expr, word_tokens as tokens_expr
 from tocsin.operators.corpus import distinct_comments, labelled_corpus, unlabelled_corpus
+from tocsin.operators.features import top_by_total
 from tocsin.operators.keyword import MAX_INLINE_ENTRIES, keyword_predict
-from tocsin.operators.metrics import confusion_counts as M_confusion, rates
+from tocsin.operators.metrics import confusion_counts, rates
 from tocsin.session import fresh_folder
 from tocsin.sources.lexicon import FALLBACK_WORDS, load_lexicon as lexicon_entries
 from tocsin.sources.tables import (
@@ -374,7 +375,7 @@ def keyword_quality_by_length(spark: SparkSession, data_dir: str, bands: int = L
     band = F.lit(len(edges) + 1)
     for i in range(len(edges), 0, -1):
         band = F.when(F.col("length") <= F.lit(int(edges[i - 1])), F.lit(i)).otherwise(band)
-    per = M_confusion(flagged.withColumn("band", band.cast("int")), ["band"])
+    per = confusion_counts(flagged.withColumn("band", band.cast("int")), ["band"])
     lengths = flagged.withColumn("band", band.cast("int")).groupBy("band").agg(
         F.count("*").alias("n"), F.min("length").alias("min_length"), F.max("length").alias("max_length")
     )
@@ -445,3 +446,44 @@ SELECT week, count(*) AS n_versions, sum(prediction)::BIGINT AS n_flagged, sum(p
        (SELECT stored_flag_share FROM s) AS stored_flag_share
 FROM w GROUP BY week
 """
+
+
+def keyword_list_coverage_gaps(spark: SparkSession, data_dir: str, k: int = 100, list_name: str = "core") -> DataFrame:
+    """Words that recur in toxic comments the keyword list misses, as
+    candidates for new entries.
+
+    For every word: how many missed toxic comments contain it and how many
+    non-toxic comments do (each comment counts once per word). The ``k`` words
+    in the most missed toxic comments are returned (ties by word), with the
+    share of all comments holding the word that are missed toxic ones. Word
+    counts are partial aggregates and the top-k is the bounded cut of
+    :func:`top_by_total`.
+    """
+    flagged = _flagged_corpus(spark, data_dir, list_name)
+    words = flagged.filter((F.col("label") == 1) & (F.col("prediction") == 0) | (F.col("label") == 0)).select(
+        F.explode(tokens_expr("text")).alias("word"),
+        ((F.col("label") == 1) & (F.col("prediction") == 0)).cast("int").alias("missed"),
+    )
+    per = words.groupBy("word").agg(
+        F.sum("missed").cast("long").alias("n_missed_toxic"),
+        F.sum(1 - F.col("missed")).cast("long").alias("n_non_toxic"),
+    ).filter(F.col("n_missed_toxic") > 0)
+    top = top_by_total(per, k, "word", "n_missed_toxic")
+    return top.select(
+        "rank", "word", "n_missed_toxic", "n_non_toxic",
+        (F.col("n_missed_toxic") / (F.col("n_missed_toxic") + F.col("n_non_toxic"))).alias("missed_share"),
+    )
+
+
+KEYWORD_LIST_COVERAGE_GAPS_SQL = f"""
+WITH c AS (SELECT {label_sql()} AS label, {flag_sql(clean_sql('comment_text'))} AS prediction,
+                  list_distinct({words_sql(clean_sql('comment_text'))}) AS toks
+           FROM {distinct_comments_sql()}),
+     w AS (SELECT unnest(toks) AS word, CASE WHEN label = 1 AND prediction = 0 THEN 1 ELSE 0 END AS missed
+           FROM c WHERE (label = 1 AND prediction = 0) OR label = 0),
+     per AS (SELECT word, sum(missed)::BIGINT AS n_missed_toxic, sum(1 - missed)::BIGINT AS n_non_toxic
+             FROM w GROUP BY word HAVING sum(missed) > 0)
+SELECT (row_number() OVER (ORDER BY n_missed_toxic DESC, word))::INTEGER AS rank, word, n_missed_toxic, n_non_toxic,
+       n_missed_toxic / (n_missed_toxic + n_non_toxic) AS missed_share
+FROM per QUALIFY rank <= 100
+"""
