@@ -113,17 +113,23 @@ def _partial_sums(bc):
             by_part.setdefault(part, []).append(k)
         acc = {k: [0.0, np.zeros(dim + 1), np.zeros(dim + 1)] for k, (_, dim, _) in problems.items()}
         for batch in batches:
-            cols = {c: batch.column(c).to_pylist() for c in ("part", "n", "label", "w", "indptr", "idx", "val")}
+            parts, sizes = batch.column("part").to_pylist(), batch.column("n").to_pylist()
+            arrays = {c: batch.column(c) for c in ("label", "w", "indptr", "idx", "val")}
+
+            def view(name, j, dtype):
+                # A zero-copy view of the block's bytes inside the Arrow batch.
+                return np.frombuffer(arrays[name][j].as_buffer(), dtype=dtype)
+
             for j in range(batch.num_rows):
-                ks = by_part.get(cols["part"][j])
+                ks = by_part.get(parts[j])
                 if not ks:
                     continue
-                n = cols["n"][j]
-                y = np.frombuffer(cols["label"][j], dtype=np.float64)
-                w = np.frombuffer(cols["w"][j], dtype=np.float64)
-                indptr = np.frombuffer(cols["indptr"][j], dtype=np.int64)
-                flat_idx = np.frombuffer(cols["idx"][j], dtype=np.int32)
-                flat_val = np.frombuffer(cols["val"][j], dtype=np.float64)
+                n = sizes[j]
+                y = view("label", j, np.float64)
+                w = view("w", j, np.float64)
+                indptr = view("indptr", j, np.int64)
+                flat_idx = view("idx", j, np.int32)
+                flat_val = view("val", j, np.float64)
                 row = np.repeat(np.arange(n), np.diff(indptr))
                 sq = flat_val * flat_val
                 for k in ks:
