@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tocsin.session import fresh_folder
 
-#: What stands between the content of one record and the next.
-SEPARATOR = "\r\n\r\nWARC/1.0\r\n"
+#: First line of every record, and what ends it.
+VERSION, END = "WARC/1.0\r\n", "\r\n\r\n"
 #: Bits of an offset within a leaf, and of a leaf's or node's place below the next level's.
 LEAF_BITS, FAN_BITS = 18, 4
 
@@ -28,24 +28,28 @@ def _written(table: DataFrame, name: str) -> DataFrame:
 
 def warc_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of all WARC files under ``folder``: ``file`` (its name, without
-    the random part of Spark's own), ``offset`` and ``length`` in uncompressed
-    bytes, ``record_id`` and ``digest``.
+    the random part of Spark's own), ``offset`` in uncompressed bytes,
+    ``record_id``, and ``length`` and ``digest`` of what follows the first line
+    (in a file's first record, with it).
 
     Uncompressed files are read in splits. Only the numbers and hashes of a
-    file's records meet in one task, to sum up offsets. Damage that destroys a
-    separator makes two records one; the offsets of later records stay.
+    file's records meet in one task, to sum up offsets. Damage that destroys
+    the line between two records makes them one; later offsets stay.
     """
     file = F.regexp_replace(F.col("_metadata.file_name"), r"^(part-\d+)-[0-9a-f-]{36}", "$1")
-    rows = spark.read.option("lineSep", SEPARATOR).option("recursiveFileLookup", "true").text(folder).select(
+    value = F.col("value").cast("binary")
+    ended = F.when(F.endswith(value, F.lit(END.encode())), F.octet_length(value) - len(END)).otherwise(F.octet_length(value))
+    rows = spark.read.option("lineSep", END + VERSION).option("recursiveFileLookup", "true").text(folder).select(
         file.alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("turn"),
-        (F.octet_length("value") + len(SEPARATOR)).cast("long").alias("length"),
+        (F.octet_length(value) + len(END + VERSION)).cast("long").alias("bytes"),
         F.regexp_extract("value", r"WARC-Record-ID: *(\S+)", 1).alias("record_id"),
-        F.sha2(F.col("value").cast("binary"), 256).alias("digest"),
+        ended.cast("long").alias("length"),
+        F.sha2(F.substring(value, F.lit(1), ended), 256).alias("digest"),
     )
     before = Window.partitionBy("file").orderBy("split", "turn").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
+    offset = F.coalesce(F.sum("bytes").over(before) - len(VERSION), F.lit(0)).alias("offset")
     return _written(rows.select("file", offset, "length", "record_id", "digest"), "warc-records")
 
 
@@ -57,7 +61,7 @@ def _hashed(items: Column) -> Column:
 def merkle_levels(records: DataFrame, height: int) -> list[DataFrame]:
     """Nodes ``(file, node, digest)`` of each level, leaves first: node ``n`` of
     level ``k`` covers offsets from ``n * 2**(LEAF_BITS + k * FAN_BITS)`` on."""
-    record = F.struct("offset", F.concat_ws(":", "length", "digest").alias("digest"))
+    record = F.struct("offset", F.concat_ws(":", "offset", "length", "digest").alias("digest"))
     node = F.shiftright("offset", LEAF_BITS)
     levels = [_written(records.groupBy("file", node.alias("node")).agg(_hashed(record).alias("digest")), "merkle-leaves")]
     for _ in range(height):
