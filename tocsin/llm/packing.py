@@ -70,37 +70,40 @@ def pack_documents(
     """
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, end_id).encode
         first = TaskContext.get().partitionId() << 32
-        ids: list[int | None] = []
-        held: list[bytes] = []
-        size = 0
+        doc_ids: list[int | None] = []
+        held: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
 
         def packed_group() -> Iterator[pa.RecordBatch]:
-            pieces = pack(np.array([len(h) // 4 for h in held], dtype=np.int64), capacity)
+            ids, lengths = np.concatenate(held), np.concatenate(counts)
+            begins = np.cumsum(lengths) - lengths
+            pieces = pack(lengths, capacity)
             for at in range(0, len(pieces), 4096):
-                rows = pieces[at : at + 4096]
-                columns = [
-                    pa.array([ids[d] for d, *_ in rows], pa.int64()),
-                    pa.array([start for _, start, *_ in rows], pa.int64()),
-                    pa.array([length for _, _, length, *_ in rows], pa.int64()),
-                    pa.array([held[d][4 * start : 4 * (start + length)] for d, start, length, *_ in rows], pa.binary()),
-                    pa.array([len(held[d]) // 4 for d, *_ in rows], pa.int64()),
-                    pa.array([first + sequence for *_, sequence, _ in rows], pa.int64()),
-                    pa.array([offset for *_, offset in rows], pa.int64()),
-                ]
-                names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                document, start, length, sequence, offset = np.array(pieces[at : at + 4096]).T
+                cuts = zip((begins[document] + start).tolist(), length.tolist())
+                columns = {
+                    "doc_id": pa.array([doc_ids[d] for d in document.tolist()], pa.int64()),
+                    "start": start,
+                    "length": length,
+                    "ids": pa.array([ids[a : a + n].astype("<u4").tobytes() for a, n in cuts], pa.binary()),
+                    "doc_tokens": lengths[document],
+                    "sequence_id": first + sequence,
+                    "offset": offset,
+                }
+                yield pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            held += encode(batch.column("text").to_pylist(), end_id)
-            ids += batch.column("doc_id").to_pylist()
-            size = sum(map(len, held)) // 4
-            if size >= group_tokens:
+            ids, lengths = encode(batch.column("text"))
+            held.append(ids)
+            counts.append(lengths)
+            doc_ids += batch.column("doc_id").to_pylist()
+            if (size := sum(map(len, held))) >= group_tokens:
                 yield from packed_group()
                 first += -(-size // capacity)
-                ids, held = [], []
-        if held:
+                doc_ids, held, counts = [], [], []
+        if doc_ids:
             yield from packed_group()
 
     return documents.select("doc_id", "text").mapInArrow(packed, PIECES)

@@ -37,34 +37,36 @@ def write_token_archive(
     """
 
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, end_id).encode
         shard, first = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
-        held: list[bytes] = []
-        size = 0
+        held: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
 
         def closed() -> pa.RecordBatch:
-            data = encode_ids(np.frombuffer(b"".join(held), dtype="<u4"))
-            lengths = [len(h) // 4 for h in held]
-            row = {"shard": shard, "first_token": first, "n_tokens": size, "doc_ids": doc_ids, "lengths": lengths}
-            schema = pa.schema(
-                [("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64())]
-                + [("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("data", pa.binary())]
-            )
-            return pa.RecordBatch.from_pylist([row | {"data": data}], schema)
+            ids = np.concatenate(held)
+            columns = {
+                "shard": pa.array([shard], pa.int32()),
+                "first_token": [first],
+                "n_tokens": [len(ids)],
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "lengths": pa.array([np.concatenate(counts)], pa.list_(pa.int64())),
+                "data": pa.array([encode_ids(ids)], pa.binary()),
+            }
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                new = encode(part.column("text").to_pylist(), end_id)
-                held += new
+                ids, lengths = encode(part.column("text"))
+                held.append(ids)
+                counts.append(lengths)
                 doc_ids += part.column("doc_id").to_pylist()
-                size += sum(map(len, new)) // 4
-                if size >= segment:
+                if (size := sum(map(len, held))) >= segment:
                     yield closed()
                     first += size
-                    doc_ids, held, size = [], [], 0
-        if held:
+                    doc_ids, held, counts = [], [], []
+        if doc_ids:
             yield closed()
 
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
