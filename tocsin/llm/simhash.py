@@ -204,36 +204,42 @@ def connected_parts(links: DataFrame) -> DataFrame:
             return parts
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row of ``documents(doc_id, text)``: ``row_id``, ``doc_id``, the
-    fingerprint ``fp`` and ``component_id``, the smallest doc_id among rows
-    reachable by links of at most ``radius`` differing bits. ``keep`` names
-    further columns to return.
+def _marked(documents: DataFrame, shingle: int, keep: list[str]) -> DataFrame:
+    """The columns to keep with ``near_row``, a number, and ``near_fp``, written to
+    the shared folder so that both stay the same wherever they are read."""
+    path = fresh_folder(documents.sparkSession, "fingerprints")
+    row, fp = F.monotonically_increasing_id().alias("near_row"), simhash("text", shingle).alias("near_fp")
+    documents.select(*keep, row, fp).write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
+def _components(marked: DataFrame, radius: int) -> DataFrame:
+    """``(fp, part, component_id)`` for every different fingerprint."""
+    prints = marked.groupBy(F.col("near_fp").alias("fp")).agg(F.min("doc_id").alias("least"))
+    parts = connected_parts(near_links(prints.select("fp"), radius))
+    placed = prints.join(parts, "fp", "left").select("fp", "least", F.coalesce("part", "fp").alias("part"))
+    return placed.join(placed.groupBy("part").agg(F.min("least").alias("component_id")), "part").drop("least")
+
+
+def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """Per row of ``documents(doc_id, text)``: ``doc_id``, the fingerprint
+    ``fp`` and ``component_id``, the smallest doc_id among rows reachable by
+    links of at most ``radius`` differing bits.
 
     Equal fingerprints always link, those of texts without words (null texts
     too) included. ``component_id`` is null only if no row reached has an id.
     """
-    spark = documents.sparkSession
-    path = fresh_folder(spark, "fingerprints")
-    documents.select(
-        F.monotonically_increasing_id().alias("row_id"),
-        "doc_id",
-        simhash("text", shingle).alias("fp"),
-        *[F.col(c).alias(f"kept_{c}") for c in keep],
-    ).write.parquet(path)
-    marked = spark.read.parquet(path)
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    parts = connected_parts(near_links(prints.select("fp"), radius))
-    placed = prints.join(parts, "fp", "left").select("fp", "least", F.coalesce("part", "fp").alias("part"))
-    ids = placed.groupBy("part").agg(F.min("least").alias("component_id"))
-    return marked.join(placed.join(ids, "part").select("fp", "part", "component_id"), "fp")
+    marked = _marked(documents, shingle, ["doc_id"])
+    components = _components(marked, radius)
+    return marked.withColumnRenamed("near_fp", "fp").join(components, "fp").select("doc_id", "fp", "component_id")
 
 
 def one_of_each(documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The documents without near-duplicates: of every connected component the
-    row with the smallest doc_id stays, a null id last; of rows that tie, one."""
-    names = documents.columns
-    marked = near_duplicates(documents, shingle, radius, tuple(names))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")
-    stays = marked.groupBy("part").agg(first).select(F.col("first.row_id").alias("row_id"))
-    return marked.join(stays, "row_id", "left_semi").select([F.col(f"kept_{c}").alias(c) for c in names])
+    row with the smallest doc_id stays, a null id last; of rows that tie, one.
+    Only numbers are grouped; the texts move once, to their decision."""
+    marked = _marked(documents, shingle, documents.columns)
+    rows = marked.select("near_row", "doc_id", F.col("near_fp").alias("fp")).join(_components(marked, radius), "fp")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "near_row")).alias("first")
+    stays = rows.groupBy("part").agg(first).select(F.col("first.near_row").alias("near_row"))
+    return marked.join(stays, "near_row", "left_semi").select(documents.columns)
