@@ -12,8 +12,9 @@ from tocsin.functions.text import clean_text
 def distinct_comments(raw: DataFrame) -> DataFrame:
     """One row per ``comment_id``; repeated deliveries are identical copies.
 
-    ``dropDuplicates`` on the key is a hash aggregate with a map-side partial
-    step, so copies collapse before the shuffle by ``comment_id``.
+    Reduce text to what a job needs first: with strings among the columns,
+    rows are sorted and shuffled whole; with numbers only, copies collapse in a
+    hash aggregate before the shuffle by ``comment_id``.
     """
     return raw.dropDuplicates(["comment_id"])
 

@@ -1,9 +1,9 @@
 """Keyword classifier: flag a text when one of its words is a list entry.
 
-Matching is by whole word after lowercasing. A keyword list is small and
-bounded, so its entries are inlined as a hash set (``IN`` becomes ``InSet``)
-and every row is tested in the executors' codegen without a shuffle. A list
-too large to inline is matched with an exploded-token join instead.
+Matching is by whole word after lowercasing. People maintain keyword lists, so
+a list fits the driver; its entries are inlined as a hash set (``IN`` becomes
+``InSet``) and every row is tested without a shuffle. Batch jobs match longer
+lists with an exploded-token join instead.
 """
 
 from __future__ import annotations
@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.text import word_tokens
 
-# Largest list inlined into the plan; bigger lists are joined.
+# Largest list that batch jobs inline into the plan; bigger ones are joined.
 MAX_INLINE_ENTRIES = 20_000
 
 
 def list_entries(lexicon: DataFrame, list_name: str) -> list[str]:
-    """Entries of one list, collected after checking the list is small."""
+    """All entries of one list, in order."""
     one = lexicon.filter(F.col("list_name") == list_name).select("word").distinct()
-    head = one.limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(head) > MAX_INLINE_ENTRIES:
-        raise OverflowError(f"list {list_name!r} has more than {MAX_INLINE_ENTRIES} entries; use flag_by_join")
-    return sorted(r.word for r in head)
+    return sorted(r.word for r in one.collect())
 
 
 def flag_column(tokens: Column, entries: list[str]) -> Column:
@@ -42,12 +39,10 @@ def keyword_predict(df: DataFrame, lexicon: DataFrame, list_name: str = "core",
     ``key`` must identify rows; it is only used for lists too large to inline.
     """
     tokens = word_tokens(F.lower(F.col(text_col)))
-    try:
-        entries = list_entries(lexicon, list_name)
-    except OverflowError:
-        words = lexicon.filter(F.col("list_name") == list_name).select("word")
+    words = lexicon.filter(F.col("list_name") == list_name).select("word")
+    if words.distinct().count() > MAX_INLINE_ENTRIES:
         return flag_by_join(df, words, tokens, key, out)
-    return df.withColumn(out, flag_column(tokens, entries))
+    return df.withColumn(out, flag_column(tokens, list_entries(lexicon, list_name)))
 
 
 def flag_by_join(df: DataFrame, words: DataFrame, tokens: Column, key: str,

@@ -116,17 +116,31 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_name",)) -> DataF
     return _auc_or_null(_table_totals(table, group_cols), u, group_cols, "roc_auc")
 
 
-def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_name",), n_bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from scores grouped into ``n_bins`` equal bins of [0, 1].
+def _cuts_up_to(score: Column, cuts: Column, n_cuts: int) -> Column:
+    """How many of the sorted cuts are at most the score, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(n_cuts.bit_length()))])
 
-    Rows sharing a bin count one half, so the error is at most half the share
-    of (positive, negative) pairs that share a bin. The bin table has at most
-    ``n_bins + 2`` rows per model, so the running sum is bounded work.
+    def step(found: Column, size: Column) -> Column:
+        return F.when(F.get(cuts, found + size - 1) <= score, found + size).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def approx_roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_name",), n_bins: int = 1 << 11) -> DataFrame:
+    """ROC AUC from scores grouped into about ``n_bins`` bins per group, cut at
+    approximate quantiles of its scores, whatever their range.
+
+    Rows sharing a bin count one half, so only pairs of different scores in one
+    bin err; a bin holds about ``1 / n_bins`` of a group besides one tied score.
+    The bin table is bounded, and so is the running sum over it.
     """
     group_cols = list(group_cols)
+    scored = df.filter(F.col("score").isNotNull())
+    levels = [i / n_bins for i in range(1, n_bins)]
+    cuts = scored.groupBy(*group_cols).agg(F.percentile_approx("score", levels, 10 * n_bins).alias("cuts"))
     binned = (
-        df.filter(F.col("score").isNotNull())
-        .groupBy(*group_cols, score_bucket(F.col("score"), n_bins).alias("bin"))
+        scored.join(F.broadcast(cuts), group_cols)  # one row per model
+        .groupBy(*group_cols, _cuts_up_to(F.col("score"), F.col("cuts"), n_bins - 1).alias("bin"))
         .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
     )
     w = Window.partitionBy(*group_cols).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -32,9 +32,20 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_corpus(read_comments(spark, data_dir))
 
 
+def _cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned text and label of every delivered row, copies included."""
+    raw = read_comments(spark, data_dir)
+    return raw.select(
+        "comment_id", "thread_id", "posted_at", label_expr(raw).alias("label"), clean_expr("comment_text").alias("text")
+    )
+
+
 def _flagged_corpus(spark: SparkSession, data_dir: str, list_name: str = "core") -> DataFrame:
-    lexicon = lexicon_entries(read_lexicon_lines(spark, data_dir))
-    return keyword_predict(_corpus(spark, data_dir), lexicon, list_name)
+    """Label, keyword flag and text length per comment. Text is reduced to
+    these before copies are removed, so it is never shuffled."""
+    lexicon = lexicon_entries(read_lexicon_lines(spark, data_dir), [list_name])
+    flagged = keyword_predict(_cleaned_rows(spark, data_dir), lexicon, list_name)
+    return distinct_comments(flagged.withColumn("length", F.char_length("text")).drop("text"))
 
 
 # -- cleaning, labels, tokens -------------------------------------------------
@@ -133,9 +144,10 @@ LOAD_TEXT_LABEL_CORPUS_SQL = "SELECT sample_id, text, label FROM hub_samples"
 
 def label_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw label column: counts of 1, 0, null and out-of-range values."""
-    raw = distinct_comments(read_comments(spark, data_dir))
+    raw = distinct_comments(read_comments(spark, data_dir).drop("comment_text"))
     aggs = []
-    for c in TOXICITY_COLUMNS:
+    present = [c for c in TOXICITY_COLUMNS if c in raw.columns]
+    for c in present:
         v = F.col(c)
         aggs += [
             F.count_if(v == 1).alias(f"{c}__one"),
@@ -153,7 +165,7 @@ def label_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.col(f"{c}__null").alias("n_null"),
                 F.col(f"{c}__other").alias("n_other"),
             )
-            for c in TOXICITY_COLUMNS
+            for c in present
         ]
     )
     return wide.select(F.inline(rows))
@@ -212,15 +224,16 @@ GROUP BY day
 def _token_hits(spark: SparkSession, data_dir: str, lexicon: DataFrame) -> DataFrame:
     """``(list_name, word, comment_id, label)`` for each entry found in a comment.
 
-    Each comment's distinct tokens are exploded and matched against the
+    Each delivered row's distinct tokens are exploded and matched against the
     lexicon with a broadcast join when it has at most ``MAX_INLINE_ENTRIES``
     entries (checked first), so tokens are never shuffled; a larger lexicon
     is joined with a shuffle.
     """
-    corpus = _corpus(spark, data_dir)
-    tokens = corpus.select("comment_id", "label", F.explode(tokens_expr("text")).alias("word"))
+    rows = _cleaned_rows(spark, data_dir)
+    tokens = rows.select("comment_id", "label", F.explode(tokens_expr("text")).alias("word"))
     small = lexicon.limit(MAX_INLINE_ENTRIES + 1).count() <= MAX_INLINE_ENTRIES
-    return tokens.join(F.broadcast(lexicon) if small else lexicon, "word")
+    hits = tokens.join(F.broadcast(lexicon) if small else lexicon, "word")
+    return hits.dropDuplicates(["list_name", "word", "comment_id"])
 
 
 def keyword_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +278,9 @@ def keyword_lexicon_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = lexicon_entries(lines, lists=None)
     fallback = spark.createDataFrame([("fallback", w) for w in FALLBACK_WORDS], "list_name string, word string")
     lexicon = stored.unionByName(fallback)
-    sizes = lexicon.groupBy("list_name").agg(F.count("*").alias("n_entries"))
+    entries = lexicon.groupBy("list_name").agg(F.count("*").alias("n"))
+    names = lines.select("list_name").union(fallback.select("list_name")).distinct()  # emptied lists too
+    sizes = names.join(entries, "list_name", "left").select("list_name", F.coalesce("n", F.lit(0)).alias("n_entries"))
     flagged = (
         _token_hits(spark, data_dir, lexicon)
         .select("list_name", "comment_id", "label")
@@ -273,7 +288,7 @@ def keyword_lexicon_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("list_name")
         .agg(F.sum("label").alias("tp"), F.sum(1 - F.col("label")).alias("fp"))
     )
-    totals = _corpus(spark, data_dir).agg(
+    totals = distinct_comments(_cleaned_rows(spark, data_dir).select("comment_id", "label")).agg(
         F.coalesce(F.sum("label"), F.lit(0)).alias("n_pos"), F.count("*").alias("n")
     ).first()
     n_pos, n_neg = int(totals.n_pos), int(totals.n - totals.n_pos)
@@ -322,9 +337,11 @@ def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle moves a fixed 64-character key; count, min and sum are partial
     aggregates, so a text repeated across a third of the corpus stays cheap.
     """
-    corpus = _corpus(spark, data_dir).filter(F.col("text") != "")
+    rows = _cleaned_rows(spark, data_dir).filter(F.col("text") != "")
+    hashed = rows.select("comment_id", "label", F.sha2(F.col("text"), 256).alias("text_hash"))
     return (
-        corpus.groupBy(F.sha2(F.col("text"), 256).alias("text_hash"))
+        distinct_comments(hashed)
+        .groupBy("text_hash")
         .agg(
             F.count("*").alias("n_comments"),
             F.min("comment_id").alias("first_comment_id"),
@@ -351,10 +368,12 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     only the exact count needs distinct ids.
     """
     raw = read_comments(spark, data_dir)
-    return raw.agg(
-        F.count_distinct("comment_id").alias("n_comments"),
-        F.approx_count_distinct(clean_expr("comment_text"), rsd).alias("n_distinct_approx"),
+    # Apart from each other: one aggregate would keep a sketch per comment.
+    exact = raw.agg(F.count_distinct("comment_id").alias("n_comments"), F.lit(1).alias("one"))
+    estimate = raw.agg(
+        F.approx_count_distinct(clean_expr("comment_text"), rsd).alias("n_distinct_approx"), F.lit(1).alias("one")
     )
+    return exact.join(estimate, "one").drop("one")
 
 
 LENGTH_BANDS = 10
@@ -369,7 +388,7 @@ def keyword_quality_by_length(spark: SparkSession, data_dir: str, bands: int = L
     length range, confusion counts, precision, recall and F1, showing where
     whole-word matching misses or over-flags.
     """
-    flagged = _flagged_corpus(spark, data_dir).withColumn("length", F.char_length("text"))
+    flagged = _flagged_corpus(spark, data_dir)
     levels = [i / bands for i in range(1, bands)]
     edges = flagged.agg(F.percentile_approx("length", levels, 10_000).alias("e")).first()["e"] or []
     band = F.lit(len(edges) + 1)
@@ -421,10 +440,10 @@ def incoming_flag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored comments (a single number).
     """
     lexicon = lexicon_entries(read_lexicon_lines(spark, data_dir))
-    versions = read_incoming(spark, data_dir).dropDuplicates(["comment_id", "arrived_at"]).select(
+    versions = read_incoming(spark, data_dir).select(
         F.struct("comment_id", "arrived_at").alias("version"), "arrived_at", clean_expr("comment_text").alias("text")
     )
-    scored = keyword_predict(versions, lexicon, "core", "text", "version")
+    scored = keyword_predict(versions, lexicon, "core", "text", "version").drop("text").dropDuplicates(["version"])
     stored = _flagged_corpus(spark, data_dir).agg(
         (F.sum("prediction") / F.count("*")).alias("share")
     ).first()["share"]
@@ -459,7 +478,8 @@ def keyword_list_coverage_gaps(spark: SparkSession, data_dir: str, k: int = 100,
     counts are partial aggregates and the top-k is the bounded cut of
     :func:`top_by_total`.
     """
-    flagged = _flagged_corpus(spark, data_dir, list_name)
+    lexicon = lexicon_entries(read_lexicon_lines(spark, data_dir), [list_name])
+    flagged = keyword_predict(_corpus(spark, data_dir), lexicon, list_name)
     words = flagged.filter((F.col("label") == 1) & (F.col("prediction") == 0) | (F.col("label") == 0)).select(
         F.explode(tokens_expr("text")).alias("word"),
         ((F.col("label") == 1) & (F.col("prediction") == 0)).cast("int").alias("missed"),

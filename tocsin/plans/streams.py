@@ -21,7 +21,7 @@ from tocsin.streaming.incoming import (
     scored_versions_stream,
     thread_totals_stream,
 )
-from tocsin.streaming.upsert import merge_scores, stored_table, update_rows
+from tocsin.streaming.upsert import merge_into_table, stored_table, update_rows
 from tocsin.plans.sql_text import clean_sql, distinct_comments_sql, flag_sql, label_sql
 
 
@@ -85,14 +85,16 @@ GROUP BY thread_id
 
 
 def upsert_comment_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the stored scored table, merge the arriving versions, write and return it."""
+    """Merge stored and arriving comments into the scored table in ``out_dir``.
+
+    A folder that already holds the table keeps the comments of earlier
+    deliveries; without one, a new table is made.
+    """
     entries = list_entries(_lexicon(spark, data_dir), "core")
-    work = out_dir or fresh_folder(spark, "scored_comments")
-    stored_table(read_comments(spark, data_dir), entries).write.mode("overwrite").parquet(f"{work}/v0")
-    table = spark.read.parquet(f"{work}/v0")
-    merged = merge_scores(table, update_rows(read_incoming(spark, data_dir), entries))
-    merged.write.mode("overwrite").parquet(f"{work}/v1")
-    return spark.read.parquet(f"{work}/v1")
+    delivered = stored_table(read_comments(spark, data_dir), entries).unionByName(
+        update_rows(read_incoming(spark, data_dir), entries)
+    )
+    return merge_into_table(spark, out_dir or fresh_folder(spark, "scored_comments"), delivered)
 
 
 UPSERT_COMMENT_SCORES_SQL = f"""

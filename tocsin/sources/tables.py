@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tocsin.functions.labels import TOXICITY_COLUMNS
+
 COMMENTS_SCHEMA = T.StructType(
     [
         T.StructField("comment_id", T.LongType()),
@@ -79,8 +81,14 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
 
 
 def read_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled comment export, as delivered (copies included)."""
-    return _read(spark, data_dir, "comments", COMMENTS_SCHEMA)
+    """The labelled comment export, as delivered (copies included).
+
+    Label columns that the export lacks are left out, not read as null, so that
+    the label rule can tell.
+    """
+    stored = set(spark.read.parquet(table_path(data_dir, "comments")).columns)
+    fields = [f for f in COMMENTS_SCHEMA if f.name in stored or f.name not in TOXICITY_COLUMNS]
+    return _read(spark, data_dir, "comments", T.StructType(fields))
 
 
 def read_incoming(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 * :func:`scored_versions_stream` cleans and keyword-scores every arriving
   version and appends it to a Parquet file sink. The sink's commit log and the
   query checkpoint make the output exactly-once across stops and restarts.
-  Exact repeats are dropped with state that expires after ``dedupe_horizon``
-  of *processing* time: copies arrive close together, and keying expiry on
-  the processing clock means no version is ever dropped for arriving late.
+  Exact repeats are dropped however late they arrive: the state keeps one
+  small key per version, in RocksDB on the executors' disks.
 * :func:`hourly_counts_stream` reads that sink as a stream and keeps counts
   per UTC posting hour in complete mode; its state is one row per hour.
 * :func:`thread_totals_stream` keeps the latest version per comment in
@@ -26,6 +25,8 @@ from tocsin.functions.text import clean_text, word_tokens
 from tocsin.operators.keyword import flag_column, list_entries
 from tocsin.sources.tables import INCOMING_SCHEMA, table_path
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SCORED_SCHEMA = (
     "comment_id long, arrived_at timestamp, thread_id long, posted_at timestamp, text string, prediction int"
 )
@@ -68,26 +69,27 @@ def scored_versions_stream(
     sink: str,
     checkpoint: str,
     list_name: str = "core",
-    dedupe_horizon: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run the scoring stream until all available input is processed."""
     entries = list_entries(lexicon, list_name)
-    scored = (
-        score_versions(incoming_stream(spark, source, max_files_per_trigger), entries)
-        .withColumn("_seen", F.current_timestamp())
-        .withWatermark("_seen", dedupe_horizon)
-        .dropDuplicatesWithinWatermark(["comment_id", "arrived_at"])
-        .drop("_seen")
-    )
-    query = (
-        scored.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    scored = score_versions(incoming_stream(spark, source, max_files_per_trigger), entries).dropDuplicates(
+        ["comment_id", "arrived_at"]
     )
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        query = (
+            scored.writeStream.format("parquet")
+            .option("path", sink)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(setting, before)
     query.awaitTermination()
 
 

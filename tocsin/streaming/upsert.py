@@ -9,7 +9,7 @@ updates again yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.labels import binary_label
@@ -64,3 +64,32 @@ def merge_scores(table: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(
         "comment_id", "v.thread_id", "v.text", "v.prediction", "label", "v.version_at", "v.source"
     )
+
+
+#: Parts of a stored table, by hash of the comment; a merge rewrites those it touches.
+TABLE_PARTS = 64
+
+
+def merge_into_table(spark: SparkSession, folder: str, updates: DataFrame, parts: int = TABLE_PARTS) -> DataFrame:
+    """Merge updates into the scored table kept in ``folder`` and return it.
+
+    The table begins with the first merge. Each merge reads and rewrites only
+    the parts that hold an updated comment, from a checkpoint, so it can be
+    repeated after a failure; merging the same updates again changes nothing.
+    """
+    updates = updates.select(*TABLE_COLUMNS).withColumn("part", F.pmod(F.hash("comment_id"), F.lit(parts)))
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        touched = [r.part for r in updates.select("part").distinct().collect()]  # at most `parts`
+        stored = spark.read.schema(updates.schema).parquet(folder).filter(F.col("part").isin(touched))
+    else:
+        stored = updates.limit(0)
+    merged = merge_scores(stored, updates).withColumn("part", F.pmod(F.hash("comment_id"), F.lit(parts))).checkpoint()
+    (
+        merged.repartition("part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(folder)
+    )
+    return spark.read.parquet(folder).select(*TABLE_COLUMNS)
