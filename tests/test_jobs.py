@@ -136,12 +136,12 @@ def test_experiment_report_written_rounded(spark, sf001, tmp_path):
     X.write_experiment_report(spark, sf001, out_dir=out)
     files = [f for f in os.listdir(out) if f.startswith("part-")]
     record = json.loads(open(os.path.join(out, files[0])).read())
-    assert {r["name"] for r in record["results"]} == {"keyword", "tfidf_lr", "neural"}
+    assert {r["name"] for r in record["results"]} == {"keyword", "tfidf_lr", "word_odds"}
     for r in record["results"]:
         for v in r["metrics"].values():
             assert v is None or round(v, 4) == v
     assert len(record["hyperparam"]["C_vals"]) == 8 and len(record["hyperparam"]["feat_vals"]) == 5
-    assert set(record["curves"]) == set(record["threshold_sweep"]) == {"tfidf_lr", "neural"}
+    assert set(record["curves"]) == set(record["threshold_sweep"]) == {"tfidf_lr", "word_odds"}
     for sw in record["threshold_sweep"].values():
         assert len(sw["threshold"]) == len(sw["f1"]) == 100
     for ex in record["fp_fn"].values():
@@ -158,6 +158,30 @@ def test_embedding_head_fit(spark, sf001):
     assert len({r.val_auc for r in rows}) == 1
 
 
+def test_embedding_head_quality_and_scores(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert N.embedding_head_fit(spark, folder).first().val_auc >= 0.78
+    scores = [r.score for r in N.embedding_head_score(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()]
+    assert scores and all(s is None or 0 <= s <= 1 for s in scores)
+
+
+def test_word_odds_model_finds_marked_words(spark):
+    # Made-up comments: every toxic one holds one of two words.
+    rows = [(i, f"some plain talk {i} " + ("grukk" if i % 10 == 0 else "zarf" if i % 15 == 0 else "")) for i in range(600)]
+    docs = spark.createDataFrame([(i, t, int("grukk" in t or "zarf" in t)) for i, t in rows], "comment_id long, text string, label int")
+    model = X.WordOddsClassifier(buckets=1 << 12).fit(docs)
+    odd = spark.createDataFrame([(1, "GRUKK!"), (2, "plain talk"), (3, None)], "comment_id long, text string")
+    assert {r.comment_id: r.prediction for r in model.score(odd).collect()} == {1: 1, 2: 0, 3: 0}
+
+
+def test_baseline_comparison_takes_names_and_models(spark, sf001):
+    own = X.make_models(spark, sf001, ["word_odds"])[0]
+    own.name = "own"
+    rows = {r.model: r for r in X.baseline_comparison(spark, sf001, names=["keyword", "own"], supplied={"own": own}).collect()}
+    assert set(rows) == {"keyword", "own"} and rows["own"].roc_auc is not None
+    assert rows["own"].n_eval == rows["keyword"].n_eval > 0
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_keyword_quality_by_length_partitions_corpus(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -10,13 +10,16 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tocsin.functions.text import word_tokens
 from tocsin.operators import metrics as M
 from tocsin.operators.keyword import keyword_predict
 from tocsin.operators.logreg import PreparedFeatures, TextLogReg, prepare_features
-from tocsin.operators.neural import encode_column, fit_token_bag, score_batches, subword_vocab
 from tocsin.session import fresh_folder
 
 
@@ -69,41 +72,44 @@ class TfidfLogRegClassifier:
             self.model.terms.unpersist()
 
 
-class NeuralClassifier:
-    """Subword encoding plus a transformer-style scorer, behind the same interface.
+class WordOddsClassifier:
+    """Naive Bayes over the words that a whole text has and lacks.
 
-    ``fit`` builds the subword vocabulary from the training texts and, unless
-    a model loader is supplied, fits the token log-odds stand-in on the
-    training rows. ``score`` encodes the texts and runs the model in padded
-    batches of ``batch_size``: argmax class (ties give 0), softmax probability.
+    Both classes weigh alike, however rare one is. Words are hashed to ``buckets`` columns; a model is two vectors of that
+    length, from one pass over the training rows.
     """
 
-    def __init__(self, load_model=None, batch_size: int = 32, max_length: int = 128, name: str = "neural"):
-        self.load_model = load_model
-        self.batch_size = batch_size
-        self.max_length = max_length
+    def __init__(self, buckets: int = 1 << 18, smoothing: float = 1.0, name: str = "word_odds"):
+        self.buckets = buckets
+        self.smoothing = smoothing
         self.name = name
-        self._vocab_bc = None
+        self.model: NaiveBayesModel | None = None
+
+    def _hashed(self, docs: DataFrame, text_col: str) -> DataFrame:
+        words = docs.withColumn("_words", word_tokens(F.lower(F.coalesce(text_col, F.lit("")))))
+        return HashingTF(numFeatures=self.buckets, binary=True, inputCol="_words", outputCol="_terms").transform(words)
 
     def fit(self, train: DataFrame, id_col: str = "comment_id", text_col: str = "text", label_col: str = "label"):
-        spark = train.sparkSession
-        vocab = subword_vocab(train, text_col=text_col)
-        self._vocab_bc = spark.sparkContext.broadcast(vocab)
-        if self.load_model is None:
-            enc = train.select(
-                F.col(label_col).alias("label"), encode_column(F.col(text_col), self._vocab_bc, self.max_length).alias("e")
-            ).select("label", "e.input_ids")
-            model_bc = spark.sparkContext.broadcast(fit_token_bag(enc, len(vocab)))
-            self.load_model = lambda: model_bc.value
+        shares = {r[label_col]: r["count"] for r in train.groupBy(label_col).count().collect()}
+        weight = F.lit(1.0)
+        for label, n in shares.items():
+            weight = F.when(F.col(label_col) == label, 1.0 / n).otherwise(weight)
+        bayes = NaiveBayes(
+            featuresCol="_terms", labelCol=label_col, weightCol="_weight", smoothing=self.smoothing, modelType="bernoulli"
+        )
+        self.model = bayes.fit(self._hashed(train, text_col).withColumn("_weight", weight * sum(shares.values())))
         return self
 
     def score(self, docs: DataFrame, id_col: str = "comment_id", text_col: str = "text") -> DataFrame:
-        if self._vocab_bc is None:
+        """Class and probability of label 1; texts of any length are read whole."""
+        if self.model is None:
             raise RuntimeError("the model is not fitted; call fit() first")
-        enc = docs.select(id_col, encode_column(F.col(text_col), self._vocab_bc, self.max_length).alias("e")).select(
-            id_col, "e.input_ids", "e.attention_mask"
+        scored = self.model.transform(self._hashed(docs.select(id_col, text_col), text_col))
+        return scored.select(
+            id_col,
+            F.col("prediction").cast("int").alias("prediction"),
+            F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score"),
         )
-        return score_batches(enc, self.load_model, id_col, self.batch_size)
 
 
 def evaluate_models(

@@ -184,6 +184,10 @@ def _add_partials(batches):
         )
 
 
+# Gradient norm at which a fit stops; coefficients are then within 1e-4 of the optimum.
+TOLERANCE = 5e-5
+
+
 @dataclass
 class FitResult:
     coef: np.ndarray
@@ -388,7 +392,7 @@ class Problem:
 
 
 def fit_many(
-    design: SparseDesign, problems: Sequence[Problem], max_iter: int = 500, tol: float = 1e-6
+    design: SparseDesign, problems: Sequence[Problem], max_iter: int = 500, tol: float = TOLERANCE
 ) -> list[FitResult]:
     """Minimise every problem's objective; each pass evaluates all unfinished ones."""
     solvers = [_Lbfgs(design.dims[p.part], p.C, p.init, max_iter, tol) for p in problems]
@@ -520,7 +524,7 @@ def fit_text_logreg(
     C: float = 1.0,
     balanced: bool = True,
     max_iter: int = 500,
-    tol: float = 1e-6,
+    tol: float = TOLERANCE,
     id_col: str = "comment_id",
     text_col: str = "text",
     label_col: str = "label",
@@ -564,14 +568,16 @@ class PreparedFeatures:
         model.last_fit = res
         return model
 
-    def fit_many(self, problems: Sequence[Problem], max_iter: int = 500, tol: float = 1e-6) -> list["TextLogReg"]:
+    def fit_many(self, problems: Sequence[Problem], max_iter: int = 500, tol: float = TOLERANCE) -> list["TextLogReg"]:
         """One model per problem, all fitted in the same optimiser passes."""
         t0 = time.perf_counter()
         results = fit_many(self.design, problems, max_iter, tol)
+        if stuck := [p.C for p, res in zip(problems, results) if not res.converged]:
+            raise RuntimeError(f"no optimum after {max_iter} iterations for C in {stuck}")
         seconds = time.perf_counter() - t0
         return [self._model(p.part, p.C, r, seconds) for p, r in zip(problems, results)]
 
-    def fit(self, C: float = 1.0, max_iter: int = 500, tol: float = 1e-6, init: np.ndarray | None = None,
+    def fit(self, C: float = 1.0, max_iter: int = 500, tol: float = TOLERANCE, init: np.ndarray | None = None,
             part: int = 0) -> "TextLogReg":
         return self.fit_many([Problem(part, C, init)], max_iter, tol)[0]
 

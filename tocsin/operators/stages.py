@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.operators.keyword import keyword_predict
-from tocsin.operators.logreg import TextLogReg, fit_text_logreg
+from tocsin.operators.logreg import TOLERANCE, TextLogReg, fit_text_logreg
 
 
 class _TextParams(Params):
@@ -62,7 +62,7 @@ class _LogRegParams(_TextParams):
 
     def __init__(self):
         super().__init__()
-        self._setDefault(labelCol="label", maxFeatures=50_000, regC=1.0, balanced=True, maxIter=500, tol=1e-6,
+        self._setDefault(labelCol="label", maxFeatures=50_000, regC=1.0, balanced=True, maxIter=500, tol=TOLERANCE,
                          scoreCol="score")
 
 
@@ -72,7 +72,7 @@ class TfidfLogisticRegression(Estimator, _LogRegParams):
     @keyword_only
     def __init__(self, textCol: str = "text", idCol: str = "comment_id", labelCol: str = "label",
                  predictionCol: str = "prediction", scoreCol: str = "score", maxFeatures: int = 50_000,
-                 regC: float = 1.0, balanced: bool = True, maxIter: int = 500, tol: float = 1e-6):
+                 regC: float = 1.0, balanced: bool = True, maxIter: int = 500, tol: float = TOLERANCE):
         super().__init__()
         self._set(**self._input_kwargs)
 

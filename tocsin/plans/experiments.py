@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tocsin.operators import metrics as M
 from tocsin.operators import sampling as S
-from tocsin.operators.classifiers import KeywordClassifier, NeuralClassifier, TfidfLogRegClassifier, evaluate_models
+from tocsin.operators.classifiers import KeywordClassifier, TfidfLogRegClassifier, WordOddsClassifier, evaluate_models
 from tocsin.operators.errors import error_examples, outcome_tags
 from tocsin.operators.features import ngram_counts, vocabulary
 from tocsin.operators.logreg import Problem, prepare_features, prepare_many, score_many
@@ -35,16 +35,16 @@ C_VALUES = (0.001, 0.01, 0.1, 0.5, 1.0, 5.0, 10.0, 50.0)
 VOCAB_SIZES = (1000, 5000, 10000, 20000, 50000)
 LEARNING_SIZES = (200, 500, 1000, 2000, 4000, 6000)
 BUILT_IN_MODELS = ("keyword", "tfidf_lr")
-# The experiment suite adds the neural model to the two baselines.
-SUITE_MODELS = ("keyword", "tfidf_lr", "neural")
+# The experiment suite adds a third model to the two baselines.
+SUITE_MODELS = ("keyword", "tfidf_lr", "word_odds")
 
 ID = "sample_id"
 
 
-def suite_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The experiment corpus: sampled, split, text as stored."""
+def suite_split(spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """The experiment corpus: ``sample_size`` rows at most, split, text as stored."""
     hub = read_hub_samples(spark, data_dir).select(ID, "text", "label")
-    sample = S.sample_exact(hub, SAMPLE_SIZE, SEED, ID)
+    sample = S.sample_exact(hub, sample_size, SEED, ID)
     return S.stratified_split(sample, SHARE, SEED, ID).persist()
 
 
@@ -59,8 +59,8 @@ def make_models(spark: SparkSession, data_dir: str, names: Sequence[str], suppli
             out.append(KeywordClassifier(load_lexicon(read_lexicon_lines(spark, data_dir)), "core"))
         elif name == "tfidf_lr":
             out.append(TfidfLogRegClassifier(50_000, 1.0, True))
-        elif name == "neural":
-            out.append(NeuralClassifier())
+        elif name == "word_odds":
+            out.append(WordOddsClassifier())
         else:
             raise ValueError(f"unknown model {name!r}; known: {sorted(set(SUITE_MODELS) | set(supplied))}")
     return out
@@ -71,11 +71,15 @@ _REPORT_COLUMNS = ["n_eval", "tn", "fp", "fn", "tp", "precision", "recall", "f1"
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = BUILT_IN_MODELS, supplied: dict | None = None
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = BUILT_IN_MODELS,
+    supplied: dict | None = None,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Fit the named models on the suite's training rows; validation metrics and times."""
     models = make_models(spark, data_dir, names, supplied)
-    split = suite_split(spark, data_dir)
+    split = suite_split(spark, data_dir, sample_size)
     try:
         report, _ = evaluate_models(
             models, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation"), ID
@@ -85,9 +89,15 @@ def compare_models(
     return report.select("model", *_REPORT_COLUMNS)
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The command-line job over the labelled comments: split, fit keyword and
-    TF-IDF models, write one JSON record per model, return the metrics table."""
+def baseline_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    names: Sequence[str] = BUILT_IN_MODELS,
+    supplied: dict | None = None,
+) -> DataFrame:
+    """Compare models on the labelled comments: split, fit the named built-in or
+    supplied ones, write one JSON record per model, return the metrics table."""
     corpus_path = fresh_folder(spark, "labelled_corpus")
     comments_corpus(spark, data_dir).write.mode("overwrite").parquet(corpus_path)
     corpus = spark.read.parquet(corpus_path)
@@ -95,7 +105,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str, out_dir: str | None
     train = split.filter(F.col("split") == "train")
     valid = split.filter(F.col("split") == "validation")
     n_train, n_eval = train.count(), valid.count()
-    models = make_models(spark, data_dir, BUILT_IN_MODELS)
+    models = make_models(spark, data_dir, names, supplied)
     try:
         report, _ = evaluate_models(models, train, valid, "comment_id")
     finally:
@@ -136,14 +146,18 @@ def _flag_best(rows: list[tuple], key_name: str, spark: SparkSession, key_type:
     )
 
 
-def _train_valid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = suite_split(spark, data_dir)
+def _train_valid(
+    spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    split = suite_split(spark, data_dir, sample_size)
     return split, split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
 
 
-def c_sweep(spark: SparkSession, data_dir: str, c_values: Sequence[float] = C_VALUES) -> DataFrame:
+def c_sweep(
+    spark: SparkSession, data_dir: str, c_values: Sequence[float] = C_VALUES, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Validation F1 of the TF-IDF model for each C."""
-    split, train, valid = _train_valid(spark, data_dir)
+    split, train, valid = _train_valid(spark, data_dir, sample_size)
     try:
         return c_sweep_on(train, valid, c_values)
     finally:
@@ -166,7 +180,9 @@ def c_sweep_on(train: DataFrame, valid: DataFrame, c_values: Sequence[float] = C
     return _flag_best(rows, "c", train.sparkSession, "double")
 
 
-def vocab_size_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] = VOCAB_SIZES) -> DataFrame:
+def vocab_size_sweep(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = VOCAB_SIZES, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Validation F1 of the TF-IDF model for each vocabulary size.
 
     The term counts and one ranking at the largest size are computed once;
@@ -174,7 +190,7 @@ def vocab_size_sweep(spark: SparkSession, data_dir: str, sizes: Sequence[int] =
     so a cut equals the ranking at that size). All sizes share one design
     table and are fitted in the same optimiser passes.
     """
-    split, train, valid = _train_valid(spark, data_dir)
+    split, train, valid = _train_valid(spark, data_dir, sample_size)
     try:
         return vocab_size_sweep_on(train, valid, sizes)
     finally:
@@ -199,14 +215,16 @@ def vocab_size_sweep_on(train: DataFrame, valid: DataFrame, sizes: Sequence[int]
     return _flag_best(rows, "max_features", train.sparkSession, "int")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] = LEARNING_SIZES) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = LEARNING_SIZES, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Validation F1 of the keyword and TF-IDF models on nested training subsets.
 
     Each subset gets its own vocabulary, idf and class weights; the term
     counts of the training rows are computed once and cut to each subset, and
     all subsets are fitted in the same optimiser passes.
     """
-    split, train, valid = _train_valid(spark, data_dir)
+    split, train, valid = _train_valid(spark, data_dir, sample_size)
     try:
         return learning_curve_on(spark, data_dir, train, valid, sizes)
     finally:
@@ -364,6 +382,8 @@ def write_report(spark: SparkSession, parts: dict, path: str) -> DataFrame:
             "fp_fn map<string, struct<false_positives array<string>, false_negatives array<string>>>, "
             "curves map<string, struct<roc_fpr array<double>, roc_tpr array<double>, "
             "pr_precision array<double>, pr_recall array<double>>>, "
-            "threshold_sweep map<string, struct<threshold array<double>, f1 array<double>>>",
+            "threshold_sweep map<string, struct<threshold array<double>, f1 array<double>>>, "
+            "class_distribution map<string, struct<n long, n_neg long, n_pos long, toxic_share double>>, "
+            "best_threshold map<string, struct<threshold double, f1 double>>, report_seconds double",
         ).alias("r")
     ).select("r.*")

@@ -1,4 +1,4 @@
-"""Jobs for the embedding head and the subword / transformer-style scorer."""
+"""Jobs that train and apply a classifier head on frozen text embeddings."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tocsin.operators import metrics as M
 from tocsin.operators import sampling as S
 from tocsin.operators.embedding_head import embedding_rows, fit_head, loss_history, score_head
-from tocsin.operators.neural import encode_column, fit_token_bag, score_batches, subword_vocab
 from tocsin.plans.training import comments_corpus
 from tocsin.session import fresh_folder
 from tocsin.sources.tables import read_comment_embeddings
@@ -48,34 +47,3 @@ def embedding_head_score(spark: SparkSession, data_dir: str, model_dir: str | No
         embedding_head_fit(spark, data_dir, model_dir)
     model = LogisticRegressionModel.load(model_dir)
     return score_head(model, embedding_rows(read_comment_embeddings(spark, data_dir)))
-
-
-def _encoded(spark: SparkSession, data_dir: str):
-    corpus = comments_corpus(spark, data_dir)
-    vocab = subword_vocab(corpus)
-    bc = spark.sparkContext.broadcast(vocab)
-    enc = corpus.select("comment_id", "label", encode_column(F.col("text"), bc).alias("e")).select(
-        "comment_id", "label", "e.input_ids", "e.attention_mask"
-    )
-    return enc, vocab
-
-
-def subword_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subword ids and attention mask (at most 128 positions) of every comment."""
-    enc, _ = _encoded(spark, data_dir)
-    return enc.select("comment_id", "input_ids", "attention_mask")
-
-
-def neural_score(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
-    """Score every comment in padded batches of 32 with a classifier behind the
-    transformer interface; the stand-in model is fitted on the training split."""
-    enc, vocab = _encoded(spark, data_dir)
-    # Encoded once and written: fitting and scoring both read the table.
-    path = fresh_folder(spark, "encoded_comments")
-    enc.write.mode("overwrite").parquet(path)
-    enc = spark.read.parquet(path)
-    split = S.stratified_split(enc.select("comment_id", "label"), SHARE, SEED, "comment_id")
-    train = enc.join(split.filter(F.col("split") == "train").select("comment_id"), "comment_id", "left_semi")
-    model = fit_token_bag(train, len(vocab))
-    bc = spark.sparkContext.broadcast(model)
-    return score_batches(enc, lambda: bc.value, "comment_id", batch_size)
