@@ -105,7 +105,7 @@ def encode_ids(ids: np.ndarray, block: int = BLOCK) -> bytes:
 
     model = _Model(n)
     low, size = np.zeros(n, dtype=np.uint64), np.full(n, 1 << 62, dtype=np.uint64)
-    words = np.zeros((n, int(lengths[0]) + 4), dtype=np.uint64)
+    words = np.zeros((n, int(lengths[0]) + 4), dtype=np.uint32)
     at = np.zeros(n, dtype=np.int64)
     for column, active in zip(columns, _lanes(lengths)):
         column, lo, r = column[:active], low[:active], size[:active]
@@ -136,13 +136,13 @@ def encode_ids(ids: np.ndarray, block: int = BLOCK) -> bytes:
     lanes = np.arange(n)
     words[lanes, at], words[lanes, at + 1] = low >> np.uint64(_DIGIT), low & _LOW
     at += 2
-    while (carry := words >> np.uint64(_DIGIT)).any():
-        words &= _LOW
+    while (carry := words >> np.uint32(_DIGIT)).any():
+        words &= np.uint32(_LOW)
         words[:, :-1] += carry[:, 1:]
 
     sums = [zlib.crc32(row[:length].astype("<u4").tobytes()) for row, length in zip(grid, lengths)]
     head = np.array([[n, 0, 0], *zip(lengths, at, sums)], dtype="<u4")
-    body = words[np.arange(words.shape[1]) < at[:, None]].astype("<u4")
+    body = words[np.arange(words.shape[1]) < at[:, None]]
     return head.tobytes() + body.tobytes()
 
 
