@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tocsin.llm.text_arrays import utf8_texts
+from tocsin.llm.text_arrays import few_rows_at_once, utf8_texts
 from tocsin.session import fresh_folder
 
 #: Bytes of text that one bucket's table holds.
@@ -121,6 +121,7 @@ def distinct_texts(
     added ones are replaced. An empty table gives an empty result.
     """
     spark = documents.sparkSession
+    few_rows_at_once(documents)
     documents = documents.drop(*_ADDED)
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in documents.schema]

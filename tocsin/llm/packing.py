@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tocsin.llm.text_arrays import few_rows_at_once
 from tocsin.llm.tokens import encoder
 
 #: Cost of a token, and of a pair of tokens that attend to each other.
@@ -70,7 +71,7 @@ def pack_documents(
     """
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, end_id).encode
+        words = encoder(tokenizer, end_id)
         first = TaskContext.get().partitionId() << 32
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
@@ -80,8 +81,8 @@ def pack_documents(
             ids, lengths = np.concatenate(held), np.concatenate(counts)
             begins = np.cumsum(lengths) - lengths
             pieces = pack(lengths, capacity)
-            for at in range(0, len(pieces), 4096):
-                document, start, length, sequence, offset = np.array(pieces[at : at + 4096]).T
+            for at in range(0, len(pieces), 512):
+                document, start, length, sequence, offset = np.array(pieces[at : at + 512]).T
                 cuts = zip((begins[document] + start).tolist(), length.tolist())
                 columns = {
                     "doc_id": pa.array([doc_ids[d] for d in document.tolist()], pa.int64()),
@@ -95,7 +96,7 @@ def pack_documents(
                 yield pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            ids, lengths = encode(batch.column("text"))
+            ids, lengths = words.encode(batch.column("text"))
             held.append(ids)
             counts.append(lengths)
             doc_ids += batch.column("doc_id").to_pylist()
@@ -103,7 +104,9 @@ def pack_documents(
                 yield from packed_group()
                 first += -(-size // capacity)
                 doc_ids, held, counts = [], [], []
+        words.trim()
         if doc_ids:
             yield from packed_group()
 
+    few_rows_at_once(documents)
     return documents.select("doc_id", "text").mapInArrow(packed, PIECES)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.llm.boosted_trees import BoostedTrees, fit_boosted_trees
-from tocsin.llm.text_arrays import utf8_texts
+from tocsin.llm.text_arrays import few_rows_at_once, utf8_texts
 
 #: Labelled documents that a model is fitted to, at most about this many.
 MOST_LABELLED = 20_000
@@ -65,6 +65,7 @@ def fit_quality_model(
     is used, so the broadcast of sampled ids and the rows that reach the driver
     (a few numbers each) stay bounded. Without labels every score is 0.5.
     """
+    few_rows_at_once(documents)
     known = labels.select("doc_id", F.col("quality").cast("double").alias("quality")).dropna()
     n = known.count()
     if n > most_labelled:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tocsin.llm.text_arrays import utf8_texts
+from tocsin.llm.text_arrays import few_rows_at_once, utf8_texts
 from tocsin.session import fresh_folder
 
 #: Fingerprints under one key that are compared in one place; more are dealt
@@ -207,6 +207,7 @@ def connected_parts(links: DataFrame) -> DataFrame:
 def _marked(documents: DataFrame, shingle: int, keep: list[str]) -> DataFrame:
     """The columns to keep with ``near_row``, a number, and ``near_fp``, written to
     the shared folder so that both stay the same wherever they are read."""
+    few_rows_at_once(documents)
     path = fresh_folder(documents.sparkSession, "fingerprints")
     row, fp = F.monotonically_increasing_id().alias("near_row"), simhash("text", shingle).alias("near_fp")
     documents.select(*keep, row, fp).write.parquet(path)

@@ -16,3 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """Every text as UTF-8 bytes; a null text is empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+
+
+def few_rows_at_once(documents: DataFrame, most: int = 1000) -> None:
+    """Hand Python workers at most so many rows at a time from now on: texts are
+    long, and the session's usual batch of them takes several copies of memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = documents.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= most:
+        conf.set(setting, str(most))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tocsin.llm.range_coder import decode_ids, encode_ids
+from tocsin.llm.text_arrays import few_rows_at_once
 from tocsin.llm.tokens import encoder
 
 #: Ids from which on a segment is closed.
@@ -37,7 +38,7 @@ def write_token_archive(
     """
 
     def coded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, end_id).encode
+        words = encoder(tokenizer, end_id)
         shard, first = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
@@ -58,7 +59,7 @@ def write_token_archive(
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, lengths = encode(part.column("text"))
+                ids, lengths = words.encode(part.column("text"))
                 held.append(ids)
                 counts.append(lengths)
                 doc_ids += part.column("doc_id").to_pylist()
@@ -66,9 +67,11 @@ def write_token_archive(
                     yield closed()
                     first += size
                     doc_ids, held, counts = [], [], []
+        words.trim()
         if doc_ids:
             yield closed()
 
+    few_rows_at_once(documents)
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(coded, SEGMENTS).write.parquet(path)

@@ -26,11 +26,15 @@ MARK[list(b"!#$%&()*+,-./:;=?@[]^_{|}~")] = True  # neither apostrophes, which s
 #: White space that libraries class differently; texts with it are encoded whole.
 RARE_SPACE = r"[\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
 #: Remembered pieces; beyond that number the encoder starts anew.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 500_000
 #: Longer pieces (in bytes) rarely come back and are not remembered.
 LONGEST_KEPT = 64
+#: Pieces that outlive a task: the first ones learnt, which are the commonest.
+KEPT_BETWEEN_TASKS = 150_000
+#: New pieces that go to the library in one call, whose results take much more memory than the ids.
+LEARNT_AT_ONCE = 20_000
 #: Bytes of text that are put together at once.
-AT_ONCE = 8 << 20
+AT_ONCE = 4 << 20
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -57,6 +61,13 @@ class Encoder:
         self.ids = np.array([self.end_id], dtype=np.uint32)
         self.lengths = np.ones(1, dtype=np.int64)
 
+    def trim(self) -> None:
+        """Give back most memory at the end of a task; the worker process goes on to other work."""
+        if len(self.lengths) > KEPT_BETWEEN_TASKS:
+            self.known = {p: k for p, k in self.known.items() if k < KEPT_BETWEEN_TASKS}
+            self.lengths = self.lengths[:KEPT_BETWEEN_TASKS].copy()
+            self.ids = self.ids[: self.lengths.sum()].copy()
+
     def _learn(self, pieces: list[bytes]) -> None:
         """Pieces that start with white space are encoded as one text and told
         apart by where each id ends, the others one by one."""
@@ -107,8 +118,8 @@ class Encoder:
 
         different = pieces.dictionary.to_pylist()
         new = [p for p in different if p not in self.known]
-        if new:
-            self._learn(new)
+        for i in range(0, len(new), LEARNT_AT_ONCE):
+            self._learn(new[i : i + LEARNT_AT_ONCE])
         codes = np.array([self.known[p] for p in different], dtype=np.int64)[pieces.indices.to_numpy()]
         for p in new:
             if len(p) > LONGEST_KEPT:
