@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
+from made_documents import documents, empty
 from tocsin.llm.exact_dedup import ContentTable, distinct_texts, duplicate_report
 from tocsin.llm.simhash import fingerprint, local_links, near_duplicates, near_links, one_of_each
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from made_documents import documents, empty
 from tocsin.llm.boosted_trees import fit_boosted_trees
 from tocsin.llm.divergence_rules import divergence_verdicts, js_distance
 from tocsin.llm.main_text import extract_main_text, main_text

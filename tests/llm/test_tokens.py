@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from made_documents import documents, empty
 from tocsin.llm.packing import pack, pack_documents
 from tocsin.llm.range_coder import decode_ids, encode_ids
 from tocsin.llm.token_archive import read_token_archive, write_token_archive
