@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.llm.collocations import find_collocations
 from tocsin.llm.divergence_rules import divergence_verdicts
 from tocsin.llm.exact_dedup import duplicate_report
 from tocsin.llm.main_text import extract_main_text
@@ -133,3 +134,8 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     pieces = pack_documents(documents, tokenizer_json("word_bpe_49k.json"), END_ID, capacity=4096)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_collocations(read_table(spark, data_dir, "documents"), least=30, most=2000)
