@@ -13,13 +13,15 @@ from tocsin.llm.collocations import find_collocations
 from tocsin.llm.divergence_rules import divergence_verdicts
 from tocsin.llm.exact_dedup import duplicate_report
 from tocsin.llm.main_text import extract_main_text
+from tocsin.llm.minmax_hash import similar_documents
 from tocsin.llm.packing import pack_documents
 from tocsin.llm.quality_model import fit_quality_model, quality_score
 from tocsin.llm.simhash import near_duplicates
 from tocsin.llm.source_mix import mix_sources
 from tocsin.llm.text_arrays import read_table
+from tocsin.llm.token_alignment import align_tokenizers
 from tocsin.llm.token_archive import read_token_archive, write_token_archive
-from tocsin.llm.tokens import tokenizer_json
+from tocsin.llm.tokens import sentencepiece_model, tokenizer_json
 from tocsin.llm.url_filter import judge_urls, mine_url_rules, url_path
 from tocsin.session import fresh_folder
 
@@ -139,3 +141,16 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return find_collocations(read_table(spark, data_dir, "documents"), least=30, most=2000)
+
+
+def compare_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model match in
+    every document, with a checksum of the groups."""
+    documents = read_table(spark, data_dir, "documents")
+    aligned = align_tokenizers(documents, tokenizer_json("byte_bpe_50k.json"), sentencepiece_model("piece_bpe_32k.model"), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def report_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share four fifths of their word pairs, and which to keep."""
+    return similar_documents(read_table(spark, data_dir, "documents"), shingle=2, percent=80)

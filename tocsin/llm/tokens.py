@@ -46,6 +46,12 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def sentencepiece_model(name: str, folder: str | None = None) -> bytes:
+    """Like :func:`tokenizer_json` for a ``sentencepiece`` model."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 class Encoder:
     """Encodes texts to ids, each text followed by ``end_id``."""
 
