@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tocsin.llm.collocations import find_collocations
+from tocsin.llm.collocations import COLLOCATIONS_SQL, find_collocations
 from tocsin.llm.divergence_rules import divergence_verdicts
 from tocsin.llm.exact_dedup import duplicate_report
 from tocsin.llm.main_text import extract_main_text
