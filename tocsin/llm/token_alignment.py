@@ -18,6 +18,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ _UNUSUAL = r"[\x{0b}-\x{0d}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 32]] = True
 #: Words remembered by a worker; beyond that number it starts anew.
-MOST_KEPT = 300_000
+MOST_KEPT = 500_000
 LONGEST_KEPT = 64
 LEARNT_AT_ONCE = 20_000
 #: Id pairs whose counts go to every task.
@@ -52,25 +53,24 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def token_groups(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int]]:
-    """Slices ``(a0, a1, b0, b1)`` of both token lists between common ends."""
-    after_a = {end: i for i, end in enumerate(ends_a, 1)}
-    after_b = {end: i for i, end in enumerate(ends_b, 1)}
+def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of A and of B come before each common end."""
+    after_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1)))
+    after_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1)))
     common = sorted(after_a.keys() & after_b.keys())
-    cuts = [(0, 0), *((after_a[end], after_b[end]) for end in common)]
-    return [(a0, a1, b0, b1) for (a0, b0), (a1, b1) in zip(cuts, cuts[1:])]
+    return np.array([after_a[end] for end in common], dtype=np.int64), np.array([after_b[end] for end in common], dtype=np.int64)
 
 
-def group_links(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
-    """Token numbers of A and B in a group whose bytes overlap."""
-    a, a1, b, b1 = group
-    links = []
-    while a < a1 and b < b1:
-        links.append((a, b))
-        end_a, end_b = ends_a[a], ends_b[b]
-        a += end_a <= end_b
-        b += end_b <= end_a
-    return links
+def token_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token numbers of A and B whose bytes overlap, in order, and where each
+    such stretch of bytes begins. Both token lists end at the same byte."""
+    begins = np.append(0, np.union1d(ends_a, ends_b)[:-1])
+    return np.searchsorted(ends_a, begins, side="right"), np.searchsorted(ends_b, begins, side="right"), begins
+
+
+def _joined(values: pa.Array, stops: np.ndarray, by: str) -> pa.Array:
+    """The strings up to each stop, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), values), by)
 
 
 class Aligner:
@@ -87,58 +87,53 @@ class Aligner:
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)
         ]
+        self.sizes_a, self.sizes_b = (np.array([len(t) for t in spelt], dtype=np.int64) for spelt in (self.bytes_a, self.bytes_b))
         self.sure = not any(mark in piece[1:].lstrip("▁") for piece in pieces for mark in "▁\t\n ")
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.groups: list[bytes] = [b""]
+        self.groups: list[str] = [""]
         self.counts = np.zeros((1, 4), dtype=np.int64)  # tokens of A, of B, groups and links
-        self.links: list[np.ndarray] = [np.zeros(0, dtype=np.int64)]  # a << 32 | b
-
-    def _aligned(self, text: bytes, stops: np.ndarray) -> None:
-        """Remember the parts of a text up to each of ``stops``, where tokens of
-        both end. Text whose tokens spell something else gets no tokens."""
-        ids_a = self.a.encode(text.decode(), add_special_tokens=False).ids
+        self.links = np.zeros(0, dtype=np.int64)  # a << 32 | b, word after word
+
+    def links_of(self, words: np.ndarray) -> np.ndarray:
+        """The links of some words on end."""
+        n = self.counts[words, 3]
+        first = (np.cumsum(self.counts[:, 3]) - self.counts[:, 3])[words]
+        return self.links[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+
+    def _aligned(self, text: bytes, stops: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups, counts and links of the parts of a text up to each of
+        ``stops``, where tokens of both end. Text whose tokens spell something
+        else gets no tokens."""
+        ids_a = np.array(self.a.encode(text.decode(), add_special_tokens=False).ids, dtype=np.int64)
         spaced = text.startswith(b" ")
-        ids_b = self.b.encode(text[spaced:].decode(), num_threads=1)
-        if not spaced and ids_b and self.bytes_b[ids_b[0]] == b" ":
-            del ids_b[0]  # B puts a space before every text
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(parts_a) != text or b"".join(parts_b) != text:
-            self.groups += [b""] * len(stops)
-            self.links += [self.links[0]] * len(stops)
-            self.new_counts += [(0, 0, 0, 0)] * len(stops)
-            return
-        ends_a = np.cumsum([len(p) for p in parts_a]).tolist()
-        ends_b = np.cumsum([len(p) for p in parts_b]).tolist()
-        names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
-        names, links, tokens, waiting = [], [], 0, iter(stops.tolist())
-        stop, first_b = next(waiting), 0
-        for group in token_groups(ends_a, ends_b):
-            a0, a1, b0, b1 = group
-            names.append(",".join(names_a[a0:a1]) + "|" + ",".join(names_b[b0:b1]))
-            links += [ids_a[i] << 32 | ids_b[j] for i, j in group_links(ends_a, ends_b, group)]
-            if ends_a[a1 - 1] == stop:
-                self.groups.append(";".join(names).encode())
-                self.links.append(np.array(links, dtype=np.int64))
-                self.new_counts.append((a1 - tokens, b1 - first_b, len(names), len(links)))
-                names, links, tokens, first_b, stop = [], [], a1, b1, next(waiting, None)
-        if stop is not None:
-            raise ValueError("a token runs across the start of a word")
+        ids_b = np.array(self.b.encode(text[spaced:].decode(), num_threads=1), dtype=np.int64)
+        if not spaced and len(ids_b) and self.bytes_b[ids_b[0]] == b" ":
+            ids_b = ids_b[1:]  # B puts a space before every text
+        if any(b"".join([spelt[i] for i in ids.tolist()]) != text for spelt, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
+            return [""] * len(stops), np.zeros((len(stops), 4), dtype=np.int64), np.zeros(0, dtype=np.int64)
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        after_a, after_b = token_groups(ends_a, ends_b)
+        names = (_joined(pa.array(ids).cast(pa.string()), after, ",") for ids, after in ((ids_a, after_a), (ids_b, after_b)))
+        names = pc.binary_join_element_wise(*names, "|")
+        a, b, begins = token_links(ends_a, ends_b)
+        groups = np.searchsorted(ends_a[after_a - 1], stops) + 1
+        counts = np.stack([after_a[groups - 1], after_b[groups - 1], groups, np.searchsorted(begins, stops)], axis=1)
+        return _joined(names, groups, ";").to_pylist(), np.diff(counts, axis=0, prepend=0), ids_a[a] << 32 | ids_b[b]
 
     def _learn(self, words: list[bytes], alone: list[bool]) -> None:
-        self.new_counts: list[tuple[int, int, int, int]] = []
-        start = len(self.groups)
         together = [w for w, single in zip(words, alone) if not single]
-        if together:
-            together.sort(key=lambda w: not w.startswith(b" "))
-            self._aligned(b"".join(together), np.cumsum([len(w) for w in together]))
+        together.sort(key=lambda w: not w.startswith(b" "))
         single = [w for w, single in zip(words, alone) if single]
-        for word in single:
-            self._aligned(word, np.array([len(word)]))
-        self.known.update((w, i) for i, w in enumerate([*together, *single], start))
-        self.counts = np.concatenate([self.counts, np.array(self.new_counts, dtype=np.int64).reshape(-1, 4)])
+        found = [self._aligned(b"".join(together), np.cumsum([len(w) for w in together]))] if together else []
+        found += [self._aligned(word, np.array([len(word)])) for word in single]
+        self.known.update((w, i) for i, w in enumerate([*together, *single], len(self.groups)))
+        for groups, _, _ in found:
+            self.groups += groups
+        self.counts = np.concatenate([self.counts, *(counts for _, counts, _ in found)])
+        self.links = np.concatenate([self.links, *(links for _, _, links in found)])
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and where each text begins among
@@ -190,7 +185,7 @@ def _link_counts(batches: Iterable[pa.RecordBatch], a: str, b: bytes) -> Iterato
         numbers, _ = words.words(batch.column("text"))
         times = np.bincount(numbers, minlength=len(words.groups))
         used = np.flatnonzero(times)
-        links = np.concatenate([words.links[0], *(words.links[i] for i in used)])
+        links = words.links_of(used)
         pairs, where = np.unique(links, return_inverse=True)
         sums = np.bincount(where, np.repeat(times[used], words.counts[used, 3]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(sums)], ["pair", "times"])
@@ -238,13 +233,11 @@ def align_tokenizers(
     pairs, times, best = _most_frequent(counts, most)
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import sha256
-
         words = aligner(tokenizer_a, model_b)
         for batch in sized_batches(batches, 4 << 20):
             numbers, firsts = words.words(batch.column("text"))
             used, where = np.unique(numbers, return_inverse=True)
-            links = np.concatenate([words.links[0], *(words.links[i] for i in used)])
+            links = words.links_of(used)
             ends = np.cumsum(words.counts[used, 3])
             at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
             known = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
@@ -263,8 +256,8 @@ def align_tokenizers(
             names, lookups = [], []
             having = np.isin(numbers, list(rare)) if rare else np.zeros(len(numbers), dtype=bool)
             for first, stop, n_a in zip(firsts[:-1], firsts[1:], totals[0]):
-                found = b";".join([words.groups[i] for i in numbers[first:stop].tolist()]) if n_a else b""
-                names.append(sha256(found).hexdigest() if digest and found else found.decode())
+                found = ";".join([words.groups[i] for i in numbers[first:stop].tolist()]) if n_a else ""
+                names.append(sha256(found.encode()).hexdigest() if digest and found else found)
                 some = numbers[first:stop][having[first:stop]].tolist()
                 lookups.append(list(Counter(pair for i in some for pair in rare[i]).items()))
             yield pa.RecordBatch.from_arrays(
