@@ -66,7 +66,7 @@ def word_codes(texts: pa.Array, blanks: bytes = BLANKS, stops: bytes = b"") -> W
     return WordCodes(words.indices.to_numpy().astype(np.int64), words.dictionary, firsts, follows)
 
 
-def sized_batches(batches: Iterator[pa.RecordBatch], most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def sized_batches(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in batches of about ``most`` bytes; a longer row is alone."""
     held, size = [], 0
     for batch in batches:
