@@ -20,6 +20,7 @@ PROJECT_TABLES = [
     "lexicon_lines",
     "model_predictions",
     "comment_embeddings",
+    "moderator_decisions",
 ]
 
 

@@ -14,12 +14,16 @@ import pytest
 
 from tocsin.plans import comments as C
 from tocsin.plans import evaluation as E
+from tocsin.plans import moderation as MO
 from tocsin.plans import streams as ST
 from tocsin.plans import training as T
 
 from conftest import duck_for
 
 PAIRS = {
+    "reposts_of_removed_text": (MO.reposts_of_removed_text, MO.REPOSTS_OF_REMOVED_TEXT_SQL),
+    "filters_versus_moderators": (MO.filters_versus_moderators, MO.FILTERS_VERSUS_MODERATORS_SQL),
+    "comment_edit_history": (MO.comment_edit_history, MO.COMMENT_EDIT_HISTORY_SQL),
     "clean_text": (C.clean_text, C.CLEAN_TEXT_SQL),
     "binary_label": (C.binary_label, C.BINARY_LABEL_SQL),
     "word_tokens": (C.word_tokens, C.WORD_TOKENS_SQL),

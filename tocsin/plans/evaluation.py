@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tocsin.functions.keys import unix_month
+from tocsin.functions.labels import binary_label
 from tocsin.operators import metrics as M
-from tocsin.operators.corpus import attach_labels as pair_with_labels, labelled_corpus
+from tocsin.operators.calibration import isotonic_calibration, save_calibration
+from tocsin.operators.corpus import attach_labels as pair_with_labels, distinct_comments, labelled_corpus
 from tocsin.operators.errors import error_examples as pick_examples, length_histogram, outcome_tags as tag
 from tocsin.session import fresh_folder
 from tocsin.sources.tables import read_comments, read_model_predictions
@@ -390,3 +392,21 @@ WITH e AS (SELECT * FROM {_EVAL_SQL}),
 SELECT g.model_name, 0.9::DOUBLE AS target_precision, ok.threshold, ok.precision, ok.recall
 FROM g LEFT JOIN ok USING (model_name)
 """
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each stored model's scores as observed toxicity rates, so that one removal
+    cut means the same for every model. Saves the calibration for new scores."""
+    labels = distinct_comments(comment_labels(spark, data_dir))
+    stored = read_model_predictions(spark, data_dir).select("model_name", "comment_id", "score").dropDuplicates(["model_name", "comment_id"])
+    path = fresh_folder(spark, "calibrated-scores")
+    isotonic_calibration(stored.join(labels, "comment_id")).write.parquet(path)
+    calibrated = spark.read.parquet(path)
+    save_calibration(calibrated, out_dir or fresh_folder(spark, "calibration"))
+    return calibrated
+
+
+def comment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(comment_id, label)`` of every delivered row, without its text."""
+    raw = read_comments(spark, data_dir)
+    return raw.select("comment_id", binary_label(raw).alias("label"))

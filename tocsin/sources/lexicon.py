@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tocsin.functions.text import strip_space
+from tocsin.session import path_exists
 
 # The built-in list used for a requested list that has no lines at all.
 FALLBACK_WORDS = ["stupid", "idiot", "hate", "kill", "dumb", "ugly", "trash"]
@@ -57,10 +58,8 @@ def read_lexicon_file(spark, path: str, list_name: str) -> DataFrame:
     is not replaced (its list has no entries and flags nothing). Lines are
     numbered from 1 in file order.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     schema = "list_name string, line_no int, line string"
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     # Keyword lists are small files: each is read whole so lines keep their order.
     numbered = spark.read.text(path, wholetext=True).select(
@@ -82,15 +81,10 @@ def load_lexicon_files(spark, paths: dict[str, str]) -> DataFrame:
     for more in present[1:]:
         lines = lines.unionByName(more)
     found = {r.list_name for r in lines.select("list_name").distinct().collect()}
-    existing = [name for name, p in paths.items() if _exists(spark, p)]
+    existing = [name for name, p in paths.items() if path_exists(spark, p)]
     entries = load_lexicon(lines, list(paths))
     # A list whose file exists but holds no line at all keeps zero entries.
     empty_files = [n for n in existing if n not in found]
     if empty_files:
         entries = entries.filter(~F.col("list_name").isin(empty_files))
     return entries
-
-
-def _exists(spark, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path))

@@ -71,6 +71,16 @@ EMBEDDINGS_SCHEMA = T.StructType(
     ]
 )
 
+DECISIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("decision_id", T.LongType()),
+        T.StructField("comment_id", T.LongType()),
+        T.StructField("moderator_id", T.LongType()),
+        T.StructField("decision", T.StringType()),
+        T.StructField("decided_at", T.TimestampType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -110,3 +120,8 @@ def read_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_comment_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "comment_embeddings", EMBEDDINGS_SCHEMA)
+
+
+def read_moderator_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moderators' decisions, one row each (repeated deliveries are copies)."""
+    return _read(spark, data_dir, "moderator_decisions", DECISIONS_SCHEMA).dropDuplicates(["decision_id"])
