@@ -15,7 +15,6 @@ looked up with a join.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -37,6 +36,9 @@ from tocsin.session import fresh_folder
 _UNUSUAL = r"[\x{0b}-\x{0d}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}\x{2581}]"
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 32]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_MARKS = b',.:;!?")|'
 #: Words remembered by a worker; beyond that number it starts anew.
 MOST_KEPT = 500_000
 LONGEST_KEPT = 64
@@ -64,8 +66,11 @@ def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
 def token_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token numbers of A and B whose bytes overlap, in order, and where each
     such stretch of bytes begins. Both token lists end at the same byte."""
-    begins = np.append(0, np.union1d(ends_a, ends_b)[:-1])
-    return np.searchsorted(ends_a, begins, side="right"), np.searchsorted(ends_b, begins, side="right"), begins
+    cuts = np.zeros((2, ends_a[-1] + 1), dtype=bool)
+    cuts[0, ends_a] = cuts[1, ends_b] = cuts[:, 0] = True
+    begins = np.flatnonzero(cuts[0] | cuts[1])[:-1]
+    a, b = cuts[:, begins].cumsum(axis=1) - 1
+    return a, b, begins
 
 
 def _joined(values: pa.Array, stops: np.ndarray, by: str) -> pa.Array:
@@ -89,6 +94,9 @@ class Aligner:
         ]
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in spelt], dtype=np.int64) for spelt in (self.bytes_a, self.bytes_b))
         self.sure = not any(mark in piece[1:].lstrip("▁") for piece in pieces for mark in "▁\t\n ")
+        after_letter = {piece[i + 1] for piece in pieces for i in range(len(piece) - 1) if piece[i].isascii() and piece[i].isalpha()}
+        self.marks = np.zeros(256, dtype=bool)
+        self.marks[[m for m in _MARKS if chr(m) not in after_letter]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -124,12 +132,25 @@ class Aligner:
         return _joined(names, groups, ";").to_pylist(), np.diff(counts, axis=0, prepend=0), ids_a[a] << 32 | ids_b[b]
 
     def _learn(self, words: list[bytes], alone: list[bool]) -> None:
-        together = [w for w, single in zip(words, alone) if not single]
-        together.sort(key=lambda w: not w.startswith(b" "))
-        single = [w for w, single in zip(words, alone) if single]
-        found = [self._aligned(b"".join(together), np.cumsum([len(w) for w in together]))] if together else []
+        """Align most words as one text. A mark must not follow a space there, so
+        it gets a word of its own to follow."""
+        together, parts, own = [w for w, single in zip(words, alone) if not single], [], []
+        for word in sorted(together, key=lambda w: w[0] == 10 or w[0] == 9):
+            if not _SPACE[word[0]]:
+                parts.append(b" a")
+                own.append(False)
+            parts.append(word)
+            own.append(True)
+        found = []
+        if parts:
+            groups, counts, links = self._aligned(b"".join(parts), np.cumsum([len(w) for w in parts]))
+            together = [w for w, mine in zip(parts, own) if mine]
+            found = [([g for g, mine in zip(groups, own) if mine], counts[own], links[np.repeat(own, counts[:, 3])])]
+            if not counts[0, 0]:  # some word is spelt differently; find out which
+                alone, found = [True] * len(words), []
+        single = [w for w, one in zip(words, alone) if one]
         found += [self._aligned(word, np.array([len(word)])) for word in single]
-        self.known.update((w, i) for i, w in enumerate([*together, *single], len(self.groups)))
+        self.known.update((w, i) for i, w in enumerate([*(together if found and len(single) < len(words) else []), *single], len(self.groups)))
         for groups, _, _ in found:
             self.groups += groups
         self.counts = np.concatenate([self.counts, *(counts for _, counts, _ in found)])
@@ -148,10 +169,10 @@ class Aligner:
         at = at - at[0]
         space = _SPACE[text]
         begins = np.zeros(len(text) + 1, dtype=bool)
-        begins[1:-1] = space[1:] & ~space[:-1]
+        begins[1:-1] = space[1:] & ~space[:-1] | self.marks[text[1:]] & _LETTER[text[:-1]]
         solid = np.append(-1, np.flatnonzero(~space))
         last = solid[np.searchsorted(solid, at[1:]) - 1] + 1  # white space at the end of a text stays with its last word
-        begins[last] = False
+        begins[last[last < at[1:]]] = False
         for i in np.flatnonzero(whole | (not self.sure)):
             begins[at[i] : at[i + 1]] = False
         begins[at] = True
@@ -163,7 +184,7 @@ class Aligner:
         new = [w for w in different if w not in self.known]
         for i in range(0, len(new), LEARNT_AT_ONCE):
             part = new[i : i + LEARNT_AT_ONCE]
-            self._learn(part, [len(w) > LONGEST_KEPT or _SPACE[w[-1]] or not _SPACE[w[0]] for w in part])
+            self._learn(part, [len(w) > LONGEST_KEPT or _SPACE[w[-1]] for w in part])
         numbers = np.array([self.known[w] for w in different], dtype=np.int64)[words.indices.to_numpy()]
         for w in new:
             if len(w) > LONGEST_KEPT:
@@ -178,29 +199,53 @@ def aligner(definition_a: str, model_b: bytes) -> Aligner:
     return Aligner(definition_a, model_b)
 
 
-def _link_counts(batches: Iterable[pa.RecordBatch], a: str, b: bytes) -> Iterator[pa.RecordBatch]:
-    """How often ids are linked, summed over each batch."""
+_ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
+
+
+def _alignments(batches: Iterable[pa.RecordBatch], a: str, b: bytes, digest: bool) -> Iterator[pa.RecordBatch]:
+    """Per document its token groups, and how often it links which ids."""
     words = aligner(a, b)
     for batch in sized_batches(batches):
-        numbers, _ = words.words(batch.column("text"))
-        times = np.bincount(numbers, minlength=len(words.groups))
-        used = np.flatnonzero(times)
-        links = words.links_of(used)
-        pairs, where = np.unique(links, return_inverse=True)
-        sums = np.bincount(where, np.repeat(times[used], words.counts[used, 3]), len(pairs)).astype(np.int64)
+        numbers, firsts = words.words(batch.column("text"))
+        document = np.repeat(np.arange(batch.num_rows), np.diff(firsts))
+        spelt = np.bincount(document[words.counts[numbers, 0] == 0], minlength=batch.num_rows) == 0
+        numbers, document = numbers[spelt[document]], document[spelt[document]]
+        firsts = np.searchsorted(document, np.arange(batch.num_rows + 1))
+        sums = np.append(np.zeros((1, 4), dtype=np.int64), words.counts[numbers].cumsum(axis=0), axis=0)
+        totals = np.diff(sums[firsts], axis=0)
+        names = []
+        for first, stop in zip(firsts, firsts[1:]):
+            found = ";".join([words.groups[i] for i in numbers[first:stop].tolist()])
+            names.append(sha256(found.encode()).hexdigest() if digest and found else found)
+
+        used, where = np.unique(numbers, return_inverse=True)
+        pairs, codes = np.unique(words.links_of(used), return_inverse=True)
+        n = words.counts[used, 3]
+        begin, n_links = (np.cumsum(n) - n)[where], n[where]
+        codes = codes[np.repeat(begin - (np.cumsum(n_links) - n_links), n_links) + np.arange(n_links.sum())]
+        keys, times = np.unique(np.repeat(document, n_links) * len(pairs) + codes, return_counts=True)
+        ends = pa.array(np.searchsorted(keys, np.arange(batch.num_rows + 1) * len(pairs)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (pairs[keys % max(len(pairs), 1)], times)]
+        columns = [batch.column("doc_id"), *map(pa.array, np.ascontiguousarray(totals.T)), pa.array(names, pa.string()), *lists]
+        yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in _ALIGNED.split(", ")])
+
+
+def _link_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs, where = np.unique(batch.column("pairs").flatten().to_numpy(), return_inverse=True)
+        sums = np.bincount(where, batch.column("times").flatten().to_numpy(), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(sums)], ["pair", "times"])
 
 
-def link_counts(documents: DataFrame, tokenizer_a: str, model_b: bytes) -> DataFrame:
+def link_counts(aligned: DataFrame) -> DataFrame:
     """``(pair, n, best)``: how many links of the corpus hold two ids linked
     (``pair`` is ``a * 2^32 + b``), and whether no other id of A is linked with
     ``b`` more often. Written to the shared folder."""
-    few_rows_at_once(documents)
-    found = documents.select("text").mapInArrow(lambda batches: _link_counts(batches, tokenizer_a, model_b), "pair long, times long")
+    found = aligned.select("pairs", "times").mapInArrow(_link_counts, "pair long, times long")
     counts = found.groupBy("pair").agg(F.sum("times").alias("n")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
-    path = fresh_folder(documents.sparkSession, "pair-counts")
+    path = fresh_folder(aligned.sparkSession, "pair-counts")
     counts.write.parquet(path)
-    counts = documents.sparkSession.read.schema("pair long, n long, b long").parquet(path)
+    counts = aligned.sparkSession.read.schema("pair long, n long, b long").parquet(path)
     highest = counts.groupBy("b").agg(F.max("n").alias("highest"))  # at most one row per id of B
     return counts.join(F.broadcast(highest), "b").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
@@ -229,58 +274,34 @@ def align_tokenizers(
     the corpus-wide counts of all links' pairs. Null and empty texts, and those
     that the tokens don't spell, have no tokens: zeros and an empty ``groups``.
     """
-    counts = link_counts(documents, tokenizer_a, model_b)
-    pairs, times, best = _most_frequent(counts, most)
-
-    def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = aligner(tokenizer_a, model_b)
-        for batch in sized_batches(batches):
-            numbers, firsts = words.words(batch.column("text"))
-            used, where = np.unique(numbers, return_inverse=True)
-            links = words.links_of(used)
-            ends = np.cumsum(words.counts[used, 3])
+    few_rows_at_once(documents)
+    spark = documents.sparkSession
+    path = fresh_folder(spark, "alignments")
+    texts = documents.select("doc_id", "text")
+    found = texts.mapInArrow(lambda batches: _alignments(batches, tokenizer_a, model_b, digest), _ALIGNED)
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    found = spark.read.schema(f"{_ALIGNED}, row long").parquet(path)
+    counts = link_counts(found)
+    pairs, ns, best = _most_frequent(counts, most)
+
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, times = (batch.column(c).flatten().to_numpy() for c in ("pairs", "times"))
+            ends = np.append(0, np.cumsum(pc.list_value_length(batch.column("pairs")).to_numpy()))
             at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
             known = pairs[at] == links if len(pairs) else np.zeros(len(links), dtype=bool)
-            scores = np.zeros((2, len(links)), dtype=np.int64)
-            scores[:, known] = best[at[known]], times[at[known]]
-
-            sums = np.zeros((6, len(used)), dtype=np.int64)
-            sums[:4] = words.counts[used].T
-            sums[4:] = np.diff(np.append(np.zeros((2, 1), dtype=np.int64), scores.cumsum(axis=1), axis=1)[:, np.append(0, ends)], axis=1)
-            totals = np.append(np.zeros((6, 1), dtype=np.int64), sums[:, where].cumsum(axis=1), axis=1)
-            totals = np.diff(totals[:, firsts], axis=1)
-
-            rare = {used[np.searchsorted(ends, i, side="right")]: [] for i in np.flatnonzero(~known)}
-            for i in np.flatnonzero(~known):
-                rare[used[np.searchsorted(ends, i, side="right")]].append(int(links[i]))
-            names, lookups = [], []
-            having = np.isin(numbers, list(rare)) if rare else np.zeros(len(numbers), dtype=bool)
-            for first, stop, n_a in zip(firsts[:-1], firsts[1:], totals[0]):
-                found = ";".join([words.groups[i] for i in numbers[first:stop].tolist()]) if n_a else ""
-                names.append(sha256(found.encode()).hexdigest() if digest and found else found)
-                some = numbers[first:stop][having[first:stop]].tolist()
-                lookups.append(list(Counter(pair for i in some for pair in rare[i]).items()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, totals), pa.array(names, pa.string()), pa.array(lookups, pa.map_(pa.int64(), pa.int64()))],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare"],
-            )
-
-    path = fresh_folder(documents.sparkSession, "alignments")
-    schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string, rare map<long,long>"
-    found = documents.select("doc_id", "text").mapInArrow(aligned, schema)
-    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    found = documents.sparkSession.read.schema(f"{schema}, row long").parquet(path)
-    rest = found.select("row", F.explode("rare").alias("pair", "times")).join(counts, "pair")
-    rest = rest.groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more_sum")
-    )
-    return found.join(rest, "row", "left").select(
-        "doc_id",
-        "n_a",
-        "n_b",
-        "n_groups",
-        "n_links",
-        "groups",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"),
-    )
+            scores = np.zeros((2, len(links) + 1), dtype=np.int64)
+            scores[:, 1:][:, known] = times[known] * np.stack([best[at[known]], ns[at[known]]])
+            sums = np.diff(scores.cumsum(axis=1)[:, ends], axis=1)
+            rest = np.append(0, np.cumsum(~known))[ends]
+            rare = pa.MapArray.from_arrays(pa.array(rest, pa.int32()), pa.array(links[~known]), pa.array(times[~known]))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, sums), rare], ["row", "n_best", "count_sum", "rare"])
+
+    path = fresh_folder(spark, "link-scores")
+    schema = "row long, n_best long, count_sum long, rare map<long,long>"
+    found.select("row", "pairs", "times").mapInArrow(scored, schema).write.parquet(path)
+    scores = spark.read.schema(schema).parquet(path)
+    rare = scores.select("row", F.explode("rare").alias("pair", "times")).join(counts, "pair")
+    rare = rare.select("row", F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best"), (F.col("times") * F.col("n")).alias("count_sum"))
+    sums = scores.drop("rare").unionByName(rare).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return found.join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum")
