@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tocsin.functions.keys import unix_month
 from tocsin.functions.labels import binary_label
+from tocsin.functions.text import clean_text
 from tocsin.operators import metrics as M
 from tocsin.operators.calibration import isotonic_calibration, save_calibration
 from tocsin.operators.corpus import attach_labels as pair_with_labels, distinct_comments, labelled_corpus
 from tocsin.operators.errors import error_examples as pick_examples, length_histogram, outcome_tags as tag
+from tocsin.operators.keyword import keyword_predict
 from tocsin.session import fresh_folder
-from tocsin.sources.tables import read_comments, read_model_predictions
-from tocsin.plans.sql_text import clean_sql, distinct_comments_sql, label_sql
+from tocsin.sources.lexicon import load_lexicon
+from tocsin.sources.tables import read_comments, read_lexicon_lines, read_model_predictions
+from tocsin.plans.sql_text import clean_sql, distinct_comments_sql, flag_sql, label_sql
 
 MODEL = ["model_name"]
 
@@ -410,3 +413,57 @@ def comment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(comment_id, label)`` of every delivered row, without its text."""
     raw = read_comments(spark, data_dir)
     return raw.select("comment_id", binary_label(raw).alias("label"))
+
+
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two filters, the keyword list among them, on the comments that both
+    judged: F1 of each, who alone was right how often, and McNemar's test."""
+    raw = read_comments(spark, data_dir)
+    texts = raw.select("comment_id", binary_label(raw).alias("label"), clean_text("comment_text").alias("text"))
+    flagged = distinct_comments(keyword_predict(texts, load_lexicon(read_lexicon_lines(spark, data_dir), ["core"])).drop("text"))
+    stored = read_model_predictions(spark, data_dir).groupBy("comment_id", F.col("model_name").alias("model")).agg(
+        F.max("prediction").alias("prediction")
+    )  # copies are equal
+    stored = stored.groupBy("comment_id").agg(F.collect_list(F.struct("model", "prediction")).alias("stored"))
+    keyword = F.struct(F.lit("keyword").alias("model"), F.col("prediction").cast("int").alias("prediction"))
+    judged = flagged.join(stored, "comment_id").select("label", F.array_sort(F.concat(F.array(keyword), "stored")).alias("verdicts"))
+
+    pairs = judged.select("label", "verdicts", F.posexplode("verdicts").alias("place", "a"))
+    pairs = pairs.select("label", "a", F.explode(F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))).alias("b"))
+    y = F.col("label")
+    sums = []
+    for side in ("a", "b"):
+        p = F.col(f"{side}.prediction")
+        sums += [F.count_if((p == 1) & (y == 1)).alias(f"tp_{side}"), F.count_if(p != y).alias(f"wrong_{side}")]
+    a_right, b_right = F.col("a.prediction") == y, F.col("b.prediction") == y
+    counts = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.count("*").alias("n_common"), *sums, F.count_if(a_right & ~b_right).alias("only_a_right"), F.count_if(b_right & ~a_right).alias("only_b_right")
+    )
+
+    def f1(side: str):
+        weight = 2 * F.col(f"tp_{side}") + F.col(f"wrong_{side}")
+        return F.when(weight > 0, 2 * F.col(f"tp_{side}") / weight).otherwise(0.0).alias(f"f1_{side}")
+
+    one, other = F.col("only_a_right"), F.col("only_b_right")
+    statistic = F.when(one + other > 0, (one - other).cast("double") * (one - other) / (one + other)).otherwise(0.0)
+    tested = counts.withColumn("statistic", statistic).withColumn("significant", F.col("statistic") > CHI_SQUARE_5_PERCENT)
+    return tested.select("model_a", "model_b", "n_common", f1("a"), f1("b"), "only_a_right", "only_b_right", "statistic", "significant")
+
+
+#: What a chi-square value of one degree of freedom exceeds by chance in 5% of cases.
+CHI_SQUARE_5_PERCENT = 3.841459
+
+PAIRED_MODEL_TEST_SQL = f"""
+WITH c AS (SELECT comment_id, {label_sql()} AS label, {flag_sql(clean_sql('comment_text'))} AS flag FROM {distinct_comments_sql()}),
+     v AS MATERIALIZED (SELECT comment_id, label, 'keyword' AS model, flag AS p FROM c UNION ALL
+           SELECT comment_id, label, model_name, prediction
+           FROM (SELECT DISTINCT ON (model_name, comment_id) * FROM model_predictions) JOIN c USING (comment_id)),
+     n AS (SELECT a.model AS model_a, b.model AS model_b, count(*) AS n_common,
+                  2 * count(*) FILTER (WHERE a.p = 1 AND a.label = 1) AS hits_a, count(*) FILTER (WHERE a.p <> a.label) AS wrong_a,
+                  2 * count(*) FILTER (WHERE b.p = 1 AND a.label = 1) AS hits_b, count(*) FILTER (WHERE b.p <> a.label) AS wrong_b,
+                  count(*) FILTER (WHERE a.p = a.label AND b.p <> a.label) AS x, count(*) FILTER (WHERE a.p <> a.label AND b.p = a.label) AS y
+           FROM v a JOIN v b ON a.comment_id = b.comment_id AND a.model < b.model GROUP BY a.model, b.model)
+SELECT model_a, model_b, n_common, CASE WHEN hits_a + wrong_a > 0 THEN hits_a / (hits_a + wrong_a) ELSE 0.0 END,
+       CASE WHEN hits_b + wrong_b > 0 THEN hits_b / (hits_b + wrong_b) ELSE 0.0 END, x, y,
+       CASE WHEN x + y > 0 THEN (x - y) * (x - y) / (x + y) ELSE 0.0 END AS s, s > 3.841459 FROM n
+"""
