@@ -40,7 +40,7 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARKS = b',.:;!?")|'
 #: Words remembered by a worker; beyond that number it starts anew.
-MOST_KEPT = 500_000
+MOST_KEPT = 200_000
 LONGEST_KEPT = 64
 LEARNT_AT_ONCE = 20_000
 #: Id pairs whose counts go to every task.
