@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from made_documents import documents, empty
 from tocsin.llm.packing import pack, pack_documents
@@ -16,8 +17,9 @@ from tocsin.session import fresh_folder
 END = 2
 
 
-def plain_ids(definition, text):
-    tokenizer = Encoder(definition, END).tokenizer
+def plain_ids(definition, text, control_as_text=False):
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = control_as_text
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, END]
 
 
@@ -25,11 +27,13 @@ def plain_ids(definition, text):
 def test_ids_are_those_of_whole_texts(documents, name):
     texts = [r.text for r in documents.select("text").collect()]
     texts += ["it's 12ab!! don't", "  a  b ", "a\n\n b\t\tc  \n", "ǅ ß ﬁ İ e\u0301 \u0301", "x" * 300 + " y", "a-b,c;d <e>f", None]
+    texts += [" a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n y", " <|endoftext|", "<|startoftext|>a"]
     definition = tokenizer_json(name)
-    ids, lengths = Encoder(definition, END).encode(pa.array(texts, pa.string()))
-    want = [plain_ids(definition, text) for text in texts]
-    assert lengths.tolist() == [len(w) for w in want]
-    assert ids.tolist() == [i for w in want for i in w]
+    for control_as_text in (False, True):
+        ids, lengths = Encoder(definition, END, control_as_text).encode(pa.array(texts, pa.string()))
+        want = [plain_ids(definition, text, control_as_text) for text in texts]
+        assert lengths.tolist() == [len(w) for w in want]
+        assert ids.tolist() == [i for w in want for i in w]
 
 
 @pytest.mark.parametrize("block", [7, 8192])

@@ -10,6 +10,7 @@ the remembered ids, with array operations.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -53,11 +54,19 @@ def sentencepiece_model(name: str, folder: str | None = None) -> bytes:
 
 
 class Encoder:
-    """Encodes texts to ids, each text followed by ``end_id``."""
+    """Encodes texts to ids, each text followed by ``end_id``.
 
-    def __init__(self, definition: str, end_id: int):
+    A control token spelled out in a text gets its own id, as the library does
+    by default; with ``control_as_text`` it is encoded like any other text.
+    """
+
+    def __init__(self, definition: str, end_id: int, control_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control tokens spelled out in a text are ordinary text
+        self.tokenizer.encode_special_tokens = control_as_text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (t.special and control_as_text)]
+        self.control = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        #: Texts that are encoded whole: control tokens may take in the space around them.
+        self.whole = "|".join([RARE_SPACE, *(re.sub(r"(\W)", r"\\\1", t) for t in added)])
         self.end_id = end_id
         self._forget()
 
@@ -78,7 +87,7 @@ class Encoder:
         """Pieces that start with white space are encoded as one text and told
         apart by where each id ends, the others one by one."""
         texts = [p.decode() for p in pieces]
-        alone = [i for i, p in enumerate(pieces) if not SPACE[p[0]] or p.isspace()]
+        alone = [i for i, p in enumerate(pieces) if not SPACE[p[0]] or p.isspace() or self.control.search(texts[i])]
         found = [e.ids for e in self.tokenizer.encode_batch([texts[i] for i in alone], add_special_tokens=False)]
         for i in alone:
             texts[i] = ""
@@ -104,7 +113,7 @@ class Encoder:
         if len(self.lengths) > MOST_KEPT:
             self._forget()
         texts = pa.concat_arrays([pc.fill_null(texts, "")])
-        whole = pc.match_substring_regex(texts, RARE_SPACE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
         texts = texts.cast(pa.large_binary())
         _, offsets, data = texts.buffers()
         at = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -141,7 +150,7 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str, end_id: int) -> Encoder:
-    """One encoder per worker process, tokenizer and end id."""
+def encoder(definition: str, end_id: int, control_as_text: bool = False) -> Encoder:
+    """One encoder per worker process, tokenizer and setting."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition, end_id)
+    return Encoder(definition, end_id, control_as_text)
