@@ -68,6 +68,28 @@ def test_main_text(spark):
     assert [r[0] for r in pages.select(extract_main_text("html")).collect()] == [main_text(PAGE), ""]
 
 
+STORY = "<p>" + "The river rose over the old stone bridge in the night. " * 3 + "</p><p>Nobody was hurt.</p>"
+TOLD = main_text(STORY)
+
+
+@pytest.mark.parametrize(
+    "html, want",
+    [
+        # no names tell what is what
+        (f"<div><div><a href=/>Home</a></div><div><a href=/n>News</a></div></div><div><h1>Flood</h1>{STORY}</div><div>Imprint</div>", "Flood\n" + TOLD),
+        (f"<div>Home</div><div>News</div><div>Sport</div><div>Travel</div><div>{TOLD.split(chr(10))[0]}</div>", TOLD.split("\n")[0]),
+        (f"<div><h1>Flood</h1></div><div>{STORY}<div><p>A quote.</p></div>{STORY}</div>", f"Flood\n{TOLD}\nA quote.\n{TOLD}"),
+        # names on what holds the article
+        (f'<div class="layout with-sidebar"><div class="sidebar left">Old news</div>{STORY}</div>', TOLD),
+        (f'<div class="entry comments-closed">{STORY}</div><div id="comments">{STORY}</div>', TOLD),
+        (f'<form><div class="widget"><article>{STORY}<section class="social history">{STORY}</section></article></div></form>', f"{TOLD}\n{TOLD}"),
+        (f'<article>{STORY}<div class="ad top">{STORY}</div></article><div class="comments"><article>{STORY}</article></div>', TOLD),
+    ],
+)
+def test_main_text_without_telling_names(html, want):
+    assert main_text(f"<html><body>{html}</body></html>") == want
+
+
 def test_boosted_trees_learn_and_take_odd_input():
     rng = np.random.default_rng(0)
     rows = rng.normal(size=(3000, 5))
