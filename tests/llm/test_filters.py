@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -163,38 +164,51 @@ def test_source_mix(documents, empty):
     assert mix_sources(empty).count() == 0
 
 
-def records(changes):
-    """WARC records made up for the test, some deliberately corrupted."""
-    return [
-        (i, changes.get(i, f"WARC/1.0\r\nWARC-Record-ID: <urn:{i}>\r\n\r\nbody {i}\r\n\r\n" + "é" * 3000 * (i % 7)))
-        for i in range(400)
-        if changes.get(i, "") is not None
-    ]
+def record(i, version="1.0", body=None, headers=None):
+    """A WARC record made up for the test."""
+    headers = f"WARC-Record-ID: <urn:{i}>\r\n" if headers is None else headers
+    return f"WARC/{version}\r\n{headers}\r\n{body or f'body {i}'}" + "é" * 3000 * (i % 7)
+
 
+def write_replica(spark, changes, version="1.0", n=400):
+    """A file of records, some deliberately left out, added to or corrupted."""
+    values = [(i, v) for i in range(n) for v in changes.get(i, [record(i, version)])]
+    path = fresh_folder(spark, "warc")
+    rows = spark.createDataFrame(values, "i int, value string").coalesce(1).sortWithinPartitions("i")
+    rows.select("value").write.option("lineSep", "\r\n\r\n").text(path)
+    return path, b"".join(value.encode() + b"\r\n\r\n" for _, value in values)
 
-def test_damage_is_located(spark):
-    def replica(changes):
-        path = fresh_folder(spark, "warc")
-        rows = spark.createDataFrame(records(changes), "i int, value string").coalesce(1).sortWithinPartitions("i")
-        rows.select("value").write.option("lineSep", "\r\n\r\n").text(path)
-        return path
-
-    folder = replica({})
-    original = warc_records(spark, folder)
-    at = original.orderBy("offset").collect()
-    data = b"".join(value.encode() + b"\r\n\r\n" for _, value in records({}))
-    assert len(at) == 400
-    for r in at:
-        assert data[r.offset :].startswith(b"WARC/1.0\r\nWARC-Record-ID: " + r.record_id.encode())
+
+@pytest.mark.parametrize("version", ["1.0", "1.1"])
+def test_warc_records_are_read_in_splits(spark, version):
+    folder, data = write_replica(spark, {}, version)
     split = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300000")
     try:
-        assert sorted(map(str, warc_records(spark, folder).collect())) == sorted(map(str, at))
+        found = warc_records(spark, folder).orderBy("offset").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", split)
-    assert locate_damage(original, warc_records(spark, replica({}))).count() == 0
-    body = dict(records({}))[203]
-    found = locate_damage(original, warc_records(spark, replica({203: body.replace("body", "bodi")}))).collect()
-    assert [(r.record_id, r.damage) for r in found] == [("<urn:203>", "changed")]
-    found = locate_damage(original, warc_records(spark, replica({399: None}))).collect()
-    assert [(r.record_id, r.damage) for r in found] == [("<urn:399>", "missing")]
+    assert [r.record_id for r in found] == [f"<urn:{i}>" for i in range(400)]
+    for i, r in enumerate(found):
+        assert data[r.offset :].startswith(f"WARC/{version}\r\nWARC-Record-ID: <urn:{i}>".encode())
+        assert r.digest == hashlib.sha256(record(i, version).encode()[7:]).hexdigest()
+
+
+def test_damage_is_located_by_record(spark):
+    original = warc_records(spark, write_replica(spark, {})[0])
+    longer, shorter = record(203, body="one longer body"), record(90, body="b")
+    cases = [
+        ({}, []),
+        ({203: [longer]}, [("<urn:203>", "changed")]),
+        ({90: [shorter]}, [("<urn:90>", "changed")]),
+        ({0: []}, [("<urn:0>", "missing")]),
+        ({200: [record(200), record(1000)]}, [("<urn:1000>", "added")]),
+        ({200: [record(200), record(200)]}, [("<urn:200>", "added")]),  # repeated
+        ({7: [record(7, headers="")]}, [("", "added"), ("<urn:7>", "missing")]),  # lost its id
+        ({i: [] for i in range(100, 300)}, [(f"<urn:{i}>", "missing") for i in range(100, 300)]),
+    ]
+    for changes, want in cases:
+        found = locate_damage(original, warc_records(spark, write_replica(spark, changes)[0])).collect()
+        assert sorted((r.record_id, r.damage) for r in found) == want
+    assert locate_damage(original.limit(0), original.limit(0)).count() == 0
+    assert locate_damage(original, original.limit(0)).count() == 400
