@@ -21,6 +21,7 @@ from tocsin.plans import training as T
 from conftest import duck_for
 
 PAIRS = {
+    "word_bias_audit": (E.word_bias_audit, E.WORD_BIAS_AUDIT_SQL),
     "paired_model_test": (E.paired_model_test, E.PAIRED_MODEL_TEST_SQL),
     "reposts_of_removed_text": (MO.reposts_of_removed_text, MO.REPOSTS_OF_REMOVED_TEXT_SQL),
     "filters_versus_moderators": (MO.filters_versus_moderators, MO.FILTERS_VERSUS_MODERATORS_SQL),

@@ -7,12 +7,13 @@ every report below is a grouped aggregation over those rows, keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tocsin.functions.binomial import chance_of
 from tocsin.functions.keys import unix_month
 from tocsin.functions.labels import binary_label
-from tocsin.functions.text import clean_text
+from tocsin.functions.text import clean_text, word_tokens
 from tocsin.operators import metrics as M
 from tocsin.operators.calibration import isotonic_calibration, save_calibration
 from tocsin.operators.corpus import attach_labels as pair_with_labels, distinct_comments, labelled_corpus
@@ -21,7 +22,7 @@ from tocsin.operators.keyword import keyword_predict
 from tocsin.session import fresh_folder
 from tocsin.sources.lexicon import load_lexicon
 from tocsin.sources.tables import read_comments, read_lexicon_lines, read_model_predictions
-from tocsin.plans.sql_text import clean_sql, distinct_comments_sql, flag_sql, label_sql
+from tocsin.plans.sql_text import clean_sql, distinct_comments_sql, flag_sql, label_sql, words_sql
 
 MODEL = ["model_name"]
 
@@ -415,19 +416,30 @@ def comment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("comment_id", binary_label(raw).alias("label"))
 
 
-def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two filters, the keyword list among them, on the comments that both
-    judged: F1 of each, who alone was right how often, and McNemar's test."""
+def judged_comments(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:
+    """``label`` of each comment that has one, and ``verdicts``: every filter that
+    judged it, the keyword list among them, with its prediction, by name.
+
+    ``derived`` columns are computed from the cleaned ``text``, which itself is
+    not carried along.
+    """
     raw = read_comments(spark, data_dir)
     texts = raw.select("comment_id", binary_label(raw).alias("label"), clean_text("comment_text").alias("text"))
-    flagged = distinct_comments(keyword_predict(texts, load_lexicon(read_lexicon_lines(spark, data_dir), ["core"])).drop("text"))
+    flagged = keyword_predict(texts, load_lexicon(read_lexicon_lines(spark, data_dir), ["core"]))
+    flagged = distinct_comments(flagged.withColumns(derived).drop("text"))
     stored = read_model_predictions(spark, data_dir).groupBy("comment_id", F.col("model_name").alias("model")).agg(
         F.max("prediction").alias("prediction")
     )  # copies are equal
     stored = stored.groupBy("comment_id").agg(F.collect_list(F.struct("model", "prediction")).alias("stored"))
     keyword = F.struct(F.lit("keyword").alias("model"), F.col("prediction").cast("int").alias("prediction"))
-    judged = flagged.join(stored, "comment_id").select("label", F.array_sort(F.concat(F.array(keyword), "stored")).alias("verdicts"))
+    verdicts = F.array_sort(F.concat(F.array(keyword), F.coalesce("stored", F.array())))
+    return flagged.join(stored, "comment_id", "left").filter("label IS NOT NULL").select("label", verdicts.alias("verdicts"), *derived)
 
+
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two filters, the keyword list among them, on the comments that both
+    judged: F1 of each, who alone was right how often, and McNemar's test."""
+    judged = judged_comments(spark, data_dir)
     pairs = judged.select("label", "verdicts", F.posexplode("verdicts").alias("place", "a"))
     pairs = pairs.select("label", "a", F.explode(F.slice("verdicts", F.col("place") + 2, F.size("verdicts"))).alias("b"))
     y = F.col("label")
@@ -467,3 +479,56 @@ SELECT model_a, model_b, n_common, CASE WHEN hits_a + wrong_a > 0 THEN hits_a /
        CASE WHEN hits_b + wrong_b > 0 THEN hits_b / (hits_b + wrong_b) ELSE 0.0 END, x, y,
        CASE WHEN x + y > 0 THEN (x - y) * (x - y) / (x + y) ELSE 0.0 END AS s, s > 3.841459 FROM n
 """
+
+
+def word_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that make a filter flag harmless comments: per filter and word, how
+    often comments with it are flagged, and how likely that is by chance.
+
+    A word is ``biased`` if its chance stays below 5% after multiplying it by
+    the number of words tried, so rare words don't stand out by luck.
+    """
+    harmless = judged_comments(spark, data_dir, words=word_tokens("text")).filter("label = 0")
+    # the null word stands for every comment, so one pass counts words and totals
+    every = F.concat(F.array(F.lit(None).cast("string")), "words")
+    found = harmless.select("verdicts", F.explode(every).alias("word")).select("word", F.inline("verdicts"))
+    counts = found.groupBy(F.col("model").alias("model_name"), "word").agg(
+        F.count("*").alias("n_with"), F.count_if(F.col("prediction") == 1).alias("fp_with")
+    )
+    path = fresh_folder(spark, "flagged-words")
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
+    total = F.col("word").isNull()
+    models = counts.groupBy("model_name").agg(
+        (F.max(F.when(total, F.col("fp_with"))) / F.max(F.when(total, F.col("n_with")))).alias("fpr_all"),
+        F.count("word").alias("n_words"),
+    )
+    rated = counts.filter(~total).join(F.broadcast(models), "model_name")  # one row per model
+    rated = rated.withColumn("chance", chance_of("fp_with", "n_with", "fpr_all"))
+    return rated.select(
+        "model_name",
+        "word",
+        "n_with",
+        "fp_with",
+        (F.col("fp_with") / F.col("n_with")).alias("fpr_with"),
+        "fpr_all",
+        "chance",
+        (F.col("chance") * F.col("n_words") < 0.05).alias("biased"),
+    )
+
+
+WORD_BIAS_AUDIT_SQL = f"""
+WITH c AS (SELECT comment_id, {clean_sql('comment_text')} AS text FROM {distinct_comments_sql()} WHERE {label_sql()} = 0),
+     v AS MATERIALIZED (SELECT comment_id, 'keyword' AS model_name, {flag_sql('text')} AS p FROM c UNION ALL
+           SELECT comment_id, model_name, prediction
+           FROM (SELECT DISTINCT ON (model_name, comment_id) * FROM model_predictions) WHERE comment_id IN (SELECT comment_id FROM c)),
+     w AS (SELECT comment_id, unnest(list_distinct({words_sql('text')})) AS word FROM c),
+     a AS (SELECT model_name, avg(p) AS rate FROM v GROUP BY model_name),
+     g AS (SELECT model_name, word, count(*) AS n, sum(p)::BIGINT AS k FROM v JOIN w USING (comment_id) GROUP BY model_name, word),
+     i AS (SELECT model_name, word, unnest(range(k, n + 1)) AS hits, n, rate FROM g JOIN a USING (model_name) WHERE k > 0 AND rate < 1),
+     t AS (SELECT model_name, word, sum(exp(lgamma(n + 1) - CASE WHEN hits > 0 THEN lgamma(hits + 1) ELSE 0 END
+                  - CASE WHEN n > hits THEN lgamma(n - hits + 1) ELSE 0 END + hits * ln(rate) + (n - hits) * ln(1 - rate))) AS tail
+           FROM i GROUP BY model_name, word),
+     r AS (SELECT model_name, word, n, k, rate, coalesce(tail, 1.0) AS chance FROM g JOIN a USING (model_name) LEFT JOIN t USING (model_name, word))
+SELECT model_name, word, n, k, k / n, rate, chance, chance * count(*) OVER (PARTITION BY model_name) < 0.05 FROM r
+"""
