@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,11 +41,13 @@ def test_ids_are_those_of_whole_texts(documents, name):
 @pytest.mark.parametrize("block", [7, 8192])
 def test_range_coder_round_trip(block):
     rng = np.random.default_rng(5)
-    cases = [[], [5], [131_071] * 3, [0] * 9000, rng.integers(0, 131_072, 500), rng.zipf(1.3, 20_000) % 50_257, [1, 2, 3] * 4000]
+    cases = [[], [5], [131_071] * 3, [400_000, 7], [0] * 9000, rng.integers(0, 131_072, 500), rng.zipf(1.3, 20_000) % 50_257, [1, 2, 3] * 4000]
     for ids in cases:
         ids = np.array(ids, dtype=np.int64)
         assert (decode_ids(encode_ids(ids, block)) == ids).all()
     assert len(encode_ids(np.array([1, 2, 3] * 4000))) < 1000
+    uneven = np.random.default_rng(6).zipf(1.5, 200_000) % 5000  # better than a general compressor
+    assert len(encode_ids(uneven)) < 0.95 * len(zlib.compress(uneven.astype("<u2").tobytes()))
 
 
 def test_damaged_block_is_noticed():

@@ -1,17 +1,13 @@
 """Adaptive context-mixing range coder for token ids, in NumPy.
 
 Ids are cut into blocks that are coded side by side, one id of every block per
-step, so each step is a handful of array operations. A block starts with an
-empty model and learns as it goes:
-
-* order 2 and order 1 predict the id that last followed the same two ids, or
-  the same one, each with a confidence from 0 to 3;
-* order 0 is an adaptive distribution over classes of ids, four to an octave;
-  within a class ids are alike.
-
-How far the predictions are trusted is itself learnt per pair of confidences,
-and the mixture sets the intervals of the range coder. Every block carries the
-checksum of its ids.
+step, so each step is a handful of array operations. Order 0 is how often each
+id occurs in all of them, a table that goes ahead of the blocks. Beside it, a
+block starts with an empty model and learns as it goes: order 2 and order 1
+predict the id that last followed the same two ids, or the same one, each with a
+confidence from 0 to 3. How far the predictions are trusted is itself learnt per
+pair of confidences, and the mixture sets the intervals of the range coder.
+Every block carries the checksum of its ids.
 """
 
 from __future__ import annotations
@@ -20,24 +16,21 @@ import zlib
 
 import numpy as np
 
-BLOCK = 8192
-#: Largest id + 1.
-IDS = 1 << 17
+BLOCK = 2048
 
 _DIGIT = 31  # bits of an output word; the top bit takes carries while coding
 _LOW = np.uint64((1 << _DIGIT) - 1)
-_SLOT_BITS, _CLASS_BITS = 8, 9
-_SLOTS = 4096  # entries of a block's table of predictions, per order
-_REFRESH = 32  # steps between updates of the class distribution
+_SLOT_BITS = 8
+_SHARE_BITS = 20  # of order 0; a segment has fewer different ids than that allows
+_SLOTS = 1024  # entries of a block's table of predictions, per order
+
 
-_BITS = np.frexp(np.arange(1, IDS + 1).astype(np.float64))[1] - 1  # of id + 1, without the first one
-_EXTRA = np.maximum(_BITS - 2, 0)
-_CLASS_OF = (4 * _BITS + ((np.arange(1, IDS + 1) >> _EXTRA) & 3)).astype(np.int64)
-_CLASSES = int(_CLASS_OF.max()) + 1
-_CLASS_EXTRA = np.zeros(_CLASSES, dtype=np.uint64)
-_CLASS_EXTRA[_CLASS_OF] = _EXTRA
-_CLASS_FIRST = np.zeros(_CLASSES, dtype=np.int32)
-_CLASS_FIRST[_CLASS_OF[::-1]] = np.arange(IDS)[::-1]
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """Where each id's interval of order 0 begins, and the end of the last one."""
+    spread = (1 << _SHARE_BITS) - len(counts)
+    if spread < 0:
+        raise ValueError(f"more than {1 << _SHARE_BITS} different ids in one segment")
+    return np.concatenate([[0], np.cumsum(1 + counts * spread // max(int(counts.sum()), 1))])
 
 
 class _Model:
@@ -47,10 +40,8 @@ class _Model:
         self.row = np.arange(n, dtype=np.int32) * _SLOTS
         self.lane = np.arange(n, dtype=np.int32)
         self.tables = np.zeros((2, n * _SLOTS), dtype=np.int32)  # id * 4 + confidence
-        self.trust = np.full((2, n * 16), 1 << 14, dtype=np.int32)  # 16-bit chance that order 2, then order 1, is right
-        self.counts = np.ones(n * _CLASSES, dtype=np.int64)
+        self.trust = np.full((2, n * 16), 1 << 12, dtype=np.int32)  # 16-bit chance that order 2, then order 1, is right
         self.before = np.zeros((2, n), dtype=np.int32)
-        self.steps = 0
 
     def predict(self, n: int) -> None:
         last, older = self.before[:, :n]
@@ -63,13 +54,8 @@ class _Model:
         # intervals of 1 to 254 of 256 parts: order 2 is right, order 1 is, neither
         self.first = 1 + (sure * 252 >> 16)
         self.second = self.first + 1 + (less * (254 - self.first) >> 16)
-        if self.steps % _REFRESH == 0:
-            sums = self.counts.reshape(-1, _CLASSES).cumsum(axis=1)
-            spread = (1 << _CLASS_BITS) - _CLASSES
-            self.cumulative = np.zeros((len(sums), _CLASSES + 1), dtype=np.int16)
-            self.cumulative[:, 1:] = np.arange(1, _CLASSES + 1) + sums * spread // sums[:, -1:]
 
-    def learn(self, ids: np.ndarray, slot: np.ndarray, missed: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, slot: np.ndarray) -> None:
         for order in (0, 1):
             entry = self.entries[order]
             sure = entry & 3
@@ -79,11 +65,9 @@ class _Model:
         self.trust[0][self.context] = chance + (((slot == 0) * 65535 - chance) >> 5)
         chance = self.trust[1][self.context]
         self.trust[1][self.context] = np.where(slot == 0, chance, chance + (((slot == 1) * 65535 - chance) >> 5))
-        self.counts[missed * _CLASSES + classes] += 16
         n = len(ids)
         self.before[1, :n] = self.before[0, :n]
         self.before[0, :n] = ids
-        self.steps += 1
 
 
 def _lanes(lengths: np.ndarray) -> list[int]:
@@ -93,7 +77,7 @@ def _lanes(lengths: np.ndarray) -> list[int]:
 
 
 def encode_ids(ids: np.ndarray, block: int = BLOCK) -> bytes:
-    """Code non-negative ids below ``IDS``; no ids give no bytes."""
+    """Code non-negative ids below 2**29; no ids give no bytes."""
     if not len(ids):
         return b""
     n = -(-len(ids) // block)
@@ -102,6 +86,11 @@ def encode_ids(ids: np.ndarray, block: int = BLOCK) -> bytes:
     grid = np.zeros((n, lengths[0]), dtype=np.int32)
     grid.ravel()[: len(ids)] = ids
     columns = np.ascontiguousarray(grid.T)
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    shares = _shares(counts[known])
+    place = np.zeros(len(counts), dtype=np.int32)
+    place[known] = np.arange(len(known))
 
     model = _Model(n)
     low, size = np.zeros(n, dtype=np.uint64), np.full(n, 1 << 62, dtype=np.uint64)
@@ -118,21 +107,18 @@ def encode_ids(ids: np.ndarray, block: int = BLOCK) -> bytes:
         r *= (stop - start).astype(np.uint64)
 
         missed = np.flatnonzero(slot == 2)
-        symbols = column[missed]
-        classes = _CLASS_OF[symbols]
-        first, after = model.cumulative[missed, classes], model.cumulative[missed, classes + 1]
-        part = r[missed] >> np.uint64(_CLASS_BITS)
-        extra = _CLASS_EXTRA[classes]
-        rest = part * (after - first).astype(np.uint64) >> extra
-        lo[missed] += first.astype(np.uint64) * part + (symbols - _CLASS_FIRST[classes]).astype(np.uint64) * rest
-        r[missed] = rest
+        symbols = place[column[missed]]
+        first = shares[symbols]
+        part = r[missed] >> np.uint64(_SHARE_BITS)
+        lo[missed] += first.astype(np.uint64) * part
+        r[missed] = part * (shares[symbols + 1] - first).astype(np.uint64)
 
         full = np.flatnonzero(r <= _LOW)
         words[full, at[full]] = lo[full] >> np.uint64(_DIGIT)
         at[full] += 1
         lo[full] = (lo[full] & _LOW) << np.uint64(_DIGIT)
         r[full] <<= np.uint64(_DIGIT)
-        model.learn(column, slot, missed, classes)
+        model.learn(column, slot)
     lanes = np.arange(n)
     words[lanes, at], words[lanes, at + 1] = low >> np.uint64(_DIGIT), low & _LOW
     at += 2
@@ -141,9 +127,10 @@ def encode_ids(ids: np.ndarray, block: int = BLOCK) -> bytes:
         words[:, :-1] += carry[:, 1:]
 
     sums = [zlib.crc32(row[:length].astype("<u4").tobytes()) for row, length in zip(grid, lengths)]
-    head = np.array([[n, 0, 0], *zip(lengths, at, sums)], dtype="<u4")
+    table = zlib.compress(np.concatenate([np.diff(known, prepend=0), counts[known]]).astype("<u4").tobytes())
+    head = np.array([[n, len(known), len(table)], *zip(lengths, at, sums)], dtype="<u4")
     body = words[np.arange(words.shape[1]) < at[:, None]]
-    return head.tobytes() + body.tobytes()
+    return head.tobytes() + body.tobytes() + table
 
 
 def decode_ids(data: bytes) -> np.ndarray:
@@ -151,8 +138,14 @@ def decode_ids(data: bytes) -> np.ndarray:
     don't match its checksum."""
     if not data:
         return np.zeros(0, dtype=np.int64)
-    numbers = np.frombuffer(data, dtype="<u4")
-    n = int(numbers[0])
+    n, different, size = np.frombuffer(data[:12], dtype="<u4").tolist()
+    numbers = np.frombuffer(data[:-size], dtype="<u4")
+    try:
+        gaps, counts_of = np.frombuffer(zlib.decompress(data[-size:]), dtype="<u4").astype(np.int64).reshape(2, different)
+    except (zlib.error, ValueError) as e:
+        raise ValueError("the id table of a token archive is damaged") from e
+    known, shares = np.cumsum(gaps), _shares(counts_of)
+    holder = np.repeat(np.arange(different, dtype=np.int32), np.diff(shares))
     lengths, counts, sums = numbers[3 : 3 * n + 3].reshape(n, 3).astype(np.int64).T
     body = np.concatenate([numbers[3 * n + 3 :], np.zeros(4, dtype="<u4")]).astype(np.uint64)
     at = np.cumsum(counts) - counts
@@ -172,25 +165,19 @@ def decode_ids(data: bytes) -> np.ndarray:
         r *= np.where(slot == 0, model.first, np.where(slot == 1, model.second - model.first, 256 - model.second)).astype(np.uint64)
 
         missed = np.flatnonzero(slot == 2)
-        part = r[missed] >> np.uint64(_CLASS_BITS)
-        value = np.minimum(x[missed] // part, (1 << _CLASS_BITS) - 1).astype(np.int16)
-        cumulative = model.cumulative[missed]
-        classes = (cumulative[:, 1:] > value[:, None]).argmax(axis=1)
-        lanes = np.arange(len(missed))
-        start, after = cumulative[lanes, classes], cumulative[lanes, classes + 1]
-        inner = x[missed] - start.astype(np.uint64) * part
-        rest = part * (after - start).astype(np.uint64) >> _CLASS_EXTRA[classes]
-        more = inner // rest
-        ids[missed] = np.minimum(_CLASS_FIRST[classes] + more.astype(np.int64), IDS - 1)  # damaged data stays in range
-        x[missed] = inner - more * rest
-        r[missed] = rest
+        part = r[missed] >> np.uint64(_SHARE_BITS)
+        symbols = holder[np.minimum(x[missed] // part, np.uint64(len(holder) - 1)).astype(np.int64)]  # damaged data stays in range
+        first = shares[symbols]
+        ids[missed] = known[symbols]
+        x[missed] -= first.astype(np.uint64) * part
+        r[missed] = part * (shares[symbols + 1] - first).astype(np.uint64)
 
         full = np.flatnonzero(r <= _LOW)
         x[full] = x[full] << np.uint64(_DIGIT) | body[np.minimum(at[full], int(last))]
         at[full] += 1
         r[full] <<= np.uint64(_DIGIT)
         columns[step, :active] = ids
-        model.learn(ids, slot, missed, classes)
+        model.learn(ids, slot)
     grid = np.ascontiguousarray(columns.T)
     for block, (row, length, total) in enumerate(zip(grid, lengths, sums)):
         if zlib.crc32(row[:length].astype("<u4").tobytes()) != total:
