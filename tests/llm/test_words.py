@@ -116,6 +116,22 @@ def test_alignment_matches_every_byte(spark, documents, most):
     assert sorted(r.groups for r in digests) == sorted(hashlib.sha256(w[5].encode()).hexdigest() if w[5] else "" for w in want)
 
 
+def test_marks_align_beside_text_that_tokens_do_not_spell():
+    """A mark that ends a text with white space, a long row of marks, and marks
+    learnt together with a word whose tokens spell something else; all made up."""
+    definition, model = tokenizer_json("byte_bpe_50k.json"), sentencepiece_model("piece_bpe_32k.model")
+    a, b = Tokenizer.from_str(definition), sentencepiece.SentencePieceProcessor(model_proto=model)
+    a.encode_special_tokens = True
+    for texts in (["It rains. "], ["wait" + "." * 80], ["One, two.", "a▁b", "(three); four?"]):
+        words = Aligner(definition, model)
+        numbers, firsts = words.words(pa.array(texts))
+        for text, first, stop in zip(texts, firsts, firsts[1:]):
+            n_a, n_b, groups, links = spelt(text, a, b, words)
+            own = numbers[first:stop]
+            assert words.counts[own].sum(axis=0).tolist() == [n_a, n_b, len(groups), len(links)]
+            assert ";".join(words.groups[i] for i in own) == ";".join(groups)
+
+
 def test_empty_tables(empty):
     assert find_collocations(empty).count() == similar_documents(empty).count() == 0
     assert align_tokenizers(empty, tokenizer_json("byte_bpe_50k.json"), sentencepiece_model("piece_bpe_32k.model")).count() == 0

@@ -131,30 +131,32 @@ class Aligner:
         counts = np.stack([after_a[groups - 1], after_b[groups - 1], groups, np.searchsorted(begins, stops)], axis=1)
         return _joined(names, groups, ";").to_pylist(), np.diff(counts, axis=0, prepend=0), ids_a[a] << 32 | ids_b[b]
 
-    def _learn(self, words: list[bytes], alone: list[bool]) -> None:
-        """Align most words as one text. A mark must not follow a space there, so
-        it gets a word of its own to follow."""
-        together, parts, own = [w for w, single in zip(words, alone) if not single], [], []
-        for word in sorted(together, key=lambda w: w[0] == 10 or w[0] == 9):
+    def _together(self, words: list[bytes]) -> list[tuple[list[bytes], list[str], np.ndarray, np.ndarray]]:
+        """Align words as one text. A mark must not follow a space there, so it
+        gets a word of its own to follow. Where some word is spelt differently,
+        halves are aligned until it stands alone."""
+        parts, own = [], []
+        for word in words:
             if not _SPACE[word[0]]:
                 parts.append(b" a")
                 own.append(False)
             parts.append(word)
             own.append(True)
-        found = []
-        if parts:
-            groups, counts, links = self._aligned(b"".join(parts), np.cumsum([len(w) for w in parts]))
-            together = [w for w, mine in zip(parts, own) if mine]
-            found = [([g for g, mine in zip(groups, own) if mine], counts[own], links[np.repeat(own, counts[:, 3])])]
-            if not counts[0, 0]:  # some word is spelt differently; find out which
-                alone, found = [True] * len(words), []
-        single = [w for w, one in zip(words, alone) if one]
-        found += [self._aligned(word, np.array([len(word)])) for word in single]
-        self.known.update((w, i) for i, w in enumerate([*(together if found and len(single) < len(words) else []), *single], len(self.groups)))
-        for groups, _, _ in found:
+        groups, counts, links = self._aligned(b"".join(parts), np.cumsum([len(w) for w in parts]))
+        if len(words) > 1 and not counts[0, 0]:
+            return self._together(words[: len(words) // 2]) + self._together(words[len(words) // 2 :])
+        return [(words, [g for g, mine in zip(groups, own) if mine], counts[own], links[np.repeat(own, counts[:, 3])])]
+
+    def _learn(self, words: list[bytes], alone: list[bool]) -> None:
+        together = sorted([w for w, single in zip(words, alone) if not single], key=lambda w: w[0] == 10 or w[0] == 9)
+        found = self._together(together) if together else []
+        for word in [w for w, single in zip(words, alone) if single]:
+            found += self._together([word])
+        for learnt, groups, _, _ in found:
+            self.known.update((w, i) for i, w in enumerate(learnt, len(self.groups)))
             self.groups += groups
-        self.counts = np.concatenate([self.counts, *(counts for _, counts, _ in found)])
-        self.links = np.concatenate([self.links, *(links for _, _, links in found)])
+        self.counts = np.concatenate([self.counts, *(counts for _, _, counts, _ in found)])
+        self.links = np.concatenate([self.links, *(links for _, _, _, links in found)])
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and where each text begins among
