@@ -15,8 +15,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tocsin.operators.features import ngram_counts, tfidf_weights, idf_table, vocabulary
-from tocsin.operators.logreg import TextLogReg, fit_text_logreg, prepare_features
+from tocsin.operators.features import idf_table, ngram_counts, tfidf_weights, vocabulary
+from tocsin.operators.logreg import SparseDesign, TextLogReg, fit_text_logreg, prepare_features
 
 # Made-up vocabulary for generated test comments.
 WORDS = ["good", "fine", "thanks", "nice", "day", "idea", "vote", "page", "edit", "source",
@@ -201,3 +201,27 @@ def test_pipeline_stages(spark, docs_df, tmp_path):
     again = TfidfLogisticRegressionModel.load(str(tmp_path / "m"))
     c = {r.comment_id: round(r.score, 9) for r in again.transform(docs_df).collect()}
     assert c == b
+
+
+def test_driver_gets_one_gradient_however_many_partitions(spark, monkeypatch):
+    dim, n = 9000, 64
+    data = [(0, i % 2, 1.0, [i, 100 * i], [0.6, 0.8]) for i in range(1, n + 1)]
+    rows = spark.createDataFrame(data, "part int, label int, w double, idx array<int>, val array<double>").repartition(8)
+    points = {0: (0, np.linspace(-1, 1, dim + 1))}
+    sent, collect = [], type(rows).collect
+
+    def watched(frame):
+        found = collect(frame)
+        sent.append(sum(len(r["grad"]) + len(r["hdiag"]) for r in found if "grad" in r))
+        return found
+
+    results = []
+    for entries in (10_000, 1):
+        design = SparseDesign(rows, {0: dim}, entries_per_partition=entries)
+        with monkeypatch.context() as patch:
+            patch.setattr(type(rows), "collect", watched)
+            results.append(design.evaluate_many(points)[0])
+        design.release()
+    assert sent == [16 * (dim + 1)] * 2
+    for one, many in zip(*results):
+        assert many == pytest.approx(one)
