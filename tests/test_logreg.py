@@ -15,7 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tocsin.operators.features import idf_table, ngram_counts, tfidf_weights, vocabulary
+from tocsin.operators.features import idf_table, ngram_counts, term_vectors, tfidf_weights, vocabulary
 from tocsin.operators.logreg import SparseDesign, TextLogReg, fit_text_logreg, prepare_features
 
 # Made-up vocabulary for generated test comments.
@@ -225,3 +225,15 @@ def test_driver_gets_one_gradient_however_many_partitions(spark, monkeypatch):
     assert sent == [16 * (dim + 1)] * 2
     for one, many in zip(*results):
         assert many == pytest.approx(one)
+
+
+def test_terms_are_counted_without_a_shuffle(spark, docs_df):
+    """Also for texts without terms and for the vectors made of them."""
+    docs = spark.createDataFrame([(1, "good good idea"), (2, None), (3, "a"), (4, "bad, a idea")], "comment_id long, text string")
+    counts = ngram_counts(docs)
+    assert "Exchange" not in counts._jdf.queryExecution().toString()
+    want = [(1, "good", 2), (1, "good good", 1), (1, "good idea", 1), (1, "idea", 1), (4, "bad", 1), (4, "bad idea", 1), (4, "idea", 1)]
+    assert sorted(map(tuple, counts.collect())) == want
+    terms = spark.createDataFrame([("idea", 0, 3.0), ("good", 1, 2.0)], "term string, idx int, idf double")
+    found = {r.comment_id: (r.idx, r.val) for r in term_vectors(docs, terms).collect()}
+    assert found == {1: ([0, 1], pytest.approx([0.6, 0.8])), 2: ([], []), 3: ([], []), 4: ([0], [1.0])}
