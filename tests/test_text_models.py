@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from tocsin.operators.logreg import TextLogReg, fit_text_logreg
+from tocsin.operators.logreg import Problem, TextLogReg, fit_text_logreg, prepare_targets
 from tocsin.plans.text_models import score_toxicity_types, temporal_backtest
 from tocsin.sources.tables import COMMENTS_SCHEMA, INCOMING_SCHEMA
 
@@ -50,3 +50,19 @@ def test_types_match_models_fitted_alone(spark, folder, tmp_path):
         for model in (alone, saved):
             for r in model.score(texts).collect():
                 assert got[r.comment_id][kind] == pytest.approx(r.score, abs=1e-4)
+
+
+def test_types_share_one_vector_per_comment(spark):
+    """Each comment is stored once, however many labels are learnt from it."""
+    rows = [(i, row[1], row[2], row[3], 1 - row[2]) for i, row in enumerate(ROWS)]
+    docs = spark.createDataFrame(rows, "comment_id long, text string, toxic int, threat int, harmless int").persist()
+    prepared = prepare_targets(docs, ["toxic", "threat", "harmless"])
+    try:
+        assert prepared.design.n_rows == len(rows)
+        toxic, threat, harmless = prepared.fit_many([Problem(part) for part in range(3)])
+    finally:
+        prepared.release()
+        docs.unpersist()
+    assert toxic.last_fit.coef == pytest.approx(-harmless.last_fit.coef, abs=1e-4)
+    alone = fit_text_logreg(docs.select("comment_id", "text", docs.threat.alias("label")))
+    assert threat.last_fit.coef == pytest.approx(alone.last_fit.coef, abs=1e-4)
