@@ -237,3 +237,13 @@ def test_terms_are_counted_without_a_shuffle(spark, docs_df):
     terms = spark.createDataFrame([("idea", 0, 3.0), ("good", 1, 2.0)], "term string, idx int, idf double")
     found = {r.comment_id: (r.idx, r.val) for r in term_vectors(docs, terms).collect()}
     assert found == {1: ([0, 1], pytest.approx([0.6, 0.8])), 2: ([], []), 3: ([], []), 4: ([0], [1.0])}
+
+
+def test_rows_stored_in_one_part_are_dealt_out(spark):
+    data = [(0, i % 2, 1.0, [i], [1.0]) for i in range(64)]
+    rows = spark.createDataFrame(data, "part int, label int, w double, idx array<int>, val array<double>").coalesce(1)
+    design = SparseDesign(rows, {0: 64}, entries_per_partition=1)
+    try:
+        assert design.n_parts == min(spark.sparkContext.defaultParallelism, 128)
+    finally:
+        design.release()
