@@ -247,3 +247,21 @@ def test_rows_stored_in_one_part_are_dealt_out(spark):
         assert design.n_parts == min(spark.sparkContext.defaultParallelism, 128)
     finally:
         design.release()
+
+
+def test_driver_gets_one_gradient_from_few_partitions(spark, monkeypatch):
+    data = [(0, i % 2, 1.0, [i], [1.0]) for i in range(64)]
+    rows = spark.createDataFrame(data, "part int, label int, w double, idx array<int>, val array<double>")
+    sent, collect = [], type(rows).collect
+
+    def watched(frame):
+        found = collect(frame)
+        sent.append(len(found))
+        return found
+
+    design = SparseDesign(rows, {0: 64}, entries_per_partition=64)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", watched)
+        design.evaluate_many({0: (0, np.zeros(65))})
+    design.release()
+    assert design.n_parts == min(spark.sparkContext.defaultParallelism, 2) and sent == [1]
