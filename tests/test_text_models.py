@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from tocsin.operators import features
 from tocsin.operators.logreg import Problem, TextLogReg, fit_text_logreg, prepare_targets
 from tocsin.plans.text_models import score_toxicity_types, temporal_backtest
 from tocsin.sources.tables import COMMENTS_SCHEMA, INCOMING_SCHEMA
@@ -32,6 +33,19 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+@pytest.mark.parametrize("at_once", [2, 8])
+def test_vocabularies_of_all_pasts_from_one_count(spark, monkeypatch, at_once):
+    """Each equals the vocabulary of the earlier texts alone, also when cut inside ties."""
+    monkeypatch.setattr(features, "PERIODS_AT_ONCE", at_once)
+    docs = spark.createDataFrame([(month, text) for month, text, _, _ in ROWS] + [(2, None)], "month int, text string")
+    starts = [5, 8, 11]
+    found = features.past_vocabularies(docs, "month", starts, 9)
+    assert len(found) == len(starts)
+    for start, ranked in zip(starts, found):
+        alone = features.vocabulary(features.ngram_counts(docs.filter(docs.month < start), "month"), 9)
+        assert sorted(ranked.collect()) == sorted(alone.collect())
+
+
 def test_backtest_trains_on_the_past_only(spark, folder):
     rows = sorted(temporal_backtest(spark, folder).collect())
     assert [(r.quarter_start.month, r.n_train, r.n_eval) for r in rows] == [(4, 12, 12), (7, 24, 12), (10, 36, 12)]
