@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from made_documents import documents, empty, prose
 from tocsin.llm.collocations import COLLOCATIONS_SQL, find_collocations
-from tocsin.llm.minmax_hash import shingle_sets, signatures, similar_documents
+from tocsin.llm.minmax_hash import joining_links, shingle_sets, signatures, similar_documents, value_bits
 from tocsin.llm.token_alignment import Aligner, align_tokenizers
 from tocsin.llm.tokens import sentencepiece_model, tokenizer_json
 from tocsin.llm.word_codes import word_codes
@@ -76,6 +76,18 @@ def test_signatures_estimate_similarity():
         assert abs((values[0] == values[other]).mean() - true) < 0.12
 
 
+def test_a_group_returns_fewer_links_than_members():
+    """Of 200 members that share most of their shingles, the first half are all
+    similar enough to each other, the others to nothing."""
+    texts = [" ".join(f"w{k}" for k in range(200)) + "".join(f" x{i}y{k}" for k in range(10 if i < 100 else 40)) for i in range(200)]
+    sets = shingle_sets(pa.array(texts), 2)
+    links = joining_links(np.arange(200), np.arange(200), value_bits(signatures(sets)), sets, 80)
+    reached = {0}
+    while more := {end for link in links if reached & set(link) for end in link} - reached:
+        reached |= more
+    assert len(links) == 99 and reached == set(range(100))
+
+
 def spelt(text, a, b, words):
     """Tokens, groups and links by going through the text byte by byte."""
     ids_a, ids_b = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)) if text else ([], [])

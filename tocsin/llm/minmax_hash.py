@@ -7,10 +7,10 @@ asked for meets nowhere is below one in 100,000; all pairs are confirmed on thei
 full shingle sets.
 
 Links need not be complete to connect the same documents, so groups that share a
-key are first compared with one member each. Only groups that then still span
-several components are compared further, by one bit of each signature value, in
-tiles of bounded size, and each document names its closest candidates in other
-components, more of them each time, until none is left unconfirmed.
+key are first compared with one member each. Only groups whose other members then
+still lie in several components are compared further, in tiles of bounded size.
+Their shingle sets travel with them, so a tile confirms its pairs itself and
+returns only links that join components: fewer than it has members.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ PERMUTATIONS = ROWS * BANDS // 2
 MOST_BITS = 48
 #: Members of a group that are compared in one place.
 TILE = 4096
-#: Candidates that a document names first; 16 times as many each time after.
-CLOSEST = 4
+#: Shingles a member of a full tile has on average; tiles of longer documents hold fewer.
+USUAL_SHINGLES = 256
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _MULTIPLIERS = np.random.default_rng(42).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,7 +92,7 @@ def _band_keys(values: np.ndarray) -> np.ndarray:
     return key
 
 
-def _value_bits(values: np.ndarray) -> np.ndarray:
+def value_bits(values: np.ndarray) -> np.ndarray:
     """One well-mixed bit of each signature value, in four words."""
     bits = np.zeros((len(values), 256), dtype=np.uint8)
     bits[:, : values.shape[1]] = _mixed(values) >> np.uint64(63)
@@ -109,7 +109,7 @@ def _marks(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.Recor
         if len(full):
             values = signatures([sets[i] for i in full])
             keys = _band_keys(values)
-            numbers[full, 2:] = _value_bits(values)
+            numbers[full, 2:] = value_bits(values)
             numbers[full, 0] = [np.add.reduce(sets[i]) for i in full]
             numbers[full, 1] = [np.bitwise_xor.reduce(_mixed(sets[i] * _A)) for i in full]
         ends = np.cumsum(np.where(sizes > 0, BANDS, 0))
@@ -119,49 +119,89 @@ def _marks(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([*columns, lists], [*[f.split()[0] for f in _MARKED.split(", ")], "keys"])
 
 
-def _confirmed(batches: Iterable[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The rows ``(a, b, text_a, text_b)`` whose shingle sets are similar enough."""
-    last: tuple[str | None, np.ndarray] = (None, np.zeros(0))
+def _confirmed(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows ``(a, b, set_a, set_b)`` whose shingle sets are similar enough."""
     for batch in batches:
         good = []
-        others = batch.column("text_b").to_pylist()
-        for i, one in enumerate(shingle_sets(batch.column("text_a"), shingle)):
-            if others[i] != last[0]:
-                last = others[i], shingle_sets(pa.array([others[i]]), shingle)[0]
-            both = len(np.intersect1d(one, last[1], assume_unique=True))
-            good.append(100 * both >= percent * (len(one) + len(last[1]) - both))
+        for pair in zip(batch.column("set_a"), batch.column("set_b")):
+            one, other = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in pair)
+            both = len(np.intersect1d(one, other, assume_unique=True))
+            good.append(100 * both >= percent * (len(one) + len(other) - both))
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def _closest(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Pairs ``(a, b)`` of members of a group that lie in different components:
-    for each member outside the largest one, its ``most`` closest. A row of nulls
-    says that there are more."""
+def _shingles(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    for batch in sized_batches(batches):
+        sets = [s.tobytes() for s in shingle_sets(batch.column("text"), shingle)]
+        yield pa.RecordBatch.from_arrays([batch.column("near_row"), pa.array(sets, pa.large_binary()).cast(pa.binary())], ["near_row", "shingles"])
+
+
+def joining_links(
+    row: np.ndarray, part: np.ndarray, bits: np.ndarray, sets: list[np.ndarray], percent: int
+) -> list[tuple[int, int]]:
+    """Links between members of a group that connect all its components that any
+    similar enough pair connects. Members of the largest one need not ask."""
+    parts, part, counts = np.unique(part, return_inverse=True, return_counts=True)
+    asking = np.flatnonzero(part != counts.argmax())
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    starts, codes, links = np.cumsum(sizes) - sizes, None, []
+    for at in range(0, len(asking), 256):
+        ask = asking[at : at + 256]
+        near = np.bitwise_count(bits[ask, None] ^ bits[None]).sum(axis=2, dtype=np.int64) <= MOST_BITS
+        near &= 100 * np.minimum(sizes[ask, None], sizes) >= percent * np.maximum(sizes[ask, None], sizes)
+        near &= part[ask, None] != part
+        for one, close in zip(ask[near.any(axis=1)], near[near.any(axis=1)]):
+            others = np.flatnonzero(close & (part != part[one]))
+            if not len(others):
+                continue
+            if codes is None:
+                different, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                own = np.zeros(len(different), dtype=bool)
+            mine = codes[starts[one] : starts[one] + sizes[one]]
+            own[mine] = True
+            ends = np.cumsum(sizes[others])
+            places = np.arange(ends[-1]) + np.repeat(starts[others] - (ends - sizes[others]), sizes[others])
+            both = np.add.reduceat(own[codes[places]], ends - sizes[others], dtype=np.int64)
+            own[mine] = False
+            similar = others[100 * both >= percent * (sizes[one] + sizes[others] - both)]
+            joined, first = np.unique(part[similar], return_index=True)
+            links += [(int(row[one]), int(row[other])) for other in similar[first]]
+            if len(joined):
+                part[np.isin(part, joined)] = part[one]
+    return links
+
+
+def _tile_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The links of each tile; its members follow each other, perhaps over several batches."""
+
+    def links(held: list[pa.RecordBatch]) -> list[tuple[int, int]]:
+        members = pa.concat_batches(held)
+        row, part, *bits = (members.column(c).to_numpy() for c in ["near_row", "part", *_BITS])
+        if (part == part[0]).all():
+            return []
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in members.column("shingles")]
+        return joining_links(row, part, np.stack(bits, axis=1).view(np.uint64), sets, percent)
+
+    def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([link[end] for link in found], pa.int64()) for end in (0, 1)], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
-        found, more = [], False
-        for members in batch.column("members"):
-            table = pa.RecordBatch.from_struct_array(members.values)
-            row, part = table.column("near_row").to_numpy(), table.column("part").to_numpy()
-            bits = np.stack([table.column(b).to_numpy() for b in _BITS], axis=1).view(np.uint64)
-            parts, where, sizes = np.unique(part, return_inverse=True, return_counts=True)
-            asking = np.flatnonzero(where != sizes.argmax())
-            for at in range(0, len(asking), 256):
-                ask = asking[at : at + 256]
-                apart = np.bitwise_count(bits[ask, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
-                apart[part[ask, None] == part[None]] = 1 << 20
-                near = apart <= MOST_BITS
-                more |= bool((near.sum(axis=1) > most).any())
-                if len(row) > most:
-                    cut = np.partition(apart * len(row) + np.arange(len(row)), most - 1, axis=1)[:, most - 1 : most]
-                    near &= apart * len(row) + np.arange(len(row)) <= cut
-                a, b = near.nonzero()
-                found.append(np.stack([row[ask[a]], row[b]]))
-        pairs = np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1)
-        pairs = np.unique(np.sort(pairs, axis=0), axis=1)
-        ends = [pa.array(np.ascontiguousarray(end)) for end in pairs]
-        if more:
-            ends = [pa.concat_arrays([e, pa.array([None], pa.int64())]) for e in ends]
-        yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+        found = []
+        place = np.stack([batch.column(c).to_numpy() for c in ("key", "i", "j")], axis=1)
+        cuts = (np.flatnonzero((place[1:] != place[:-1]).any(axis=1)) + 1).tolist()
+        for start, stop in zip([0, *cuts], [*cuts, len(place)]):
+            if start == stop:
+                continue
+            if held and tuple(place[start]) != last:
+                found += links(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+            last = tuple(place[start])
+        yield batch_of(found)
+    if held:
+        yield batch_of(links(held))
 
 
 def _written(frame: DataFrame, name: str) -> DataFrame:
@@ -173,38 +213,38 @@ def _written(frame: DataFrame, name: str) -> DataFrame:
 def _links(texts: DataFrame, marked: DataFrame, shingle: int, percent: int, tile: int) -> DataFrame:
     """Links ``(a, b)`` between rows of ``marked``, each with a different set,
     that connect all pairs as similar as asked for."""
-    keyed = marked.select("near_row", *_BITS, F.explode("keys").alias("key"))
+    keyed = marked.select("near_row", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("near_row").alias("head")).filter("n > 1")
-    members = _written(keyed.join(shared, "key"), "similar-groups")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Texts travel to their pairs, each text ``b`` to many ``a``."""
-        own = texts.select(F.col("near_row").alias("a"), F.col("text").alias("text_a"))
-        other = texts.select(F.col("near_row").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.join(own, "a").join(other, "b").select("a", "b", "text_a", "text_b")
-        return _written(both.mapInArrow(lambda batches: _confirmed(batches, shingle, percent), "a long, b long"), "links")
-
-    heads = marked.select(F.col("near_row").alias("head"), *[F.col(b).alias(f"head_{b}") for b in _BITS])
+    members = _written(keyed.join(shared, "key").select("key", "near_row", "head"), "similar-groups")
+    # most texts meet no other, so only the rest are looked up from here on
+    meeting = _written(members.select("near_row").distinct(), "meeting")
+    asked = texts.join(meeting, "near_row", "left_semi").select("near_row", "text")
+    sets = _written(asked.mapInArrow(lambda batches: _shingles(batches, shingle), "near_row long, shingles binary"), "shingles")
+    marks = _written(marked.join(meeting, "near_row", "left_semi").select("near_row", "n_shingles", *_BITS), "marks")
+
+    heads = marks.select(F.col("near_row").alias("head"), *[F.col(b).alias(f"head_{b}") for b in _BITS])
     apart = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"head_{b}"))) for b in _BITS[1:]), F.bit_count(F.col(_BITS[0]).bitwiseXOR(F.col(f"head_{_BITS[0]}"))))
-    pairs = members.filter("near_row != head").select("near_row", "head", *_BITS).distinct().join(heads, "head")
-    links = confirmed(_written(pairs.filter(apart <= MOST_BITS).select(F.col("near_row").alias("a"), F.col("head").alias("b")), "pairs"))
-
-    most = CLOSEST
-    while True:
-        parts = connected_parts(links).withColumnRenamed("fp", "near_row")
-        placed = _written(members.join(parts, "near_row", "left").withColumn("part", F.coalesce("part", "near_row")), "placed")
-        open_keys = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
-        tiles = F.ceil(F.col("n") / tile)
-        own, other = F.pmod(F.hash("near_row"), tiles), F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
-        dealt = placed.join(open_keys, "key", "left_semi").select("*", own.alias("own"), other.alias("other"))
-        groups = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        together = groups.agg(F.collect_list(F.struct("near_row", "part", *_BITS)).alias("members")).select("members")
-        found = _written(together.mapInArrow(lambda batches: _closest(batches, most), "a long, b long").distinct(), "pairs")
-        new = confirmed(found.filter("a is not null"))
-        links = links.unionByName(new)
-        if found.filter("a is null").isEmpty():
-            return links
-        most *= 16
+    pairs = members.filter("near_row != head").select("near_row", "head").distinct().join(marks, "near_row").join(heads, "head")
+    pairs = _written(pairs.filter(apart <= MOST_BITS).select(F.col("near_row").alias("a"), F.col("head").alias("b")), "pairs")
+    own, other = (sets.select(F.col("near_row").alias(end), F.col("shingles").alias(f"set_{end}")) for end in ("a", "b"))
+    both = pairs.join(own, "a").join(other, "b").select("a", "b", "set_a", "set_b")
+    links = _written(both.mapInArrow(lambda batches: _confirmed(batches, percent), "a long, b long"), "links")
+
+    # every member has been compared with the head of its group, so what is left is between the others
+    parts = connected_parts(links).withColumnRenamed("fp", "near_row")
+    marks = marks.join(parts, "near_row", "left").withColumn("part", F.coalesce("part", "near_row"))
+    others = _written(members.filter("near_row != head").select("key", "near_row").join(marks, "near_row"), "placed")
+    groups = others.groupBy("key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"), F.sum("n_shingles").alias("size")
+    )
+    tiles = F.ceil(F.greatest(F.col("n") / tile, F.col("size") / (tile * USUAL_SHINGLES)))
+    unsettled = groups.filter("low != high").select("key", tiles.alias("tiles"))
+    own, other = F.pmod(F.hash("near_row"), "tiles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    dealt = others.join(unsettled, "key").select("key", "near_row", "part", *_BITS, own.alias("own"), other.alias("other"))
+    dealt = dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "near_row", "part", *_BITS)
+    together = dealt.join(sets, "near_row").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    new = together.mapInArrow(lambda batches: _tile_links(batches, percent), "a long, b long")
+    return links.unionByName(_written(new, "links"))
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80, tile: int = TILE) -> DataFrame:
